@@ -148,7 +148,8 @@ def tag(valid: DataFrame, requests: DataFrame, aliases: Mapping[str, str] | None
 # --- page-level summaries ---------------------------------------------------------------
 
 
-def _valid_element(e: Column) -> Column:
+def valid_element(e: Column) -> Column:
+    """Validity of one element of a page's events list."""
     return event_id(e["id"]).isNotNull() & e["type"].isNotNull() & event_instant(e["created_at"]).isNotNull()
 
 
@@ -157,7 +158,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
 
     Computed with array functions over each page's list, without exploding it.
     """
-    valid_ids = F.transform(F.filter("events", _valid_element), lambda e: event_id(e["id"]))
+    valid_ids = F.transform(F.filter("events", valid_element), lambda e: event_id(e["id"]))
     return (
         distinct_pages(pages)
         .select("feed_org", "poll_id", "page", "fetched_at", F.coalesce(F.size("events"), F.lit(0)).alias("n_events"), valid_ids.alias("ids"))
