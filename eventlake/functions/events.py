@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 DEFAULT_ALIASES: Mapping[str, str] = {"facebook": "meta"}
 
 # A raw event id is valid when it is 1 to 18 ASCII digits, so it always fits a bigint.
-ID_PATTERN = r"^[0-9]{1,18}$"
+# Patterns end in \z, not $, which in Java also matches before a final line break.
+ID_PATTERN = r"^[0-9]{1,18}\z"
 
 # ISO-8601 instant: date, 'T', time, optional 1-9 digit fraction, 'Z' or a +hh:mm/-hh:mm offset.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -73,7 +74,7 @@ def event_instant(c: Column | str) -> Column:
     """
     raw = _col(c)
     whole = F.regexp_extract(raw, r"^([0-9T:-]{19})", 1)
-    offset = F.regexp_extract(raw, r"(Z|[+-][0-9]{2}:[0-9]{2})$", 1)
+    offset = F.regexp_extract(raw, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", 1)
     fraction = F.regexp_extract(raw, r"\.([0-9]{1,9})", 1)
     millis = F.rpad(F.substring(fraction, 1, 3), 3, "0").cast("bigint")
     seconds = F.try_to_timestamp(F.concat(whole, offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
