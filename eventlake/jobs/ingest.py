@@ -306,3 +306,25 @@ def org_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows of one organization by exact equality with its stored label."""
     table = Inputs(spark, data_dir).table()
     return table.where(F.col("org") == org_alias(F.lit(FILTER_ORG))).select(*TABLE_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+ORG_ALIAS_SQL = """
+SELECT DISTINCT feed_org, CASE WHEN feed_org = 'facebook' THEN 'meta' ELSE feed_org END AS org FROM feed_requests
+"""
+
+ORG_FILTER_SQL = """SELECT id, repository, type, "createdAt", date, "user", org FROM org_events WHERE org = 'meta'"""
+
+TABLE_SCAN_SQL = """SELECT id, repository, type, "createdAt", date, "user", org FROM org_events"""
+
+DATE_RANGE_SCAN_SQL = (
+    """SELECT id, repository, type, "createdAt", date, "user", org FROM org_events """
+    """WHERE date BETWEEN DATE '2024-03-10' AND DATE '2024-03-16'"""
+)
+
+EVENT_FORMAT_SQL = """
+SELECT id, 'Id: ' || id || ', Repo: ' || coalesce(repository, 'null') || ', Type: ' || coalesce(type, 'null')
+       || ', Date: ' || strftime("createdAt", '%a %b %d %H:%M:%S UTC %Y') || ', User: ' || coalesce("user", 'null') AS line
+FROM org_events
+"""

@@ -51,3 +51,34 @@ def top_actors(table: DataFrame, n: int = TOP_N) -> DataFrame:
 def distinct_actors(table: DataFrame) -> DataFrame:
     """Distinct users and distinct events per organization."""
     return table.groupBy("org").agg(F.countDistinct("user").alias("users"), F.countDistinct("id").alias("events"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+ORG_DAILY_ACTIVITY_SQL = """
+SELECT org, date, count(DISTINCT id) AS events, count(DISTINCT "user") AS users, count(DISTINCT repository) AS repositories
+FROM org_events GROUP BY org, date
+"""
+
+TYPE_MIX_SQL = """
+WITH t AS (SELECT DISTINCT org, type, id FROM org_events),
+per_org AS (SELECT org, count(DISTINCT id) AS total FROM t GROUP BY org)
+SELECT org, type, count(*) AS events, count(*) / any_value(total) AS share
+FROM t JOIN per_org USING (org) GROUP BY org, type
+"""
+
+TOP_REPOSITORIES_SQL = """
+WITH c AS (SELECT org, repository, count(DISTINCT id) AS events FROM org_events WHERE repository IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY org ORDER BY events DESC, repository COLLATE "binary" ASC) AS rank FROM c)
+SELECT org, CAST(rank AS INTEGER) AS rank, repository, events FROM r WHERE rank <= 5
+"""
+
+TOP_ACTORS_SQL = """
+WITH c AS (SELECT org, "user", count(DISTINCT id) AS events FROM org_events WHERE "user" IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY org ORDER BY events DESC, "user" COLLATE "binary" ASC) AS rank FROM c)
+SELECT org, CAST(rank AS INTEGER) AS rank, "user", events FROM r WHERE rank <= 5
+"""
+
+DISTINCT_ACTORS_SQL = """
+SELECT org, count(DISTINCT "user") AS users, count(DISTINCT id) AS events FROM org_events GROUP BY org
+"""

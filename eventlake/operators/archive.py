@@ -177,3 +177,65 @@ def approx_top_repositories(archive: DataFrame, n: int = TOP_REPOSITORIES) -> Da
     top = counts.orderBy(F.desc("events"), F.asc("repo_name")).limit(n)
     w = Window.orderBy(F.desc("events"), F.asc("repo_name"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "repo_name", "events")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+DISTINCT_ARCHIVE_SQL = "WITH a AS (SELECT DISTINCT id, type, actor_login, repo_name, org_login, created_at FROM event_archive)"
+
+FEED_PAGINATE_SQL = DISTINCT_ARCHIVE_SQL + """
+, n AS (SELECT org_login, id, created_at, row_number() OVER (PARTITION BY org_login ORDER BY created_at DESC, id DESC) - 1 AS n
+        FROM a WHERE org_login IS NOT NULL)
+SELECT org_login, id, created_at, CAST(n // 100 AS INTEGER) AS page, CAST(n % 100 AS INTEGER) AS pos FROM n
+"""
+
+ACTOR_ACTIVITY_SPAN_SQL = DISTINCT_ARCHIVE_SQL + """
+SELECT actor_login, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS events,
+       count(DISTINCT org_login) AS orgs, count(DISTINCT CAST(created_at AS DATE)) AS active_days
+FROM a WHERE actor_login IS NOT NULL GROUP BY actor_login
+"""
+
+ACTIVITY_HEATMAP_SQL = DISTINCT_ARCHIVE_SQL + """
+SELECT CAST(isodow(created_at) AS INTEGER) AS weekday, CAST(hour(created_at) AS INTEGER) AS hour,
+       count(*) AS events, count(DISTINCT actor_login) AS actors
+FROM a GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = DISTINCT_ARCHIVE_SQL + """
+, w AS (SELECT DISTINCT actor_login, CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE) AS week FROM a WHERE actor_login IS NOT NULL),
+c AS (SELECT actor_login, min(week) AS cohort_week FROM w GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS actors FROM c GROUP BY 1),
+last AS (SELECT max(CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE)) AS last_week FROM a),
+grid AS (SELECT s.cohort_week, s.actors, k.week_offset
+         FROM sizes s, last l, LATERAL (SELECT unnest(range(0, CAST((l.last_week - s.cohort_week) / 7 AS INTEGER) + 1)) AS week_offset) k),
+act AS (SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active
+        FROM w JOIN c USING (actor_login) GROUP BY 1, 2)
+SELECT g.cohort_week, CAST(g.week_offset AS INTEGER) AS week_offset, g.actors, coalesce(act.active, 0) AS active,
+       coalesce(act.active, 0) / g.actors AS share
+FROM grid g LEFT JOIN act USING (cohort_week, week_offset)
+"""
+
+VOLUME_ANOMALIES_SQL = DISTINCT_ARCHIVE_SQL + """
+, c AS (SELECT org_login, CAST(created_at AS DATE) AS day, count(*) AS events FROM a WHERE org_login IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT org_login, min(day) AS d0, max(day) AS d1 FROM c GROUP BY 1),
+days AS (SELECT org_login, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+filled AS (SELECT d.org_login, d.day, coalesce(c.events, 0) AS events FROM days d LEFT JOIN c USING (org_login, day)),
+s AS (SELECT *, count(*) OVER w AS n, avg(events) OVER w AS mean_7d, stddev_pop(events) OVER w AS std_7d
+      FROM filled WINDOW w AS (PARTITION BY org_login ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT org_login, day, events, mean_7d, std_7d FROM s WHERE n = 7 AND events > mean_7d + 3 * std_7d
+"""
+
+ACTOR_SESSIONS_SQL = DISTINCT_ARCHIVE_SQL + """
+, g AS (SELECT actor_login, created_at,
+               CASE WHEN lag(created_at) OVER w IS NULL OR created_at - lag(created_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+        FROM a WHERE actor_login IS NOT NULL WINDOW w AS (PARTITION BY actor_login ORDER BY created_at)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY actor_login ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT actor_login, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS events
+FROM s GROUP BY actor_login, sid
+"""
+
+TOP_REPOSITORIES_EXACT_SQL = DISTINCT_ARCHIVE_SQL + """
+, c AS (SELECT repo_name, count(*) AS events FROM a GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, repo_name) AS INTEGER) AS rank, repo_name, CAST(events AS DOUBLE) AS events
+FROM c ORDER BY events DESC, repo_name LIMIT 10
+"""

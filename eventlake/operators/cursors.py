@@ -93,3 +93,28 @@ def regressions(log: DataFrame) -> DataFrame:
         F.lag("latest_id").over(w).alias("prev_latest_id"),
     )
     return rows.where(F.col("latest_id") < F.col("prev_latest_id"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+CURSOR_READ_SQL = """
+SELECT feed_org, arg_max(latest_id, poll_id) AS latest_id, max(poll_id) AS poll_id FROM feed_cursors GROUP BY feed_org
+"""
+
+CURSOR_REGRESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT feed_org, poll_id, latest_id FROM feed_cursors),
+l AS (SELECT *, lag(poll_id) OVER w AS prev_poll_id, lag(latest_id) OVER w AS prev_latest_id
+      FROM d WINDOW w AS (PARTITION BY feed_org ORDER BY poll_id))
+SELECT feed_org, poll_id, latest_id, prev_poll_id, prev_latest_id FROM l WHERE latest_id < prev_latest_id
+"""
+
+CURSOR_RESOLVE_SQL = """
+WITH r AS (SELECT org_rank, feed_org, CASE WHEN feed_org = 'facebook' THEN 'meta' ELSE feed_org END AS org FROM feed_requests),
+s AS (SELECT feed_org, arg_max(latest_id, poll_id) AS saved_id FROM feed_cursors GROUP BY 1),
+h AS (SELECT org, max(id) AS highest_id FROM org_events GROUP BY 1)
+SELECT r.org_rank, r.feed_org, r.org, s.saved_id, h.highest_id, coalesce(s.saved_id, h.highest_id) AS cursor_id,
+       CASE WHEN s.saved_id IS NOT NULL THEN 'saved' WHEN h.highest_id IS NOT NULL THEN 'table' ELSE 'none' END AS source
+FROM r LEFT JOIN s USING (feed_org) LEFT JOIN h ON h.org = r.org
+"""
+
+LATEST_EVENT_ID_SQL = "SELECT org, max(id) AS latest_id FROM org_events GROUP BY org"

@@ -245,3 +245,85 @@ def kept_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
 def kept_events(pages: DataFrame, polls: DataFrame) -> DataFrame:
     """Conformed events (valid or not) on kept pages, one row per request and occurrence."""
     return conform(flatten_pages(kept_pages(pages, polls), carry=("org_rank", "request_name", "org")))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+# A statement of what the landed-event queries return, in DuckDB SQL over tables
+# registered under their names. Tests compare the Spark jobs with it.
+
+INSTANT_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+  THEN try_strptime(substr({c}, 1, 19) || replace(regexp_extract({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1), 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')
+       + to_milliseconds(CAST(rpad(substr(regexp_extract({c}, '\\.([0-9]{{1,9}})', 1), 1, 3), 3, '0') AS INTEGER)) END"""
+
+LANDED_EVENTS_SQL = (
+    """WITH pages AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY poll_id, page) AS rn FROM feed_pages) WHERE rn = 1
+), raw AS (
+  SELECT feed_org, poll_id, page, fetched_at, generate_subscripts(events, 1) - 1 AS pos, unnest(events) AS e FROM pages
+), landed AS (
+  SELECT feed_org, poll_id, page, CAST(pos AS INTEGER) AS pos, fetched_at, e.id AS id, e.type AS type,
+         e.repo.name AS repo_name, e.actor.login AS actor_login, e.created_at AS created_at
+  FROM raw
+), conformed AS (
+  SELECT *, CASE WHEN regexp_full_match(id, '[0-9]{1,18}') THEN CAST(id AS BIGINT) END AS event_id,
+         """
+    + INSTANT_SQL.format(c="created_at").replace("{{", "{").replace("}}", "}")
+    + """ AS instant
+  FROM landed
+), valid AS (
+  SELECT * FROM conformed WHERE event_id IS NOT NULL AND type IS NOT NULL AND instant IS NOT NULL
+)
+"""
+)
+
+TYPE_NAME_SQL = "upper(regexp_replace(CASE WHEN suffix({c}, 'Event') THEN left({c}, length({c}) - 5) ELSE {c} END, '([a-z])([A-Z])', '\\1_\\2', 'g'))"
+
+FEED_SCAN_FULL_SQL = LANDED_EVENTS_SQL + """
+SELECT feed_org, poll_id, page, pos, fetched_at, id, type, repo_name, actor_login, created_at FROM landed
+"""
+
+EVENT_QUARANTINE_SQL = LANDED_EVENTS_SQL + """
+SELECT poll_id, page, pos, feed_org,
+       CASE WHEN event_id IS NULL THEN 'id' WHEN type IS NULL THEN 'type' ELSE 'created_at' END AS reason,
+       id AS raw_id, type AS raw_type, created_at AS raw_created_at
+FROM conformed WHERE event_id IS NULL OR type IS NULL OR instant IS NULL
+"""
+
+EVENT_PROJECT_SQL = LANDED_EVENTS_SQL + """
+SELECT poll_id, page, pos, event_id AS id, repo_name AS repository, """ + TYPE_NAME_SQL.format(c="type") + """ AS type,
+       instant AS "createdAt", CAST(instant AS DATE) AS date, actor_login AS "user"
+FROM valid
+"""
+
+ORG_TAG_SQL = LANDED_EVENTS_SQL + """
+SELECT r.org_rank, v.poll_id, v.page, v.pos, v.event_id AS id,
+       CASE WHEN r.feed_org = 'facebook' THEN 'meta' ELSE r.feed_org END AS org
+FROM valid v JOIN feed_requests r ON lower(v.feed_org) = lower(r.feed_org)
+"""
+
+PAGE_STATS_SQL = LANDED_EVENTS_SQL + """
+SELECT p.poll_id, p.page, p.feed_org, CAST(coalesce(len(p.events), 0) AS INTEGER) AS n_events,
+       CAST(count(v.event_id) AS INTEGER) AS n_valid, arg_max(v.event_id, v.pos) AS last_id
+FROM pages p LEFT JOIN valid v ON v.poll_id = p.poll_id AND v.page = p.page
+GROUP BY p.poll_id, p.page, p.feed_org, p.events
+"""
+
+EVENT_TYPE_NAME_SQL = LANDED_EVENTS_SQL + """
+SELECT DISTINCT type, """ + TYPE_NAME_SQL.format(c="type") + """ AS type_name FROM landed WHERE type IS NOT NULL
+"""
+
+EVENT_TIMESTAMP_SQL = LANDED_EVENTS_SQL + """
+SELECT DISTINCT created_at, instant AS "createdAt" FROM conformed WHERE created_at IS NOT NULL
+"""
+
+EVENT_DATE_SQL = LANDED_EVENTS_SQL + """
+SELECT DISTINCT created_at, CAST(instant AS DATE) AS date,
+       CAST(timezone('America/Los_Angeles', instant) AS DATE) AS date_local
+FROM conformed WHERE instant IS NOT NULL
+"""
+
+EVENTS_CONFORM_SQL = LANDED_EVENTS_SQL + """
+SELECT poll_id, page, pos, event_id AS id, type, instant AS "createdAt", repo_name AS repository, actor_login AS "user",
+       event_id IS NOT NULL AND type IS NOT NULL AND instant IS NOT NULL AS valid
+FROM conformed
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.events import ascii_lower, org_alias, utc_date
 from eventlake.operators import feed
+from eventlake.operators.feed import LANDED_EVENTS_SQL
 from eventlake.schema import TABLE_COLUMNS
 
 
@@ -193,3 +194,115 @@ def ingest_latency(pages: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
         F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy).alias("p"),
     )
     return stats.select("feed", "ids", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"), F.col("p")[2].alias("p99"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+# Statements of what the reports return, over tables registered under their names.
+
+PAGE_REPLAYS_SQL = """
+SELECT poll_id, page, any_value(feed_org) AS feed_org, count(*) AS copies
+FROM feed_pages GROUP BY poll_id, page HAVING count(*) > 1
+"""
+
+PAGINATION_DRIFT_SQL = LANDED_EVENTS_SQL + """
+SELECT poll_id, event_id AS id, count(*) AS copies, min(page) AS first_page, max(page) AS last_page
+FROM valid GROUP BY poll_id, event_id HAVING count(*) > 1
+"""
+
+CROSS_FEED_EVENTS_SQL = LANDED_EVENTS_SQL + """
+SELECT event_id AS id, count(DISTINCT lower(feed_org)) AS n_feeds, list_sort(list_distinct(list(lower(feed_org)))) AS feeds
+FROM valid GROUP BY event_id HAVING count(DISTINCT lower(feed_org)) >= 2
+"""
+
+LATE_EVENTS_SQL = LANDED_EVENTS_SQL + """
+, polls AS (
+  SELECT lower(feed_org) AS feed, poll_id, min(fetched_at) AS fetched_at FROM pages GROUP BY 1, 2
+), prev AS (
+  SELECT feed, poll_id, lag(fetched_at) OVER (PARTITION BY feed ORDER BY poll_id) AS prev_fetched_at FROM polls
+), first_seen AS (
+  SELECT event_id AS id, arg_min(lower(feed_org), (poll_id, page, pos)) AS feed, min(poll_id) AS poll_id,
+         arg_min(instant, (poll_id, page, pos)) AS created_at
+  FROM valid GROUP BY event_id
+)
+SELECT f.id, f.feed, f.poll_id, f.created_at, p.prev_fetched_at
+FROM first_seen f JOIN prev p USING (feed, poll_id) WHERE f.created_at < p.prev_fetched_at
+"""
+
+FEED_HEALTH_SQL = LANDED_EVENTS_SQL + """
+, raw_rows AS (
+  SELECT lower(feed_org) AS feed, count(*) AS n_rows, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+  FROM feed_pages GROUP BY 1
+), page_rows AS (
+  SELECT lower(feed_org) AS feed, count(DISTINCT poll_id) AS polls, count(*) AS pages,
+         count(*) FILTER (WHERE events IS NULL OR len(events) = 0) AS empty_pages
+  FROM pages GROUP BY 1
+), ev AS (
+  SELECT lower(feed_org) AS feed,
+         count(*) FILTER (WHERE event_id IS NOT NULL AND type IS NOT NULL AND instant IS NOT NULL) AS events,
+         count(*) FILTER (WHERE NOT (event_id IS NOT NULL AND type IS NOT NULL AND instant IS NOT NULL)) AS invalid,
+         count(DISTINCT event_id) FILTER (WHERE event_id IS NOT NULL AND type IS NOT NULL AND instant IS NOT NULL) AS distinct_ids
+  FROM conformed GROUP BY 1
+)
+SELECT r.feed, p.polls, p.pages, r.n_rows - p.pages AS replayed, p.empty_pages,
+       coalesce(e.events, 0) AS events, coalesce(e.invalid, 0) AS invalid, coalesce(e.distinct_ids, 0) AS distinct_ids,
+       r.first_fetch, r.last_fetch
+FROM raw_rows r JOIN page_rows p USING (feed) LEFT JOIN ev e USING (feed)
+"""
+
+REREAD_RATIO_SQL = LANDED_EVENTS_SQL + """
+, occ AS (
+  SELECT lower(feed_org) AS feed, event_id, poll_id,
+         min(poll_id) OVER (PARTITION BY lower(feed_org), event_id) AS first_poll
+  FROM valid
+), per_feed AS (
+  SELECT feed, count(*) AS occurrences, count(*) FILTER (WHERE poll_id > first_poll) AS rereads FROM occ GROUP BY feed
+), feeds AS (SELECT DISTINCT lower(feed_org) AS feed FROM feed_pages)
+SELECT f.feed, coalesce(p.occurrences, 0) AS occurrences, coalesce(p.rereads, 0) AS rereads,
+       CASE WHEN coalesce(p.occurrences, 0) > 0 THEN p.rereads / p.occurrences END AS ratio
+FROM feeds f LEFT JOIN per_feed p USING (feed)
+"""
+
+REPO_RENAMES_SQL = LANDED_EVENTS_SQL + """
+SELECT event_id AS id, list_sort(list_distinct(list(repo_name))) AS names,
+       arg_min_null(repo_name, (poll_id, page, pos)) AS first_name,
+       arg_max_null(repo_name, (poll_id, -page, -pos)) AS last_name
+FROM valid GROUP BY event_id HAVING count(DISTINCT repo_name) >= 2
+"""
+
+REQUEST_COVERAGE_SQL = """
+SELECT r.org_rank, r.feed_org,
+       coalesce((SELECT list_sort(list_distinct(list(p.feed_org))) FROM feed_pages p WHERE lower(p.feed_org) = lower(r.feed_org)), []) AS spellings,
+       (SELECT count(DISTINCT p.poll_id) FROM feed_pages p WHERE lower(p.feed_org) = lower(r.feed_org)) AS polls,
+       EXISTS (SELECT 1 FROM feed_cursors c WHERE c.feed_org = r.feed_org) AS has_cursor,
+       (SELECT count(*) FROM org_events e WHERE e.org = CASE WHEN r.feed_org = 'facebook' THEN 'meta' ELSE r.feed_org END) AS stored_rows
+FROM feed_requests r
+"""
+
+STORED_DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM org_events d WHERE d.id = o.id)) AS n_distinct,
+       list_sort(list_distinct(list(org))) AS orgs
+FROM org_events o GROUP BY id HAVING count(*) >= 2
+"""
+
+DATE_PARTITION_MISMATCH_SQL = """
+SELECT id, org, "createdAt", date, CAST("createdAt" AS DATE) AS utc_date
+FROM org_events WHERE date <> CAST("createdAt" AS DATE)
+"""
+
+INGEST_LATENCY_SQL = LANDED_EVENTS_SQL + """
+, first AS (
+  SELECT lower(feed_org) AS feed, event_id, min(fetched_at) AS first_fetch, arg_min(instant, fetched_at) AS created
+  FROM valid GROUP BY 1, 2
+), d AS (
+  SELECT feed, (epoch_us(first_fetch) - epoch_us(created)) / 1e6 AS delay,
+         row_number() OVER (PARTITION BY feed ORDER BY (epoch_us(first_fetch) - epoch_us(created))) AS rk,
+         count(*) OVER (PARTITION BY feed) AS n
+  FROM first
+)
+SELECT feed, any_value(n) AS ids,
+       max(delay) FILTER (WHERE rk = ceil(0.5 * n)) AS p50,
+       max(delay) FILTER (WHERE rk = ceil(0.9 * n)) AS p90,
+       max(delay) FILTER (WHERE rk = ceil(0.99 * n)) AS p99
+FROM d GROUP BY feed
+"""

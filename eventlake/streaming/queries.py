@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators import feed
+from eventlake.operators.feed import LANDED_EVENTS_SQL
 
 # Session gap: more than 30 minutes starts a new session. Instants carry milliseconds,
 # so a window gap of 30 minutes plus 1 ms keeps a gap of exactly 30 minutes inside.
@@ -100,3 +101,46 @@ def actor_sessions(pages: DataFrame) -> StreamSpec:
         "complete",
         ["actor_login", "session_start"],
     )
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+# The final result of each stream over all landed pages.
+
+STREAM_HOURLY_COUNTS_SQL = LANDED_EVENTS_SQL + """
+SELECT feed, window_start, count(*) AS events FROM (
+  SELECT lower(feed_org) AS feed, event_id, time_bucket(INTERVAL 1 HOUR, min(instant)) AS window_start FROM valid GROUP BY 1, 2)
+GROUP BY feed, window_start
+"""
+
+STREAM_ACTOR_SESSIONS_SQL = LANDED_EVENTS_SQL + """
+, e AS (SELECT actor_login, event_id, min(instant) AS t FROM valid WHERE actor_login IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM e WINDOW w AS (PARTITION BY actor_login ORDER BY t)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY actor_login ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT actor_login, min(t) AS session_start, max(t) AS session_end, count(*) AS events FROM s GROUP BY actor_login, sid
+"""
+
+STREAM_DEDUP_FIRST_SEEN_SQL = LANDED_EVENTS_SQL + """
+SELECT event_id AS id, arg_min(feed_org, k) AS feed_org, arg_min(poll_id, k) AS poll_id, arg_min(page, k) AS page,
+       arg_min(pos, k) AS pos, arg_min(fetched_at, k) AS fetched_at
+FROM (SELECT *, (fetched_at, poll_id, page, pos) AS k FROM valid) GROUP BY event_id
+"""
+
+STREAM_FEED_STATS_SQL = LANDED_EVENTS_SQL + """
+, p AS (SELECT lower(feed_org) AS feed, count(*) AS pages, max(fetched_at) AS last_fetch FROM pages GROUP BY 1),
+e AS (SELECT lower(feed_org) AS feed, count(*) AS events, count(DISTINCT event_id) AS distinct_ids FROM valid GROUP BY 1)
+SELECT p.feed, p.pages, coalesce(e.events, 0) AS events, coalesce(e.distinct_ids, 0) AS distinct_ids, p.last_fetch
+FROM p LEFT JOIN e USING (feed)
+"""
+
+STREAM_LATEST_CURSOR_SQL = LANDED_EVENTS_SQL + """
+SELECT lower(feed_org) AS feed, max(poll_id) AS poll_id, arg_max(event_id, (poll_id, -page, -pos)) AS latest_id
+FROM valid GROUP BY 1
+"""
+
+STREAM_SLIDING_COUNTS_SQL = LANDED_EVENTS_SQL + """
+, ids AS (SELECT event_id, min(date_trunc('millisecond', instant)) AS t FROM valid GROUP BY 1),
+w AS (SELECT event_id, time_bucket(INTERVAL 15 MINUTE, t) - INTERVAL 15 MINUTE * k AS window_start
+      FROM ids, range(0, 4) r(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS events FROM w GROUP BY 1
+"""
