@@ -101,11 +101,13 @@ def cohort_retention(archive: DataFrame) -> DataFrame:
     )
 
 
-def daily_org_counts(archive: DataFrame) -> DataFrame:
-    """Events per organization and UTC day, every day from its first to last event day."""
+def daily_org_counts(archive: DataFrame, until=None) -> DataFrame:
+    """Events per organization and UTC day, every day from its first to last event day
+    (or to `until`, a date, when given), zero on days without events."""
     rows = distinct_archive(archive.where(F.col("org_login").isNotNull()))
     counts = rows.groupBy("org_login", utc_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("events"))
-    spans = counts.groupBy("org_login").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
+    last = F.max("day") if until is None else F.lit(until)
+    spans = counts.groupBy("org_login").agg(F.min("day").alias("d0"), last.alias("d1"))
     days = spans.select("org_login", F.explode(F.sequence("d0", "d1")).alias("day"))
     return days.join(counts, ["org_login", "day"], "left").select(
         "org_login", "day", F.coalesce("events", F.lit(0)).cast("long").alias("events")

@@ -179,8 +179,9 @@ def volume_forecast(archive: DataFrame, horizon: int = FORECAST_DAYS, weeks: int
     the organization's last `weeks` weeks (zero-filled days included), next to the mean
     of the last 7 days as a level.
     """
-    daily = daily_org_counts(archive)
-    end = daily.agg(F.max("day")).first()[0]
+    # One scalar: the last UTC day of the archive; every organization's series runs to it.
+    end = archive.agg(F.max(utc_date("created_at"))).first()[0]
+    daily = daily_org_counts(archive, until=end)
     recent = daily.where(F.col("day") > F.date_sub(F.lit(end), 7 * weeks))
     by_weekday = recent.groupBy("org_login", F.weekday("day").alias("wd")).agg(F.avg("events").alias("seasonal"))
     level = daily.where(F.col("day") > F.date_sub(F.lit(end), 7)).groupBy("org_login").agg(F.avg("events").alias("level_7d"))
