@@ -68,16 +68,19 @@ def event_type_name(c: Column | str) -> Column:
 def event_instant(c: Column | str) -> Column:
     """ISO-8601 text to a timestamp, offsets applied, truncated to milliseconds.
 
-    Null when the text is not of the accepted form or names no real instant. Seconds and
-    offset are parsed by Spark; the fraction, up to 9 digits, is cut to milliseconds
-    without rounding.
+    Null when the text is not of the accepted form or names no real instant. One
+    regular expression checks the form; the parts then sit at fixed positions: 19
+    characters of date and time, an optional fraction, and 'Z' or a 6-character
+    offset at the end. Seconds and offset are parsed by Spark; the fraction, up to 9
+    digits, is cut to milliseconds without rounding.
     """
     raw = _col(c)
-    whole = F.regexp_extract(raw, r"^([0-9T:-]{19})", 1)
-    offset = F.regexp_extract(raw, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", 1)
-    fraction = F.regexp_extract(raw, r"\.([0-9]{1,9})", 1)
+    zulu = raw.endswith("Z")
+    offset = F.when(zulu, F.lit("Z")).otherwise(F.substring(raw, -6, 6))
+    fraction_len = F.length(raw) - F.lit(20) - F.when(zulu, F.lit(1)).otherwise(F.lit(6))
+    fraction = F.substring(raw, F.lit(21), F.greatest(fraction_len, F.lit(0)))
     millis = F.rpad(F.substring(fraction, 1, 3), 3, "0").cast("bigint")
-    seconds = F.try_to_timestamp(F.concat(whole, offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    seconds = F.try_to_timestamp(F.concat(F.substring(raw, 1, 19), offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     return F.when(
         raw.rlike(INSTANT_PATTERN) & seconds.isNotNull(),
         F.timestamp_millis(F.unix_millis(seconds) + millis),

@@ -154,26 +154,38 @@ def valid_element(e: Column) -> Column:
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
-    """One row per distinct page: event count, valid count, first and last valid id.
+    """One row per distinct page: event count, valid count, first, last and lowest valid
+    id, and the page's invalid events (usually none) with their positions.
 
-    Computed with array functions over each page's list, without exploding it.
+    Computed with array functions on each landed row, then reduced to one row per
+    (poll_id, page): only these small rows are shuffled, never the events lists.
     """
+    indexed = F.transform("events", lambda e, i: F.struct(i.alias("pos"), e.alias("e")))
     valid_ids = F.transform(F.filter("events", valid_element), lambda e: event_id(e["id"]))
-    return (
-        distinct_pages(pages)
-        .select("feed_org", "poll_id", "page", "fetched_at", F.coalesce(F.size("events"), F.lit(0)).alias("n_events"), valid_ids.alias("ids"))
-        .select(
-            "feed_org",
-            "poll_id",
-            "page",
-            "fetched_at",
-            F.col("n_events").cast("int").alias("n_events"),
-            F.coalesce(F.size("ids"), F.lit(0)).cast("int").alias("n_valid"),
-            F.try_element_at("ids", F.lit(1)).alias("first_id"),
-            F.try_element_at("ids", F.lit(-1)).alias("last_id"),
-            F.array_min("ids").alias("min_id"),
-        )
+    invalid = F.transform(
+        F.filter(indexed, lambda x: ~valid_element(x["e"])),
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            x["e"]["id"].alias("id"),
+            x["e"]["type"].alias("type"),
+            x["e"]["created_at"].alias("created_at"),
+        ),
     )
+    rows = pages.select(
+        "feed_org", "poll_id", "page", "fetched_at", F.coalesce(F.size("events"), F.lit(0)).alias("n_events"), valid_ids.alias("ids"), invalid.alias("invalid")
+    ).select(
+        "feed_org",
+        "poll_id",
+        "page",
+        "fetched_at",
+        F.col("n_events").cast("int").alias("n_events"),
+        F.coalesce(F.size("ids"), F.lit(0)).cast("int").alias("n_valid"),
+        F.try_element_at("ids", F.lit(1)).alias("first_id"),
+        F.try_element_at("ids", F.lit(-1)).alias("last_id"),
+        F.array_min("ids").alias("min_id"),
+        F.coalesce("invalid", F.array().cast("array<struct<pos:int,id:string,type:string,created_at:string>>")).alias("invalid"),
+    )
+    return rows.dropDuplicates(["poll_id", "page"])
 
 
 def page_stats(pages: DataFrame) -> DataFrame:
@@ -189,6 +201,7 @@ def poll_cutoffs(
     requests: DataFrame,
     start_cursors: DataFrame | None,
     aliases: Mapping[str, str] | None = None,
+    summary: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Page- and poll-level cut-off of every requested feed.
 
@@ -234,12 +247,13 @@ def kept_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
     Pages are joined to the poll-level stop pages and filtered before they are exploded.
     """
     stops = polls.select("org_rank", "request_name", "org", "feed_key", "poll_id", "stop_page")
-    return (
-        distinct_pages(pages)
-        .withColumn("feed_key", ascii_lower("feed_org"))
+    kept = (
+        pages.withColumn("feed_key", ascii_lower("feed_org"))
         .join(stops, ["feed_key", "poll_id"])
         .where(F.col("stop_page").isNull() | (F.col("page") <= F.col("stop_page")))
     )
+    # Landed copies of a page are dropped after the filter, so only kept pages shuffle.
+    return kept.dropDuplicates(["org_rank", "poll_id", "page"])
 
 
 def kept_events(pages: DataFrame, polls: DataFrame) -> DataFrame:
@@ -247,6 +261,15 @@ def kept_events(pages: DataFrame, polls: DataFrame) -> DataFrame:
     return conform(flatten_pages(kept_pages(pages, polls), carry=("org_rank", "request_name", "org")))
 
 
+def kept_invalid(request_pages: DataFrame) -> DataFrame:
+    """Invalid events on kept pages, from the page summaries, in quarantine layout."""
+    pages = request_pages.where("kept").dropDuplicates(["poll_id", "page"])
+    bad = pages.select("poll_id", "page", "feed_org", F.explode("invalid").alias("x")).select(
+        "poll_id", "page", F.col("x.pos").alias("pos"), "feed_org", F.col("x.id").alias("id"), F.col("x.type").alias("type"), F.col("x.created_at").alias("created_at")
+    )
+    return quarantine(bad)
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 # A statement of what the landed-event queries return, in DuckDB SQL over tables
 # registered under their names. Tests compare the Spark jobs with it.

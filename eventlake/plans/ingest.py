@@ -46,19 +46,26 @@ def plan_batch(
     log: DataFrame,
     table: DataFrame | None,
     aliases: Mapping[str, str] | None = None,
+    stable=None,
 ) -> Batch:
     """Derive the batch of one incremental run without writing anything.
 
     `table` None means no stored table: saved cursors are ignored and each request's
-    first landed poll is read whole.
+    first landed poll is read whole. `stable`, when given, materializes the page
+    summaries and poll cut-offs (small: one row per page and per poll), so the landed
+    pages are scanned once for the cut-off and once for the kept events.
     """
     starts = cur.resolve(requests, log, table, aliases)
-    req_pages, polls = feed.poll_cutoffs(pages, requests, starts.select("org_rank", "cursor_id"), aliases)
+    summary = feed.page_summary(pages)
+    if stable is not None:
+        summary = stable(summary)
+    req_pages, polls = feed.poll_cutoffs(pages, requests, starts.select("org_rank", "cursor_id"), aliases, summary=summary)
+    if stable is not None:
+        polls = stable(polls)
     conformed = feed.kept_events(pages, polls)
     rows = feed.project(conformed.where("valid"), keep=("org_rank", "poll_id", "page", "pos", "org"))
     rows = rows.select("org_rank", "poll_id", "page", "pos", *TABLE_COLUMNS)
-    invalid = feed.quarantine(conformed.where(~F.col("valid")).select(*feed.RAW_COLUMNS))
-    return Batch(starts, req_pages, polls, rows, dedup_batch(rows), invalid)
+    return Batch(starts, req_pages, polls, rows, dedup_batch(rows), feed.kept_invalid(req_pages))
 
 
 def plan_full_batch(
@@ -95,7 +102,7 @@ def ingest(
         raise tbl.TableExistsError(store.table)
     log = store.read_cursor_log(spark)
     table = store.read(spark) if exists else None
-    plan = plan_batch(pages, requests, log, table, aliases)
+    plan = plan_batch(pages, requests, log, table, aliases, stable=lambda df: _stable(spark, df))
     batch = _stable(spark, plan.batch)
     new_cursors = _stable(spark, cur.new_log_rows(plan.polls))
     tbl.set_aside(spark, store, plan.invalid)
