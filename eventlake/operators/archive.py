@@ -29,17 +29,26 @@ def _actors(archive: DataFrame) -> DataFrame:
 def paginate(archive: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Each organization's events as newest-first pages of `size`, as its feed shows them.
 
-    A feed is one ordered sequence, so its numbering is a window per organization.
+    The rank of an event in its organization's feed is its rank within its UTC hour plus
+    the number of the organization's events in later hours. Ranking within (organization,
+    hour) sorts a very large organization in many tasks; the offsets come from a window
+    over the small per-hour counts.
     """
-    rows = distinct_archive(archive.where(F.col("org_login").isNotNull()))
-    w = Window.partitionBy("org_login").orderBy(F.desc("created_at"), F.desc("id"))
-    n = F.row_number().over(w) - 1
-    return rows.select("org_login", "id", "created_at", n.alias("n")).select(
+    rows = distinct_archive(archive.where(F.col("org_login").isNotNull())).select(
+        "org_login", "id", "created_at", F.floor(F.unix_micros("created_at") / F.lit(3_600_000_000)).alias("hour")
+    )
+    counts = rows.groupBy("org_login", "hour").agg(F.count(F.lit(1)).alias("n"))
+    later = Window.partitionBy("org_login").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("org_login", "hour", F.coalesce(F.sum("n").over(later), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("org_login", "hour").orderBy(F.desc("created_at"), F.desc("id"))
+    ranked = rows.withColumn("local", F.row_number().over(within) - 1).join(offsets, ["org_login", "hour"])
+    n = F.col("local") + F.col("offset")
+    return ranked.select(
         "org_login",
         "id",
         "created_at",
-        F.floor(F.col("n") / size).cast("int").alias("page"),
-        F.pmod(F.col("n"), F.lit(size)).cast("int").alias("pos"),
+        F.floor(n / size).cast("int").alias("page"),
+        F.pmod(n, F.lit(size)).cast("int").alias("pos"),
     )
 
 

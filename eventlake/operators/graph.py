@@ -16,6 +16,7 @@ from eventlake.session import checkpoint_root
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-7  # stop when no score moves by more than this, relative
 MAX_ITERATIONS = 200
+CHECK_EVERY = 5  # PageRank iterations between lineage cuts and convergence tests
 
 
 def activity_edges(archive: DataFrame) -> DataFrame:
@@ -75,21 +76,27 @@ def pagerank(archive: DataFrame, damping: float = DAMPING, tol: float = PAGERANK
     edges = _stable(pairs.select(a.alias("src"), r.alias("dst")).unionByName(pairs.select(r.alias("src"), a.alias("dst"))))
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     n = edges.select("src").distinct().count()
-    scores = _stable(degree.select(F.col("src").alias("node"), "deg", F.lit(1.0 / n).alias("score")))
-    for _ in range(max_iterations):
+    total_degree = edges.count()
+    # Start from degree / total degree: the undamped walk's stationary distribution on an
+    # undirected graph, close to the damped fixed point, so few iterations remain.
+    scores = _stable(degree.select(F.col("src").alias("node"), "deg", (F.col("deg") / F.lit(float(total_degree))).alias("score")))
+    for iteration in range(1, max_iterations + 1):
         contrib = (
             edges.join(scores.select(F.col("node").alias("src"), (F.col("score") / F.col("deg")).alias("share")), "src")
             .groupBy("dst")
             .agg(F.sum("share").alias("incoming"))
         )
-        new = _stable(
-            scores.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node",
-                "deg",
-                (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
-                F.col("score").alias("old"),
-            )
+        new = scores.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node",
+            "deg",
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
+            F.col("score").alias("old"),
         )
+        if iteration % CHECK_EVERY:
+            scores = new.select("node", "deg", "score")
+            continue
+        # Every few iterations: cut the lineage and test convergence on the last step.
+        new = _stable(new)
         delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
         scores = new.select("node", "deg", "score")
         if delta is None or delta < tol:
