@@ -87,12 +87,14 @@ def create(spark: SparkSession, store: EventStore, rows: DataFrame) -> None:
 
 def append_cursors(spark: SparkSession, store: EventStore, rows: DataFrame) -> None:
     """Append cursor rows; existing log rows are never rewritten."""
-    rows.select("feed_org", "latest_id", "poll_id").coalesce(1).write.mode("append").parquet(store.cursors)
+    # REBALANCE (not coalesce) keeps the upstream work parallel and lets adaptive
+    # execution merge the few output rows into few files.
+    rows.select("feed_org", "latest_id", "poll_id").hint("rebalance").write.mode("append").parquet(store.cursors)
 
 
 def set_aside(spark: SparkSession, store: EventStore, invalid: DataFrame) -> None:
     """Append invalid landed events with their reason to the quarantine folder."""
-    invalid.coalesce(1).write.mode("append").parquet(store.quarantine)
+    invalid.hint("rebalance").write.mode("append").parquet(store.quarantine)
 
 
 def _commit(spark: SparkSession, store: EventStore, stage: str) -> None:
@@ -132,7 +134,7 @@ def rewrite_dates(spark: SparkSession, store: EventStore, dates: list, new_rows:
         return
     stage = f"{store.staging}/{uuid.uuid4().hex}"
     _layout(new_rows).write.mode("errorifexists").partitionBy("date").parquet(f"{stage}/data")
-    spark.createDataFrame([(d,) for d in dates], "date date").coalesce(1).write.parquet(f"{stage}/{_DATES_FILE}")
+    spark.createDataFrame([(d,) for d in dates], "date date").repartition(1).write.parquet(f"{stage}/{_DATES_FILE}")
     _commit(spark, store, stage)
     storage.delete_own(spark, stage)
 
