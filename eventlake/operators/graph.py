@@ -65,44 +65,45 @@ def pagerank(archive: DataFrame, damping: float = DAMPING, tol: float = PAGERANK
     """PageRank of accounts and repositories on the undirected bipartite graph.
 
     s(v) = (1 - d) / n + d * sum over neighbours u of s(u) / deg(u). Every node has an
-    edge, so no rank leaks and the scores sum to 1. Power iteration until the largest
-    relative change is below `tol`.
+    edge, so no rank leaks and the scores sum to 1.
+
+    Solved by Gauss-Seidel sweeps over the two sides: repositories are updated from the
+    current account scores, then accounts from the new repository scores. The fixed point
+    is the same as that of plain power iteration, but the error shrinks by about d^2 per
+    sweep, and the oscillation between the two sides that slows power iteration on a
+    bipartite graph does not arise. Sweeps stop when no score moves by more than `tol`,
+    relative.
     """
-    pairs = activity_edges(archive)
-    # Directed both ways; node keys carry their kind so an account and a repository with
-    # the same text stay apart.
-    a = F.concat(F.lit("a:"), F.col("actor"))
-    r = F.concat(F.lit("r:"), F.col("repo"))
-    edges = _stable(pairs.select(a.alias("src"), r.alias("dst")).unionByName(pairs.select(r.alias("src"), a.alias("dst"))))
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    n = edges.select("src").distinct().count()
-    total_degree = edges.count()
-    # Start from degree / total degree: the undamped walk's stationary distribution on an
-    # undirected graph, close to the damped fixed point, so few iterations remain.
-    scores = _stable(degree.select(F.col("src").alias("node"), "deg", (F.col("deg") / F.lit(float(total_degree))).alias("score")))
-    for iteration in range(1, max_iterations + 1):
-        contrib = (
-            edges.join(scores.select(F.col("node").alias("src"), (F.col("score") / F.col("deg")).alias("share")), "src")
-            .groupBy("dst")
-            .agg(F.sum("share").alias("incoming"))
-        )
-        new = scores.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            "deg",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
-            F.col("score").alias("old"),
+    pairs = _stable(activity_edges(archive))
+    actors = pairs.groupBy("actor").agg(F.count(F.lit(1)).alias("deg"))
+    repos = pairs.groupBy("repo").agg(F.count(F.lit(1)).alias("deg"))
+    n = actors.count() + repos.count()
+    base = (1.0 - damping) / n
+    actors = _stable(actors.withColumn("score", F.lit(1.0 / n)))
+    repos = repos.withColumn("score", F.lit(1.0 / n))
+
+    def update(side: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+        shares = other.select(F.col(other_key), (F.col("score") / F.col("deg")).alias("share"))
+        incoming = pairs.join(shares, other_key).groupBy(key).agg(F.sum("share").alias("incoming"))
+        return side.join(incoming, key).select(
+            key, "deg", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("score"), F.col("score").alias("old")
         )
-        if iteration % CHECK_EVERY:
-            scores = new.select("node", "deg", "score")
+
+    for sweep in range(1, max_iterations + 1):
+        # Each half-sweep reads the other side twice, so both are materialized every
+        # time; otherwise the plan would grow with every sweep.
+        repos = _stable(update(repos, "repo", actors, "actor"))
+        actors = _stable(update(actors, "actor", repos, "repo"))
+        if sweep % CHECK_EVERY:
+            repos, actors = repos.drop("old"), actors.drop("old")
             continue
-        # Every few iterations: cut the lineage and test convergence on the last step.
-        new = _stable(new)
-        delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
-        scores = new.select("node", "deg", "score")
-        if delta is None or delta < tol:
+        change = F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
+        delta = max(repos.agg(change).first()[0] or 0.0, actors.agg(change).first()[0] or 0.0)
+        repos, actors = repos.drop("old"), actors.drop("old")
+        if delta < tol:
             break
-    return scores.select(
-        F.when(F.col("node").startswith("a:"), "actor").otherwise("repo").alias("kind"),
-        F.expr("substring(node, 3)").alias("node"),
-        "score",
+    else:
+        raise RuntimeError("PageRank did not converge")
+    return actors.select(F.lit("actor").alias("kind"), F.col("actor").alias("node"), "score").unionByName(
+        repos.select(F.lit("repo").alias("kind"), F.col("repo").alias("node"), "score")
     )
