@@ -65,8 +65,9 @@ def event_type_name(c: Column | str) -> Column:
     return F.upper(F.regexp_replace(stem, "([a-z])([A-Z])", "$1_$2"))
 
 
-def event_instant(c: Column | str) -> Column:
-    """ISO-8601 text to a timestamp, offsets applied, truncated to milliseconds.
+def event_instant(c: Column | str, digits: int = 3) -> Column:
+    """ISO-8601 text to a timestamp, offsets applied, truncated to milliseconds (or to
+    microseconds with `digits=6`, for comparisons with fetch times).
 
     Null when the text is not of the accepted form or names no real instant. One
     regular expression checks the form; the parts then sit at fixed positions: 19
@@ -79,12 +80,15 @@ def event_instant(c: Column | str) -> Column:
     offset = F.when(zulu, F.lit("Z")).otherwise(F.substring(raw, -6, 6))
     fraction_len = F.length(raw) - F.lit(20) - F.when(zulu, F.lit(1)).otherwise(F.lit(6))
     fraction = F.substring(raw, F.lit(21), F.greatest(fraction_len, F.lit(0)))
-    millis = F.rpad(F.substring(fraction, 1, 3), 3, "0").cast("bigint")
+    part = F.rpad(F.substring(fraction, 1, digits), digits, "0").cast("bigint")
     seconds = F.try_to_timestamp(F.concat(F.substring(raw, 1, 19), offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(
-        raw.rlike(INSTANT_PATTERN) & seconds.isNotNull(),
-        F.timestamp_millis(F.unix_millis(seconds) + millis),
-    )
+    if digits == 3:
+        value = F.timestamp_millis(F.unix_millis(seconds) + part)
+    elif digits == 6:
+        value = F.timestamp_micros(F.unix_micros(seconds) + part)
+    else:
+        raise ValueError("digits must be 3 or 6")
+    return F.when(raw.rlike(INSTANT_PATTERN) & seconds.isNotNull(), value)
 
 
 def utc_date(c: Column | str) -> Column:

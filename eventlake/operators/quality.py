@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.events import ascii_lower, org_alias, utc_date
+from eventlake.functions.events import ascii_lower, event_instant, org_alias, utc_date
 from eventlake.operators import feed
 from eventlake.operators.feed import LANDED_EVENTS_SQL
 from eventlake.schema import TABLE_COLUMNS
@@ -65,18 +65,20 @@ def late_events(pages: DataFrame) -> DataFrame:
     prev = polls.select("feed", "poll_id", F.lag("fetched_at").over(w).alias("prev_fetched_at"))
     first = (
         _valid(pages)
+        .withColumn("exact", event_instant("created_at", digits=6))
         .groupBy(F.col("event_id").alias("id"))
         .agg(
             F.min_by(
-                F.struct("poll_id", F.lower("feed_org").alias("feed"), "createdAt"),
+                F.struct("poll_id", F.lower("feed_org").alias("feed"), "createdAt", "exact"),
                 F.struct("poll_id", "page", "pos"),
             ).alias("f")
         )
-        .select("id", "f.poll_id", "f.feed", F.col("f.createdAt").alias("created_at"))
+        .select("id", "f.poll_id", "f.feed", F.col("f.createdAt").alias("created_at"), F.col("f.exact").alias("exact"))
     )
+    # The instant is compared at full precision and reported truncated to milliseconds.
     return (
         first.join(prev, ["feed", "poll_id"])
-        .where(F.col("created_at") < F.col("prev_fetched_at"))
+        .where(F.col("exact") < F.col("prev_fetched_at"))
         .select("id", "feed", "poll_id", "created_at", "prev_fetched_at")
     )
 
@@ -185,8 +187,9 @@ def ingest_latency(pages: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
     fetch of a page holding it, in seconds (percentile sketch of the given accuracy)."""
     first = (
         _valid(pages)
+        .withColumn("exact", event_instant("created_at", digits=6))
         .groupBy(F.lower("feed_org").alias("feed"), F.col("event_id").alias("id"))
-        .agg(F.min("fetched_at").alias("first_fetch"), F.min_by("createdAt", "fetched_at").alias("created"))
+        .agg(F.min("fetched_at").alias("first_fetch"), F.min_by("exact", "fetched_at").alias("created"))
     )
     delay = (F.unix_micros("first_fetch") - F.unix_micros("created")) / F.lit(1_000_000.0)
     stats = first.groupBy("feed").agg(

@@ -99,3 +99,8 @@ def test_event_format_line(spark):
     )
     line = df.select(fx.event_format_line().alias("l")).first()["l"]
     assert line == "Id: 26734333844, Repo: facebook/repo-2, Type: PUSH, Date: Mon Jan 01 23:59:59 UTC 2024, User: null"
+
+
+def test_event_instant_microseconds(spark):
+    out = _one(spark, F.date_format(fx.event_instant("v", digits=6), "HH:mm:ss.SSSSSS"), "2024-01-01T23:59:59.1234567Z")
+    assert out == "23:59:59.123456"
