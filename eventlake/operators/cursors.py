@@ -33,12 +33,14 @@ def resolve(
     log: DataFrame,
     table: DataFrame | None,
     aliases: Mapping[str, str] | None = None,
+    fallback_only: bool = False,
 ) -> DataFrame:
     """Starting cursor of each request: saved, else the label's highest stored id, else none.
 
     With `table` None (no stored table) saved cursors are ignored and every request
     starts without a cursor. The table is scanned for (org, id) only and only for the
-    requested labels.
+    requested labels; with `fallback_only`, only for labels of requests without a saved
+    cursor (highest_id is then null where a saved cursor exists).
     """
     req = requests.select("org_rank", "feed_org", org_alias("feed_org", aliases).alias("org"))
     if table is None:
@@ -54,7 +56,11 @@ def resolve(
     saved = latest_cursors(log.join(req.select("feed_org").distinct(), "feed_org", "left_semi")).select(
         "feed_org", F.col("latest_id").alias("saved_id")
     )
-    highest = latest_event_ids(table.select("org", "id").join(req.select("org").distinct(), "org", "left_semi")).select(
+    # The request list is small, so the labels to look up are collected and pushed to
+    # the scan as an IN filter; with none left the scan is skipped.
+    wanted = req.join(saved, "feed_org", "left_anti") if fallback_only else req
+    labels = sorted(r[0] for r in wanted.select("org").distinct().collect())
+    highest = latest_event_ids(table.select("org", "id").where(F.col("org").isin(labels) if labels else F.lit(False))).select(
         "org", F.col("latest_id").alias("highest_id")
     )
     out = req.join(saved, "feed_org", "left").join(highest, "org", "left")

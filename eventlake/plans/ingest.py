@@ -55,7 +55,7 @@ def plan_batch(
     summaries and poll cut-offs (small: one row per page and per poll), so the landed
     pages are scanned once for the cut-off and once for the kept events.
     """
-    starts = cur.resolve(requests, log, table, aliases)
+    starts = cur.resolve(requests, log, table, aliases, fallback_only=True)
     summary = feed.page_summary(pages)
     if stable is not None:
         summary = stable(summary)

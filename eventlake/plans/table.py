@@ -152,7 +152,13 @@ def upsert(spark: SparkSession, store: EventStore, batch: DataFrame) -> list:
         return [r[0] for r in batch.select("date").distinct().collect()]
     target = store.read(spark)
     batch_ids = batch.select("id")
-    stored_dates = target.select("id", "date").join(batch_ids, "id", "left_semi").select("date")
+    # The id range of the batch is pushed to the scan: Parquet row-group statistics on
+    # id skip the (typically older) groups that cannot hold a batch id.
+    low, high = batch.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return []
+    candidates = target.select("id", "date").where(F.col("id").between(low, high))
+    stored_dates = candidates.join(batch_ids, "id", "left_semi").select("date")
     dates = sorted(r[0] for r in batch.select("date").union(stored_dates).distinct().collect())
     if not dates:
         return []
