@@ -163,3 +163,14 @@ def actor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily event forecast per organization for the week after the archive ends."""
     return learn.volume_forecast(Inputs(spark, data_dir).archive())
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set-aside landed events per feed, failing check and fetch day."""
+    return quality.quarantine_summary(Inputs(spark, data_dir).pages())
+
+
+def cursor_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed polls each request's saved cursor trails."""
+    inputs = Inputs(spark, data_dir)
+    return quality.cursor_staleness(inputs.requests(), inputs.pages(), inputs.cursors())

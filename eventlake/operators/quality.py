@@ -199,6 +199,34 @@ def ingest_latency(pages: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
     return stats.select("feed", "ids", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"), F.col("p")[2].alias("p99"))
 
 
+def quarantine_summary(pages: DataFrame) -> DataFrame:
+    """Set-aside events per lower-cased feed, failing check and UTC fetch day: events,
+    distinct pages holding them, and the fetch time range. Tracks landing quality."""
+    bad = feed.quarantine(feed.scan_full(pages)).join(
+        feed.distinct_pages(pages).select("poll_id", "page", "fetched_at"), ["poll_id", "page"]
+    )
+    return bad.groupBy(F.lower("feed_org").alias("feed"), "reason", utc_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("poll_id", "page").alias("pages"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+    )
+
+
+def cursor_staleness(requests: DataFrame, pages: DataFrame, log: DataFrame) -> DataFrame:
+    """Per request: the poll that wrote its saved cursor, landed polls after it, and the
+    latest landed poll, to spot feeds whose landed pages have not been ingested."""
+    saved = log.groupBy("feed_org").agg(F.max("poll_id").alias("cursor_poll"))
+    polls = pages.select(ascii_lower("feed_org").alias("key"), "poll_id").distinct()
+    req = requests.select("org_rank", "feed_org", ascii_lower("feed_org").alias("key")).join(saved, "feed_org", "left")
+    joined = req.join(polls, "key", "left")
+    return joined.groupBy("org_rank", "feed_org", "cursor_poll").agg(
+        F.count("poll_id").alias("landed_polls"),
+        F.count(F.when(F.col("cursor_poll").isNull() | (F.col("poll_id") > F.col("cursor_poll")), F.col("poll_id"))).alias("polls_after_cursor"),
+        F.max("poll_id").alias("latest_poll"),
+    )
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 # Statements of what the reports return, over tables registered under their names.
 
@@ -309,3 +337,24 @@ SELECT feed, any_value(n) AS ids,
        max(delay) FILTER (WHERE rk = ceil(0.99 * n)) AS p99
 FROM d GROUP BY feed
 """
+
+QUARANTINE_SUMMARY_SQL = LANDED_EVENTS_SQL + """
+, bad AS (
+  SELECT lower(feed_org) AS feed, poll_id, page, fetched_at,
+         CASE WHEN event_id IS NULL THEN 'id' WHEN type IS NULL THEN 'type' ELSE 'created_at' END AS reason
+  FROM conformed WHERE event_id IS NULL OR type IS NULL OR instant IS NULL
+)
+SELECT feed, reason, CAST(fetched_at AS DATE) AS day, count(*) AS events, count(DISTINCT (poll_id, page)) AS pages,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM bad GROUP BY feed, reason, CAST(fetched_at AS DATE)
+"""
+
+CURSOR_STALENESS_SQL = """
+WITH saved AS (SELECT feed_org, max(poll_id) AS cursor_poll FROM feed_cursors GROUP BY 1),
+polls AS (SELECT DISTINCT lower(feed_org) AS key, poll_id FROM feed_pages)
+SELECT r.org_rank, r.feed_org, s.cursor_poll, count(p.poll_id) AS landed_polls,
+       count(p.poll_id) FILTER (WHERE s.cursor_poll IS NULL OR p.poll_id > s.cursor_poll) AS polls_after_cursor,
+       max(p.poll_id) AS latest_poll
+FROM feed_requests r LEFT JOIN saved s USING (feed_org) LEFT JOIN polls p ON p.key = lower(r.feed_org)
+GROUP BY r.org_rank, r.feed_org, s.cursor_poll
+"""

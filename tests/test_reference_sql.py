@@ -44,6 +44,8 @@ PAIRS = [
     (rj.volume_anomalies, archive.VOLUME_ANOMALIES_SQL),
     (rj.actor_sessions, archive.ACTOR_SESSIONS_SQL),
     (rj.approx_top_repositories, archive.TOP_REPOSITORIES_EXACT_SQL),
+    (rj.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
+    (rj.cursor_staleness, quality.CURSOR_STALENESS_SQL),
 ]
 
 
