@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,17 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the checkpoint root, for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in root else f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
+    """Use `n` shuffle partitions (default: the cluster's default parallelism) while the
+    block runs. A streaming query fixes its state partitions from this setting when it
+    first starts and keeps them in its checkpoint, so streams are started inside it."""
+    n = n or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
