@@ -235,10 +235,15 @@ def poll_cutoffs(
         .agg(F.min("page").alias("stop_page"))
     )
     polls = polls.join(stops, ["org_rank", "poll_id"], "left")
-    req_pages = req_pages.join(polls.select("org_rank", "poll_id", "cursor_id", "stop_page"), ["org_rank", "poll_id"]).withColumn(
+    return flag_kept(req_pages, polls), polls
+
+
+def flag_kept(request_pages: DataFrame, polls: DataFrame) -> DataFrame:
+    """Request pages with their poll's cursor and stop page, and whether they are kept."""
+    cut = polls.select("org_rank", "poll_id", "cursor_id", "stop_page")
+    return request_pages.join(cut, ["org_rank", "poll_id"]).withColumn(
         "kept", F.col("stop_page").isNull() | (F.col("page") <= F.col("stop_page"))
     )
-    return req_pages, polls
 
 
 def kept_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import checkpoint_root
+from eventlake.session import materialize
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-7  # stop when no score moves by more than this, relative
@@ -27,8 +27,7 @@ def activity_edges(archive: DataFrame) -> DataFrame:
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def repo_components(archive: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:

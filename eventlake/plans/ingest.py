@@ -23,6 +23,7 @@ from eventlake.operators.feed import LANDED_EVENTS_SQL, TYPE_NAME_SQL
 from eventlake.operators.merge import dedup_batch
 from eventlake.plans import table as tbl
 from eventlake.schema import TABLE_COLUMNS
+from eventlake.session import materialize
 from eventlake.sources.tables import requests_frame
 
 DEFAULT_ORG = "Microsoft"  # organization ingested when a run names none
@@ -62,6 +63,8 @@ def plan_batch(
     req_pages, polls = feed.poll_cutoffs(pages, requests, starts.select("org_rank", "cursor_id"), aliases, summary=summary)
     if stable is not None:
         polls = stable(polls)
+        # Re-derive the kept flags from the materialized polls rather than the cut-off plan.
+        req_pages = feed.flag_kept(feed.match_requests(summary, feed.requests_with_labels(requests, aliases)), polls)
     conformed = feed.kept_events(pages, polls)
     rows = feed.project(conformed.where("valid"), keep=("org_rank", "poll_id", "page", "pos", "org"))
     rows = rows.select("org_rank", "poll_id", "page", "pos", *TABLE_COLUMNS)
@@ -80,10 +83,7 @@ def plan_full_batch(
 def _stable(spark: SparkSession, df: DataFrame) -> DataFrame:
     # The batch feeds several actions (date list, staging write); a reliable checkpoint
     # in the shared checkpoint folder keeps lost executors from recomputing the scan.
-    from eventlake.session import checkpoint_root
-
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def ingest(

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -74,3 +74,18 @@ def shuffle_partitions(spark: SparkSession, n: int | None = None) -> Iterator[in
         yield n
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The frame is persisted first, so writing the checkpoint reuses the computed blocks
+    instead of computing the plan a second time; the cache is dropped afterwards, as the
+    result reads from the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
