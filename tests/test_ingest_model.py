@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-import reference_model as model
+import page_loop_model as model
 
 from eventlake.jobs import ingest as jobs
 
