@@ -33,24 +33,32 @@ def _stable(df: DataFrame) -> DataFrame:
 def repo_components(archive: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Connected components of repositories linked through shared accounts.
 
-    Min-label propagation: every repository starts with its own name; each round an
-    account takes the smallest label of its repositories and each repository the
-    smallest label of its accounts, until no label changes. The component is named by
-    its smallest repository name (code-point order).
+    Min-label propagation with pointer jumping: every repository starts labelled with its
+    own name. Each round an account takes the smallest label of its repositories, each
+    repository the smallest label of its accounts, and then the label of its label (a
+    label is itself a repository of the same component, with a name no larger). The
+    jump halves label chains, so long paths need a logarithmic number of rounds rather
+    than one per hop. At the fixed point every component carries its smallest repository
+    name (code-point order).
     """
     edges = _stable(activity_edges(archive))
     labels = _stable(edges.select("repo").distinct().select("repo", F.col("repo").alias("label")))
     for _ in range(max_iterations):
         actor_labels = edges.join(labels, "repo").groupBy("actor").agg(F.min("label").alias("label"))
         proposed = edges.join(actor_labels, "actor").groupBy("repo").agg(F.min("label").alias("proposed"))
+        spread = labels.join(proposed, "repo", "left").select(
+            "repo", F.least("label", F.coalesce("proposed", "label")).alias("label")
+        )
+        spread = _stable(spread)
+        jumped = spread.join(spread.select(F.col("repo").alias("label"), F.col("label").alias("jump")), "label", "left")
         updated = _stable(
-            labels.join(proposed, "repo", "left").select(
+            jumped.join(labels.select("repo", F.col("label").alias("before")), "repo").select(
                 "repo",
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                (F.coalesce("proposed", "label") < F.col("label")).alias("changed"),
+                F.least("label", F.coalesce("jump", "label")).alias("label"),
+                "before",
             )
         )
-        changed = updated.where("changed").limit(1).count()
+        changed = updated.where(F.col("label") != F.col("before")).limit(1).count()
         labels = updated.select("repo", "label")
         if changed == 0:
             break
