@@ -246,10 +246,12 @@ def flag_kept(request_pages: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
+def kept_pages(pages: DataFrame, polls: DataFrame, distinct: bool = True) -> DataFrame:
     """Page rows on or before their poll's stop page, once per matching request.
 
     Pages are joined to the poll-level stop pages and filtered before they are exploded.
+    With `distinct` False, landed copies of a page are kept (for consumers that collapse
+    identical rows anyway), which avoids shuffling and sorting the events lists.
     """
     stops = polls.select("org_rank", "request_name", "org", "feed_key", "poll_id", "stop_page")
     kept = (
@@ -258,12 +260,13 @@ def kept_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
         .where(F.col("stop_page").isNull() | (F.col("page") <= F.col("stop_page")))
     )
     # Landed copies of a page are dropped after the filter, so only kept pages shuffle.
-    return kept.dropDuplicates(["org_rank", "poll_id", "page"])
+    return kept.dropDuplicates(["org_rank", "poll_id", "page"]) if distinct else kept
 
 
-def kept_events(pages: DataFrame, polls: DataFrame) -> DataFrame:
-    """Conformed events (valid or not) on kept pages, one row per request and occurrence."""
-    return conform(flatten_pages(kept_pages(pages, polls), carry=("org_rank", "request_name", "org")))
+def kept_events(pages: DataFrame, polls: DataFrame, distinct: bool = True) -> DataFrame:
+    """Conformed events (valid or not) on kept pages, one row per request and occurrence
+    (with `distinct` False, once per landed copy of the page)."""
+    return conform(flatten_pages(kept_pages(pages, polls, distinct), carry=("org_rank", "request_name", "org")))
 
 
 def kept_invalid(request_pages: DataFrame) -> DataFrame:

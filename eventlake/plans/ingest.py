@@ -65,10 +65,16 @@ def plan_batch(
         polls = stable(polls)
         # Re-derive the kept flags from the materialized polls rather than the cut-off plan.
         req_pages = feed.flag_kept(feed.match_requests(summary, feed.requests_with_labels(requests, aliases)), polls)
-    conformed = feed.kept_events(pages, polls)
-    rows = feed.project(conformed.where("valid"), keep=("org_rank", "poll_id", "page", "pos", "org"))
-    rows = rows.select("org_rank", "poll_id", "page", "pos", *TABLE_COLUMNS)
-    return Batch(starts, req_pages, polls, rows, dedup_batch(rows), feed.kept_invalid(req_pages))
+
+    def kept_rows(distinct: bool) -> DataFrame:
+        conformed = feed.kept_events(pages, polls, distinct)
+        rows = feed.project(conformed.where("valid"), keep=("org_rank", "poll_id", "page", "pos", "org"))
+        return rows.select("org_rank", "poll_id", "page", "pos", *TABLE_COLUMNS)
+
+    # Identical landed copies of a page give identical candidate rows, which the per-id
+    # reduction collapses; so the batch skips dropping page copies (no shuffle or sort of
+    # the events lists), while `rows`, for reports, holds each occurrence once.
+    return Batch(starts, req_pages, polls, kept_rows(True), dedup_batch(kept_rows(False)), feed.kept_invalid(req_pages))
 
 
 def plan_full_batch(
