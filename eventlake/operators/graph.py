@@ -86,8 +86,11 @@ def pagerank(archive: DataFrame, damping: float = DAMPING, tol: float = PAGERANK
     repos = pairs.groupBy("repo").agg(F.count(F.lit(1)).alias("deg"))
     n = actors.count() + repos.count()
     base = (1.0 - damping) / n
-    actors = _stable(actors.withColumn("score", F.lit(1.0 / n)))
-    repos = repos.withColumn("score", F.lit(1.0 / n))
+    # Start from degree / total degree, the undamped walk's stationary distribution on an
+    # undirected graph; it is close to the damped fixed point and saves sweeps.
+    total_degree = 2.0 * pairs.count()
+    actors = _stable(actors.withColumn("score", F.col("deg") / F.lit(total_degree)))
+    repos = repos.withColumn("score", F.col("deg") / F.lit(total_degree))
 
     def update(side: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
         shares = other.select(F.col(other_key), (F.col("score") / F.col("deg")).alias("share"))
