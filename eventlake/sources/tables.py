@@ -8,7 +8,6 @@ as zero rows, and only a missing path counts as an absent table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from eventlake.schema import ARCHIVE, CURSOR, LABELS, PAGE, REQUEST, TABLE, TABLE_COLUMNS
