@@ -93,8 +93,18 @@ def append_cursors(spark: SparkSession, store: EventStore, rows: DataFrame) -> N
 
 
 def set_aside(spark: SparkSession, store: EventStore, invalid: DataFrame) -> None:
-    """Append invalid landed events with their reason to the quarantine folder."""
-    invalid.hint("rebalance").write.mode("append").parquet(store.quarantine)
+    """Append invalid landed events with their reason to the quarantine folder.
+
+    An occurrence is keyed by (poll_id, page, pos); keys already set aside are skipped,
+    so a rerun appends nothing twice. Invalid events are rare, so the key lookup reads a
+    small table.
+    """
+    keys = ["poll_id", "page", "pos"]
+    rows = invalid.dropDuplicates(keys)
+    if storage.has_data_files(spark, store.quarantine):
+        done = spark.read.parquet(store.quarantine).select(*keys)
+        rows = rows.join(done, keys, "left_anti")
+    rows.hint("rebalance").write.mode("append").parquet(store.quarantine)
 
 
 def _commit(spark: SparkSession, store: EventStore, stage: str) -> None:

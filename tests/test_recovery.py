@@ -18,7 +18,8 @@ class Stop(RuntimeError):
 def _state(spark, store):
     table = Counter(tuple(r) for r in store.read(spark).collect())
     log = Counter(tuple(r) for r in read_cursors(spark, store.cursors).collect())
-    return table, log
+    quarantine = Counter(tuple(r) for r in spark.read.parquet(store.quarantine).collect())
+    return table, log, quarantine
 
 
 @pytest.fixture(scope="module")
