@@ -174,3 +174,8 @@ def cursor_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed polls each request's saved cursor trails."""
     inputs = Inputs(spark, data_dir)
     return quality.cursor_staleness(inputs.requests(), inputs.pages(), inputs.cursors())
+
+
+def actor_cross_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active in several stored organizations and their share of each."""
+    return activity.actor_cross_org(Inputs(spark, data_dir).table())

@@ -53,6 +53,21 @@ def distinct_actors(table: DataFrame) -> DataFrame:
     return table.groupBy("org").agg(F.countDistinct("user").alias("users"), F.countDistinct("id").alias("events"))
 
 
+def actor_cross_org(table: DataFrame) -> DataFrame:
+    """Users active in two or more stored organizations: per (user, org), the user's
+    distinct events there, the organizations the user is active in, and the share of the
+    organization's distinct events that are the user's."""
+    triples = table.where(F.col("user").isNotNull()).select("user", "org", "id").distinct()
+    per_pair = triples.groupBy("user", "org").agg(F.count(F.lit(1)).alias("events"))
+    spread = per_pair.groupBy("user").agg(F.count(F.lit(1)).alias("orgs")).where(F.col("orgs") >= 2)
+    totals = table.select("org", "id").distinct().groupBy("org").agg(F.count(F.lit(1)).alias("total"))
+    return (
+        per_pair.join(spread, "user")
+        .join(totals, "org")
+        .select("user", "org", "events", "orgs", (F.col("events") / F.col("total")).alias("share"))
+    )
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 ORG_DAILY_ACTIVITY_SQL = """
@@ -82,3 +97,12 @@ SELECT org, CAST(rank AS INTEGER) AS rank, "user", events FROM r WHERE rank <= 5
 DISTINCT_ACTORS_SQL = """
 SELECT org, count(DISTINCT "user") AS users, count(DISTINCT id) AS events FROM org_events GROUP BY org
 """
+
+ACTOR_CROSS_ORG_SQL = """
+WITH t AS (SELECT DISTINCT "user", org, id FROM org_events WHERE "user" IS NOT NULL),
+p AS (SELECT "user", org, count(*) AS events FROM t GROUP BY 1, 2),
+s AS (SELECT "user", count(*) AS orgs FROM p GROUP BY 1 HAVING count(*) >= 2),
+tot AS (SELECT org, count(DISTINCT id) AS total FROM org_events GROUP BY 1)
+SELECT p."user", p.org, p.events, s.orgs, p.events / tot.total AS share
+FROM p JOIN s USING ("user") JOIN tot USING (org)
+"""

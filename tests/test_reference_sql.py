@@ -46,6 +46,7 @@ PAIRS = [
     (rj.approx_top_repositories, archive.TOP_REPOSITORIES_EXACT_SQL),
     (rj.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
     (rj.cursor_staleness, quality.CURSOR_STALENESS_SQL),
+    (rj.actor_cross_org, activity.ACTOR_CROSS_ORG_SQL),
 ]
 
 
