@@ -170,9 +170,13 @@ def request_coverage(
 
 def stored_duplicate_ids(table: DataFrame) -> DataFrame:
     """Ids stored more than once, how many distinct rows they have and under which labels."""
-    counts = table.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_set("org")).alias("orgs"))
-    distinct_rows = table.select(*TABLE_COLUMNS).distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n_distinct"))
-    return counts.where(F.col("n_rows") >= 2).join(distinct_rows, "id").select("id", "n_rows", "n_distinct", "orgs")
+    # Repeated ids are found with a count per id (combined map-side); only their rows are
+    # compared in full, so the whole table is never shuffled on all seven columns.
+    counts = table.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
+    rows = table.select(*TABLE_COLUMNS).join(counts.select("id"), "id", "left_semi")
+    per_id = rows.groupBy("id").agg(F.array_sort(F.collect_set("org")).alias("orgs"))
+    distinct_rows = rows.distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n_distinct"))
+    return counts.join(distinct_rows, "id").join(per_id, "id").select("id", "n_rows", "n_distinct", "orgs")
 
 
 def date_partition_mismatch(table: DataFrame) -> DataFrame:
