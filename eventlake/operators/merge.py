@@ -37,14 +37,23 @@ def dedup_report(batch: DataFrame) -> DataFrame:
     return kept.select("id", "k.org_rank", "k.poll_id", "k.page", "k.pos", "n_copies")
 
 
+def stored_ids(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """Distinct stored ids that are in the batch.
+
+    The table's ids are semi-joined to the batch's, which Spark broadcasts when the batch
+    is small, so the table is not shuffled; the result is no larger than the batch.
+    """
+    return target.select("id").join(batch.select("id"), "id", "left_semi").distinct()
+
+
 def matched(batch: DataFrame, target: DataFrame) -> DataFrame:
     """Batch rows whose id is stored: they replace the stored versions."""
-    return batch.join(target.select("id"), "id", "left_semi").select(*TABLE_COLUMNS)
+    return batch.join(stored_ids(batch, target), "id", "left_semi").select(*TABLE_COLUMNS)
 
 
 def not_matched(batch: DataFrame, target: DataFrame) -> DataFrame:
     """Batch rows whose id is not stored: they are inserted."""
-    return batch.join(target.select("id"), "id", "left_anti").select(*TABLE_COLUMNS)
+    return batch.join(stored_ids(batch, target), "id", "left_anti").select(*TABLE_COLUMNS)
 
 
 def upsert_frame(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -87,7 +96,10 @@ def partition_moves(target: DataFrame, batch: DataFrame) -> DataFrame:
 def upsert_changes(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Per batch id: insert, update with the names of changed columns, or unchanged."""
     compared = [c for c in TABLE_COLUMNS if c != "id"]
-    stored = target.select("id", F.lit(True).alias("s_present"), *[F.col(c).alias(f"s_{c}") for c in compared])
+    # Only stored rows of batch ids take part (semi-join first, as in stored_ids).
+    stored = target.join(batch.select("id"), "id", "left_semi").select(
+        "id", F.lit(True).alias("s_present"), *[F.col(c).alias(f"s_{c}") for c in compared]
+    )
     joined = batch.select(*TABLE_COLUMNS).join(stored, "id", "left")
     diff_flags = [
         F.max(F.when(F.col("s_present").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"s_{c}")), F.lit(1)).otherwise(F.lit(0))).alias(c)
