@@ -179,3 +179,8 @@ def cursor_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_cross_org(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users active in several stored organizations and their share of each."""
     return activity.actor_cross_org(Inputs(spark, data_dir).table())
+
+
+def org_repo_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly active, new and last-seen repositories per stored organization."""
+    return activity.org_repo_churn(Inputs(spark, data_dir).table())

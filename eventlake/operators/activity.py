@@ -68,6 +68,23 @@ def actor_cross_org(table: DataFrame) -> DataFrame:
     )
 
 
+def org_repo_churn(table: DataFrame) -> DataFrame:
+    """Per stored organization and week (Monday of the stored date): repositories active
+    that week, repositories first seen that week, and repositories last seen that week."""
+    weeks = (
+        table.where(F.col("repository").isNotNull())
+        .select("org", "repository", F.date_sub("date", F.weekday("date")).alias("week"))
+        .distinct()
+    )
+    span = weeks.groupBy("org", "repository").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+    flagged = weeks.join(span, ["org", "repository"])
+    return flagged.groupBy("org", "week").agg(
+        F.count(F.lit(1)).alias("active_repos"),
+        F.sum((F.col("week") == F.col("first_week")).cast("long")).alias("new_repos"),
+        F.sum((F.col("week") == F.col("last_week")).cast("long")).alias("last_seen_repos"),
+    )
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 ORG_DAILY_ACTIVITY_SQL = """
@@ -106,3 +123,11 @@ tot AS (SELECT org, count(DISTINCT id) AS total FROM org_events GROUP BY 1)
 SELECT p."user", p.org, p.events, s.orgs, p.events / tot.total AS share
 FROM p JOIN s USING ("user") JOIN tot USING (org)
 """
+
+ORG_REPO_CHURN_SQL = """
+WITH w AS (SELECT DISTINCT org, repository, CAST(date_trunc('week', date) AS DATE) AS week FROM org_events WHERE repository IS NOT NULL),
+s AS (SELECT org, repository, min(week) AS first_week, max(week) AS last_week FROM w GROUP BY 1, 2)
+SELECT org, week, count(*) AS active_repos, count(*) FILTER (WHERE week = first_week) AS new_repos,
+       count(*) FILTER (WHERE week = last_week) AS last_seen_repos
+FROM w JOIN s USING (org, repository) GROUP BY org, week
+"""

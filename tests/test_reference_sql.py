@@ -47,6 +47,7 @@ PAIRS = [
     (rj.quarantine_summary, quality.QUARANTINE_SUMMARY_SQL),
     (rj.cursor_staleness, quality.CURSOR_STALENESS_SQL),
     (rj.actor_cross_org, activity.ACTOR_CROSS_ORG_SQL),
+    (rj.org_repo_churn, activity.ORG_REPO_CHURN_SQL),
 ]
 
 
