@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import materialize
+from eventlake.session import materialize, shuffle_partitions
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-7  # stop when no score moves by more than this, relative
@@ -31,6 +31,14 @@ def _stable(df: DataFrame) -> DataFrame:
 
 
 def repo_components(archive: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """Connected components of repositories linked through shared accounts (see
+    _repo_components). Iterations run with one shuffle partition per core: each round
+    materializes small frames, and many near-empty partitions would only add files."""
+    with shuffle_partitions(archive.sparkSession):
+        return _repo_components(archive, max_iterations)
+
+
+def _repo_components(archive: DataFrame, max_iterations: int) -> DataFrame:
     """Connected components of repositories linked through shared accounts.
 
     Min-label propagation with pointer jumping: every repository starts labelled with its
@@ -69,6 +77,13 @@ def repo_components(archive: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
 
 
 def pagerank(archive: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_TOLERANCE, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """PageRank of accounts and repositories (see _pagerank), iterated with one shuffle
+    partition per core, as repo_components is."""
+    with shuffle_partitions(archive.sparkSession):
+        return _pagerank(archive, damping, tol, max_iterations)
+
+
+def _pagerank(archive: DataFrame, damping: float, tol: float, max_iterations: int) -> DataFrame:
     """PageRank of accounts and repositories on the undirected bipartite graph.
 
     s(v) = (1 - d) / n + d * sum over neighbours u of s(u) / deg(u). Every node has an
