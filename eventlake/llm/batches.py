@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -49,6 +50,30 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[str]:
             yield text or ""
 
 
+_BLANKS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def plain_words(text: str) -> list[bytes]:
+    """The text's lower-case words; all ASCII signs separate words."""
+    return text.lower().encode().translate(_BLANKS).split()
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key in turn, from batches that are sorted by an integer key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and end > start and held[0].column(key)[0].as_py() != keys[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class Memo(dict):
     """Remembers `compute(key)` for short keys; starts anew when `most` are held."""
 

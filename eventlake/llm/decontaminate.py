@@ -15,18 +15,15 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from eventlake.llm.batches import map_batches, texts
+from eventlake.llm.batches import map_batches, plain_words, texts
 
 ERROR_PERCENT = 7
 SHORTEST = 40
 BLOCK_CHARACTERS = 1_000_000
 
-_BLANKS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-
-
 def plain(text: str) -> str:
     """Lower-case letters and digits with single blanks between words."""
-    return b" ".join(text.lower().encode().translate(_BLANKS).split()).decode()
+    return b" ".join(plain_words(text)).decode()
 
 
 def least_distance(masks: dict[str, int], length: int, text: str) -> int:
