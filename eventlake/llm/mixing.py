@@ -128,4 +128,4 @@ def document_mix(spark, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     plan = plan_mix(documents, cycling_schedules(documents))
     first = F.try_element_at("positions", F.lit(1)).alias("first_position")
-    return plan.select("doc_id", "size", "source_size", "target", "taken", first).orderBy(F.col("first_position").asc_nulls_last())
+    return plan.select("doc_id", "size", "source_size", "target", "taken", first).orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
