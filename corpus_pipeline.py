@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.llm import decontaminate, jaccard, mixing, quality, sharding
-from eventlake.llm.scratch import stored
+from eventlake.sources.scratch import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.scratch import stored
+from eventlake.sources.scratch import stored
 
 
 def _hook(edges: DataFrame, keep_smaller: bool) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.batches import TEXTS_AT_ONCE, map_batches
-from eventlake.llm.scratch import stored
+from eventlake.sources.scratch import stored
 
 BITS = 5
 SYMBOLS = 1 << BITS  # text edge, any other character, and the commonest characters

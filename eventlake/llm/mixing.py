@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.placement import WORD, block_count, numbered, running_total, shuffled
-from eventlake.llm.scratch import stored
+from eventlake.sources.scratch import stored
 
 MOST_REPEATS = 3
 SEED = 17

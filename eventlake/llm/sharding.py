@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.placement import block_count, numbered, running_total, shuffled
-from eventlake.llm.scratch import stored
+from eventlake.sources.scratch import stored
 
 SHARDS = 16
 SEED = 29

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.batches import BYTE_CHARACTERS, Memo, map_batches, texts
-from eventlake.llm.scratch import new_folder, stored
+from eventlake.sources.scratch import new_folder, stored
 
 END_ID = 1
 NO_ID = np.iinfo(np.int64).min
