@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from eventlake.functions.events import event_format_line, event_instant, event_type_name, local_date, org_alias, utc_date
 from eventlake.jobs.inputs import Inputs
 from eventlake.operators import cursors as cur
-from eventlake.operators import feed, merge
+from eventlake.operators import feed, merge, quality
 from eventlake.plans import ingest as ing
 from eventlake.plans import table as tbl
 from eventlake.schema import TABLE_COLUMNS
-from eventlake.session import fresh_folder
+from eventlake.session import fresh_folder, materialize
 from eventlake.sources.tables import read_cursors
 
 LOCAL_ZONE = "America/Los_Angeles"  # second zone shown next to the UTC day
@@ -97,7 +97,7 @@ def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plan(inputs: Inputs) -> ing.Batch:
-    return ing.plan_batch(inputs.pages(), inputs.requests(), inputs.cursors(), inputs.table())
+    return ing.plan_batch(inputs.pages(), inputs.requests(), inputs.cursors(), inputs.table(), stable=materialize)
 
 
 def feed_scan_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,8 @@ def feed_scan_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and polls the incremental run reads per request, zero included."""
     inputs = Inputs(spark, data_dir)
-    rows = _plan(inputs).rows
-    totals = rows.groupBy("org_rank").agg(F.count(F.lit(1)).alias("n_events"), F.countDistinct("poll_id").alias("n_polls"))
+    kept = _plan(inputs).request_pages.where("kept and n_valid > 0")
+    totals = kept.groupBy("org_rank").agg(F.sum("n_valid").cast("long").alias("n_events"), F.countDistinct("poll_id").alias("n_polls"))
     return inputs.requests().join(totals, "org_rank", "left").select(
         "org_rank",
         "feed_org",
@@ -274,6 +274,14 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark)
 
 
+def archive_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived events of requested organizations that an ingest run did not store, and
+    whether any feed landed them."""
+    inputs = Inputs(spark, data_dir)
+    table = ingest_orgs(spark, data_dir)
+    return quality.archive_gaps(inputs.archive(), inputs.requests(), table, inputs.pages())
+
+
 # --- stored table -----------------------------------------------------------------------
 
 
@@ -291,8 +299,7 @@ def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows of a date range, reading only the partitions in range."""
-    store = Inputs(spark, data_dir).seeded_store("dates", with_cursors=False)
-    return store.read_dates(spark, *DATE_RANGE)
+    return tbl.in_dates(Inputs(spark, data_dir).table(), *DATE_RANGE)
 
 
 def table_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

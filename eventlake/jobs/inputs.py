@@ -32,7 +32,7 @@ class Inputs:
         return src.read_cursors(self.spark, self.path("feed_cursors"))
 
     def table(self) -> DataFrame:
-        return src.read_table(self.spark, self.path("org_events"), must_exist=True)
+        return src.read_table(self.spark, self.path("org_events"))
 
     def archive(self) -> DataFrame:
         return src.read_archive(self.spark, self.path("event_archive"))

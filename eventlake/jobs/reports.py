@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.inputs import Inputs
-from eventlake.operators import activity, archive, graph, learn, quality
+from eventlake.operators import activity, archive, graph, learn, pushes, quality
 
 
 # --- landed pages -----------------------------------------------------------------------
@@ -184,3 +184,24 @@ def actor_cross_org(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_repo_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly active, new and last-seen repositories per stored organization."""
     return activity.org_repo_churn(Inputs(spark, data_dir).table())
+
+
+def feed_latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the delay from creation to first landing, per feed and day."""
+    return quality.latency_trend(Inputs(spark, data_dir).pages())
+
+
+def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state in which each event was landed, with the time it was current."""
+    return pushes.event_history(Inputs(spark, data_dir).pages())
+
+
+def commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits per repository from archived pushes, with their first push."""
+    return pushes.commit_log(Inputs(spark, data_dir).archive())
+
+
+def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few people made half of each repository's pushes."""
+    inputs = Inputs(spark, data_dir)
+    return pushes.bus_factor(inputs.archive(), inputs.labels())

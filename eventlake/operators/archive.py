@@ -18,7 +18,6 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000  # a gap longer than 30 minutes starts
 ANOMALY_WINDOW_DAYS = 7  # days before a day that form its baseline
 ANOMALY_SIGMAS = 3.0  # standard deviations above the baseline mean that flag a day
 APPROX_RSD = 0.01  # relative standard deviation of the distinct-count sketch
-PERCENTILE_ACCURACY = 1_000_000  # accuracy of the percentile sketch
 TOP_REPOSITORIES = 10
 
 
@@ -87,7 +86,7 @@ def cohort_retention(archive: DataFrame) -> DataFrame:
     cohorts = weeks.groupBy("actor_login").agg(F.min("week").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("actors"))
     # One scalar: the Monday of the archive's last week.
-    last_week = archive.agg(F.max(_monday(utc_date("created_at")))).first()[0]
+    last_week = weeks.agg(F.max("week")).first()[0]
     grid = sizes.select(
         "cohort_week",
         "actors",

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.events import ascii_lower, event_id, event_instant, event_type_name, org_alias, utc_date
+from eventlake.sources.scratch import stored
 
 PAGE_SIZE = 100  # events per feed page, as the live feed serves them
 
@@ -26,8 +27,15 @@ RAW_COLUMNS = ["feed_org", "poll_id", "page", "pos", "fetched_at", "id", "type",
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per landed page. A page row landed twice is an identical copy, so the
-    (poll_id, page) key identifies it and the events list is never compared."""
-    return pages.dropDuplicates(["poll_id", "page"])
+    (poll_id, page) key identifies it and the events list is never compared.
+
+    The few repeated keys are found from the two key columns and written first. Their size
+    is then known, so pages landed once pass through without a shuffle of their events.
+    """
+    key = ["poll_id", "page"]
+    repeated = stored(pages.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key), "repeated-pages")
+    copies = pages.join(repeated, key, "left_semi").dropDuplicates(key)
+    return pages.join(repeated, key, "left_anti").unionByName(copies)
 
 
 def flatten_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -215,7 +223,7 @@ def poll_cutoffs(
     request_name, org, poll_id, cursor_id, first_id, stop_page, pages.
     """
     labelled = requests_with_labels(requests, aliases)
-    req_pages = match_requests(page_summary(pages), labelled)
+    req_pages = match_requests(page_summary(pages) if summary is None else summary, labelled)
     polls = req_pages.groupBy("org_rank", "request_name", "org", "feed_key", "poll_id").agg(
         F.min_by(F.col("first_id"), F.when(F.col("n_valid") > 0, F.col("page"))).alias("first_id"),
         F.count(F.lit(1)).cast("int").alias("pages"),
@@ -254,13 +262,12 @@ def kept_pages(pages: DataFrame, polls: DataFrame, distinct: bool = True) -> Dat
     identical rows anyway), which avoids shuffling and sorting the events lists.
     """
     stops = polls.select("org_rank", "request_name", "org", "feed_key", "poll_id", "stop_page")
-    kept = (
-        pages.withColumn("feed_key", ascii_lower("feed_org"))
+    return (
+        (distinct_pages(pages) if distinct else pages)
+        .withColumn("feed_key", ascii_lower("feed_org"))
         .join(stops, ["feed_key", "poll_id"])
         .where(F.col("stop_page").isNull() | (F.col("page") <= F.col("stop_page")))
     )
-    # Landed copies of a page are dropped after the filter, so only kept pages shuffle.
-    return kept.dropDuplicates(["org_rank", "poll_id", "page"]) if distinct else kept
 
 
 def kept_events(pages: DataFrame, polls: DataFrame, distinct: bool = True) -> DataFrame:

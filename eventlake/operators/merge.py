@@ -56,12 +56,6 @@ def not_matched(batch: DataFrame, target: DataFrame) -> DataFrame:
     return batch.join(stored_ids(batch, target), "id", "left_anti").select(*TABLE_COLUMNS)
 
 
-def upsert_frame(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The table after the upsert: stored rows of ids outside the batch, plus the batch."""
-    kept = target.join(batch.select("id"), "id", "left_anti")
-    return kept.select(*TABLE_COLUMNS).unionByName(batch.select(*TABLE_COLUMNS))
-
-
 def replaced_keys(target: DataFrame, batch: DataFrame) -> DataFrame:
     """(id, date) of stored rows whose id is in the batch; reads only those two columns."""
     return target.select("id", "date").join(batch.select("id"), "id", "left_semi")

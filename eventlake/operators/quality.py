@@ -217,6 +217,50 @@ def quarantine_summary(pages: DataFrame) -> DataFrame:
     )
 
 
+def archive_gaps(archive: DataFrame, requests: DataFrame, table: DataFrame, pages: DataFrame) -> DataFrame:
+    """Archived events of requested organizations that `table` lacks: id, org_login,
+    created_at, and `landed`, whether the id is among the valid landed events of any feed."""
+    wanted = requests.select(ascii_lower("feed_org").alias("key")).distinct()
+    events = archive.select("id", "org_login", "created_at", ascii_lower("org_login").alias("key")).join(wanted, "key", "left_semi")
+    missing = events.dropDuplicates(["id"]).join(table.select("id"), "id", "left_anti")
+    landed = feed.valid_events(feed.flatten_pages(pages)).select(F.col("event_id").alias("id")).distinct().withColumn("seen", F.lit(True))
+    return missing.join(landed, "id", "left").select("id", "org_login", "created_at", F.coalesce("seen", F.lit(False)).alias("landed"))
+
+
+def latency_trend(pages: DataFrame) -> DataFrame:
+    """Per lower-cased feed and UTC day, how long events took from creation to their first
+    landing: ids first landed that day and the 50th, 90th and 99th percentile in seconds.
+    Percentiles are actual delays, found by rank."""
+    order = F.struct("fetched_at", "poll_id", "page", "pos")
+    events = feed.valid_events(feed.flatten_pages(pages)).groupBy(F.lower("feed_org").alias("feed"), "event_id")
+    first = events.agg(F.min_by(F.struct("fetched_at", "createdAt"), order).alias("f"))
+    delay = (F.unix_micros("f.fetched_at") - F.unix_micros("f.createdAt")) / F.lit(1_000_000.0)
+    rows = first.select("feed", utc_date("f.fetched_at").alias("day"), delay.alias("delay"))
+    day = Window.partitionBy("feed", "day")
+    ranked = rows.withColumns({"place": F.row_number().over(day.orderBy("delay")), "n": F.count(F.lit(1)).over(day)})
+    at = {p: F.max(F.when(F.col("place") == F.ceil(F.col("n") * p / 100), F.col("delay"))).alias(f"p{p}") for p in (50, 90, 99)}
+    return ranked.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("ids"), *at.values())
+
+
+FEED_LATENCY_TREND_SQL = (
+    LANDED_EVENTS_SQL
+    + """, first AS (
+  SELECT lower(feed_org) AS feed, fetched_at,
+         (epoch_us(fetched_at) - epoch_us(instant)) / 1000000.0 AS delay
+  FROM valid QUALIFY row_number() OVER (PARTITION BY lower(feed_org), event_id ORDER BY fetched_at, poll_id, page, pos) = 1
+), ranked AS (
+  SELECT feed, CAST(fetched_at AS DATE) AS day, delay,
+         row_number() OVER (PARTITION BY feed, CAST(fetched_at AS DATE) ORDER BY delay) AS place,
+         count(*) OVER (PARTITION BY feed, CAST(fetched_at AS DATE)) AS n
+  FROM first
+)
+SELECT feed, day, count(*) AS ids, max(delay) FILTER (place = (n * 50 + 99) // 100) AS p50,
+       max(delay) FILTER (place = (n * 90 + 99) // 100) AS p90, max(delay) FILTER (place = (n * 99 + 99) // 100) AS p99
+FROM ranked GROUP BY feed, day
+"""
+)
+
+
 def cursor_staleness(requests: DataFrame, pages: DataFrame, log: DataFrame) -> DataFrame:
     """Per request: the poll that wrote its saved cursor, landed polls after it, and the
     latest landed poll, to spot feeds whose landed pages have not been ingested."""

@@ -5,8 +5,9 @@ One run, for every request at once:
   (invalid events set aside) -> project and label -> one row per id -> create the table
   or upsert into it -> append the new cursors.
 
-The cursor log is appended only after the table write, so a run stopped before that
-point is simply repeated: the same batch is upserted again, which changes nothing.
+A run saves its starting cursors before its first write and appends the cursor log after
+the table write. A run stopped in between is simply repeated: it starts from the saved
+cursors, so the same batch is upserted again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -48,15 +49,21 @@ def plan_batch(
     table: DataFrame | None,
     aliases: Mapping[str, str] | None = None,
     stable=None,
+    saved_starts: DataFrame | None = None,
 ) -> Batch:
     """Derive the batch of one incremental run without writing anything.
 
     `table` None means no stored table: saved cursors are ignored and each request's
     first landed poll is read whole. `stable`, when given, materializes the page
     summaries and poll cut-offs (small: one row per page and per poll), so the landed
-    pages are scanned once for the cut-off and once for the kept events.
+    pages are scanned once for the cut-off and once for the kept events. `saved_starts`
+    (feed_org, cursor_id) are the cursors that a stopped run began with; they hold for
+    its requests whatever that run has written since.
     """
     starts = cur.resolve(requests, log, table, aliases, fallback_only=True)
+    if saved_starts is not None:
+        saved = saved_starts.select("feed_org", F.col("cursor_id").alias("begun_at"), F.lit(True).alias("begun"))
+        starts = starts.join(saved, "feed_org", "left").withColumn("cursor_id", F.when(F.col("begun"), F.col("begun_at")).otherwise(F.col("cursor_id"))).drop("begun", "begun_at")
     summary = feed.page_summary(pages)
     if stable is not None:
         summary = stable(summary)
@@ -80,8 +87,9 @@ def plan_batch(
 def plan_full_batch(
     pages: DataFrame, requests: DataFrame, aliases: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Every valid landed event of the requested feeds, no cut-off, before dedup."""
-    valid = feed.tag(feed.valid_events(feed.scan_full(pages)), requests, aliases)
+    """Every valid landed event of the requested feeds, no cut-off, before dedup; events of
+    a page landed twice come twice, which the reduction to one row per id collapses."""
+    valid = feed.tag(feed.valid_events(feed.flatten_pages(pages)), requests, aliases)
     rows = feed.project(valid, keep=("org_rank", "poll_id", "page", "pos", "org"))
     return rows.select("org_rank", "poll_id", "page", "pos", *TABLE_COLUMNS)
 
@@ -108,15 +116,21 @@ def ingest(
         raise tbl.TableExistsError(store.table)
     log = store.read_cursor_log(spark)
     table = store.read(spark) if exists else None
-    plan = plan_batch(pages, requests, log, table, aliases, stable=lambda df: _stable(spark, df))
+    stopped = tbl.unfinished_run(spark, store)
+    plan = plan_batch(pages, requests, log, table, aliases, lambda df: _stable(spark, df), tbl.read_starts(spark, stopped) if stopped else None)
     batch = _stable(spark, plan.batch)
-    new_cursors = _stable(spark, cur.new_log_rows(plan.polls))
-    tbl.set_aside(spark, store, plan.invalid)
+    new_cursors = cur.new_log_rows(plan.polls)
+    if stopped:  # it may have appended its cursors
+        new_cursors = new_cursors.join(log, ["feed_org", "latest_id", "poll_id"], "left_anti")
+    new_cursors = _stable(spark, new_cursors)
+    run = stopped or tbl.begin_run(spark, store, plan.starts)
     if exists:
         tbl.upsert(spark, store, batch)
     else:
         tbl.create(spark, store, batch)
+    tbl.set_aside(spark, store, plan.invalid)
     tbl.append_cursors(spark, store, new_cursors)
+    tbl.finish_run(spark, run)
     plan.batch = batch
     return plan
 

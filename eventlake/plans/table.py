@@ -3,6 +3,7 @@
 Layout under the root:
     org_events/   the table, one folder per date value
     cursors/      the append-only cursor log
+    _runs/        the starting cursors of each ingest run, saved before its first write
     quarantine/   landed events set aside by validation
     _staging/     one folder per upsert, holding the rewritten partitions
 
@@ -27,6 +28,7 @@ from eventlake.sources import storage
 from eventlake.sources.tables import read_cursors, read_table
 
 _DATES_FILE = "_dates"
+_FINISHED = "_FINISHED"
 _COMMITTED = "_COMMITTED"
 
 
@@ -34,6 +36,11 @@ class TableExistsError(RuntimeError):
     pass
 
 
+def in_dates(table: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows whose stored date lies in [start, end]."""
+    return table.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
 @dataclass(frozen=True)
 class EventStore:
     """Paths of one stored event table and its side tables."""
@@ -56,6 +63,10 @@ class EventStore:
     def staging(self) -> str:
         return f"{self.root.rstrip('/')}/_staging"
 
+    @property
+    def runs(self) -> str:
+        return f"{self.root.rstrip('/')}/_runs"
+
     def exists(self, spark: SparkSession) -> bool:
         return storage.exists(spark, self.table)
 
@@ -65,8 +76,7 @@ class EventStore:
     def read_dates(self, spark: SparkSession, start: str, end: str) -> DataFrame:
         """Rows whose stored date lies in [start, end]; only those partitions are listed
         and read (the filter is on the partition column)."""
-        table = read_table(spark, self.table)
-        return table.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        return in_dates(read_table(spark, self.table), start, end)
 
     def read_cursor_log(self, spark: SparkSession) -> DataFrame:
         return read_cursors(spark, self.cursors)
@@ -82,7 +92,30 @@ def create(spark: SparkSession, store: EventStore, rows: DataFrame) -> None:
     """Write rows as a new table, one folder per date value; fail if the table exists."""
     if store.exists(spark):
         raise TableExistsError(store.table)
-    _layout(rows).write.mode("errorifexists").partitionBy("date").parquet(store.table)
+    _replace(spark, store, [], rows)  # staged, so that a run stopped half-way is completed by the next
+
+
+def unfinished_run(spark: SparkSession, store: EventStore) -> str | None:
+    """Folder of a run that saved its starting cursors and stopped before its end."""
+    for run in storage.list_children(spark, store.runs):
+        if storage.exists(spark, f"{run}/starts/_SUCCESS") and not storage.exists(spark, f"{run}/{_FINISHED}"):
+            return run
+    return None
+
+
+def begin_run(spark: SparkSession, store: EventStore, starts: DataFrame) -> str:
+    """Save the starting cursors (feed_org, cursor_id), so that a rerun reads the same pages."""
+    run = f"{store.runs}/{uuid.uuid4().hex}"
+    starts.select("feed_org", "cursor_id").hint("rebalance").write.parquet(f"{run}/starts")
+    return run
+
+
+def read_starts(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema("feed_org string, cursor_id bigint").parquet(f"{run}/starts")
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    storage.touch(spark, f"{run}/{_FINISHED}")
 
 
 def append_cursors(spark: SparkSession, store: EventStore, rows: DataFrame) -> None:
@@ -108,7 +141,7 @@ def set_aside(spark: SparkSession, store: EventStore, invalid: DataFrame) -> Non
 
 
 def _commit(spark: SparkSession, store: EventStore, stage: str) -> None:
-    dates = [r[0] for r in spark.read.parquet(f"{stage}/{_DATES_FILE}").collect()]
+    dates = [r[0] for r in spark.read.schema("date date").parquet(f"{stage}/{_DATES_FILE}").collect()]
     staged = read_table(spark, f"{stage}/data")
     (
         _layout(staged)
@@ -140,8 +173,11 @@ def recover(spark: SparkSession, store: EventStore) -> int:
 
 def rewrite_dates(spark: SparkSession, store: EventStore, dates: list, new_rows: DataFrame) -> None:
     """Replace the content of the given date partitions with `new_rows` (staged first)."""
-    if not dates:
-        return
+    if dates:
+        _replace(spark, store, dates, new_rows)
+
+
+def _replace(spark: SparkSession, store: EventStore, dates: list, new_rows: DataFrame) -> None:
     stage = f"{store.staging}/{uuid.uuid4().hex}"
     _layout(new_rows).write.mode("errorifexists").partitionBy("date").parquet(f"{stage}/data")
     spark.createDataFrame([(d,) for d in dates], "date date").repartition(1).write.parquet(f"{stage}/{_DATES_FILE}")
@@ -181,6 +217,7 @@ def upsert(spark: SparkSession, store: EventStore, batch: DataFrame) -> list:
 def dedupe(spark: SparkSession, store: EventStore) -> list:
     """Rewrite the table so that each id is held once; only dates holding a repeated id
     are rewritten. Where copies differ, the one with the greatest values is kept."""
+    recover(spark, store)
     table = store.read(spark)
     repeated = table.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
     dup_rows = table.join(repeated, "id", "left_semi")

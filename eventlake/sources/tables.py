@@ -45,11 +45,6 @@ def read_table(spark: SparkSession, path: str, must_exist: bool = False) -> Data
     return spark.read.schema(TABLE).parquet(path).select(*TABLE_COLUMNS)
 
 
-def read_table_file(spark: SparkSession, path: str) -> DataFrame:
-    """A flat (not partitioned) Parquet file or folder holding event-table rows."""
-    return spark.read.schema(TABLE).parquet(path).select(*TABLE_COLUMNS)
-
-
 def read_cursors(spark: SparkSession, path: str) -> DataFrame:
     """The append-only cursor log; a missing log is empty, other errors propagate."""
     if not storage.exists(spark, path):

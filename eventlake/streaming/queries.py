@@ -63,9 +63,10 @@ def dedup_first_seen(pages: DataFrame) -> StreamSpec:
 
 def feed_page_stats(pages: DataFrame) -> StreamSpec:
     """Per lower-cased feed: distinct pages, valid occurrences on them, last fetch."""
-    per_page = pages.dropDuplicates(["poll_id", "page"]).select(
-        F.lower("feed_org").alias("feed"), "fetched_at", F.size(F.filter("events", feed.valid_element)).alias("n_valid")
-    )
+    # Events are counted before copies are dropped, so the state holds no event lists.
+    per_page = pages.select(
+        "poll_id", "page", F.lower("feed_org").alias("feed"), "fetched_at", F.size(F.filter("events", feed.valid_element)).alias("n_valid")
+    ).dropDuplicates(["poll_id", "page"])
     stats = per_page.groupBy("feed").agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum(F.coalesce(F.col("n_valid"), F.lit(0))).cast("long").alias("events"),

@@ -2,6 +2,7 @@
 uninterrupted run."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -77,3 +78,49 @@ def test_stop_between_overwrite_and_emptying_dates(spark, data_root, uninterrupt
             ing.ingest(spark, inputs.pages(), inputs.requests(), store)
     ing.ingest(spark, inputs.pages(), inputs.requests(), store)
     assert _state(spark, store) == uninterrupted
+
+
+@pytest.mark.parametrize("name,after", [("_commit", False), ("_commit", True), ("set_aside", False), ("append_cursors", False), ("finish_run", False)])
+def test_first_load_rerun_after_stop(spark, data_root, monkeypatch, name, after):
+    inputs = Inputs(spark, f"{data_root}/odd")
+    whole, stopped = (inputs.seeded_store("first", with_table=False, with_cursors=False) for _ in range(2))
+    ing.ingest(spark, inputs.pages(), inputs.requests(), whole)
+    with monkeypatch.context() as m:
+        _stop_in(m, tbl, name, after)
+        with pytest.raises(Stop):
+            ing.ingest(spark, inputs.pages(), inputs.requests(), stopped)
+    ing.ingest(spark, inputs.pages(), inputs.requests(), stopped)
+    assert _state(spark, stopped) == _state(spark, whole)
+
+
+def test_first_load_stopped_inside_the_table_write(spark, data_root, monkeypatch):
+    inputs = Inputs(spark, f"{data_root}/odd")
+    whole, stopped = (inputs.seeded_store("first", with_table=False, with_cursors=False) for _ in range(2))
+    ing.ingest(spark, inputs.pages(), inputs.requests(), whole)
+    real = tbl.read_table
+
+    def half(spark_, path, *args):
+        rows = real(spark_, path, *args)
+        return rows.where("id % 2 = 0") if path.endswith("/data") else rows
+
+    with monkeypatch.context() as m:  # half of the rows reach the table before the stop
+        m.setattr(tbl, "read_table", half)
+        _stop_in(m, tbl.storage, "touch")
+        with pytest.raises(Stop):
+            ing.ingest(spark, inputs.pages(), inputs.requests(), stopped)
+    ing.ingest(spark, inputs.pages(), inputs.requests(), stopped)
+    assert _state(spark, stopped) == _state(spark, whole)
+
+
+def test_unreadable_table_leaves_the_store_as_it_was(spark, data_root, scratch):
+    inputs = Inputs(spark, f"{data_root}/odd")
+    store = tbl.EventStore(scratch)
+    ing.ingest(spark, inputs.pages(), inputs.requests(), store)
+    quarantined = spark.read.parquet(store.quarantine).count()
+    cursors = read_cursors(spark, store.cursors).count()
+    file = next(f for f in Path(store.table).rglob("part-*.parquet"))
+    file.write_bytes(b"deliberately corrupted for this test")
+    with pytest.raises(Exception, match="(?i)parquet|corrupt|file"):
+        ing.ingest(spark, inputs.pages(), inputs.requests(), store)
+    assert spark.read.parquet(store.quarantine).count() == quarantined
+    assert read_cursors(spark, store.cursors).count() == cursors

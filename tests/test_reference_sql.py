@@ -5,7 +5,7 @@ from sql_compare import assert_same
 
 from eventlake.jobs import ingest as ij
 from eventlake.jobs import reports as rj
-from eventlake.operators import activity, archive, cursors, feed, quality
+from eventlake.operators import activity, archive, cursors, feed, pushes, quality
 from eventlake.plans import ingest as ing
 
 PAIRS = [
@@ -48,6 +48,9 @@ PAIRS = [
     (rj.cursor_staleness, quality.CURSOR_STALENESS_SQL),
     (rj.actor_cross_org, activity.ACTOR_CROSS_ORG_SQL),
     (rj.org_repo_churn, activity.ORG_REPO_CHURN_SQL),
+    (rj.feed_latency_trend, quality.FEED_LATENCY_TREND_SQL),
+    (rj.repo_bus_factor, pushes.REPO_BUS_FACTOR_SQL),
+    (rj.event_history, pushes.EVENT_HISTORY_SQL),
 ]
 
 
