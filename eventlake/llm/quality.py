@@ -3,8 +3,7 @@
 A clean text uses letters, blanks, signs and the commonest words about as its language does.
 Each document's character-class and common-word histograms are compared with references
 learned from all documents of a language, by Jensen-Shannon distance (0 to 1). Texts too
-short for a stable histogram are not judged by it. The word distance is given as a share of
-that of a text without any of the language's commonest words.
+short for a stable histogram are not judged by it.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ class Limits:
     repeated_percent: int = 50
     class_distance: float = 0.3
     class_words: int = 50
-    word_distance: float = 0.76
+    word_distance: float = 0.44
     word_words: int = 50
 
 
@@ -143,16 +142,16 @@ class References:
         self.common = [{key.encode(): n for g, kind, key, n in rows if (g, kind) == (lang, "word")} for lang in self.langs]
         self.totals = [sum(n for g, kind, _, n in rows if (g, kind) == (lang, "words")) for lang in self.langs]
         self.shares = [np.array([*c.values(), total - sum(c.values())], float) for c, total in zip(self.common, self.totals, strict=True)]
-        self.strangest = [float(distance(np.eye(len(share))[-1], share)) or 1.0 for share in self.shares]
 
     def distances(self, text: Text) -> tuple[float, float]:
-        """Distances to the nearest reference by character classes and by common words."""
+        """Distance by character classes to the nearest reference, and by common words to that
+        whose words cover most of the text (of several, the farthest)."""
         if not self.langs or not text.words:
             return 0.0, 0.0
         counts = Counter(text.words)
         own = ([counts.get(word, 0) for word in common] for common in self.common)
-        by_word = (distance(np.array([*c, len(text.words) - sum(c)], float), share) / most for c, share, most in zip(own, self.shares, self.strangest, strict=True))
-        return float(distance(text.classes[1:].astype(float), self.classes).min()), float(min(by_word))
+        by_word = ((sum(c), float(distance(np.array([*c, len(text.words) - sum(c)], float), share))) for c, share in zip(own, self.shares, strict=True))
+        return float(distance(text.classes[1:].astype(float), self.classes).min()), max(by_word)[1]
 
 
 def _judge(text: str, references: References, limits: Limits) -> tuple:
