@@ -84,7 +84,7 @@ def count_windows(documents: DataFrame, alphabet: str) -> DataFrame:
     """window and count over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, 2_000) for b in batches for start in range(0, b.num_rows, 2_000)):
             parts = [windows(text, alphabet) for chunk in _chunks(batch) for text in chunk]
             found, counts = np.unique(np.concatenate([np.empty(0, np.int32), *parts]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts, pa.int64())], names=["window", "count"])
@@ -178,8 +178,11 @@ def score(documents: DataFrame, network: Network, alphabet: str) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = _table(weights)
         for batch in batches:
-            found = [logs[windows(text, alphabet)] for chunk in _chunks(batch) for text in chunk]
-            sums, sizes = [float(f.sum(dtype=np.float64)) for f in found], [len(f) for f in found]
+            sums, sizes = [], []
+            for text in (text for chunk in _chunks(batch) for text in chunk):
+                found = logs[windows(text, alphabet)]
+                sums.append(float(found.sum(dtype=np.float64)))
+                sizes.append(len(found))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], names=["doc_id", "n_tokens", "log_likelihood"])
 
     schema = documents.select("doc_id").schema.add("n_tokens", "long").add("log_likelihood", "double")
