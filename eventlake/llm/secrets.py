@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.sources.scratch import stored
+
 CANDIDATE = r"(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{16,}"
 DICTIONARY_WORDS = 300
 NEIGHBOUR_BUCKETS = 64
@@ -68,7 +70,7 @@ def train(labelled: DataFrame, dictionary: list[str]) -> PipelineModel:
         VectorAssembler(inputCols=[*measures, "words_around"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=8, seed=SEED, featureSubsetStrategy="onethird"),
     ]
-    return Pipeline(stages=steps).fit(rows.withColumns(measures))
+    return Pipeline(stages=steps).fit(stored(rows.withColumns(measures), "findings"))
 
 
 def scan(documents: DataFrame, labelled: DataFrame) -> DataFrame:
