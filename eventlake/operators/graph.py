@@ -2,7 +2,7 @@
 
 Both algorithms iterate joins and aggregations over the distinct (account, repository)
 edge list, which is far smaller than the events. Each iteration's result is cut from
-its lineage with a reliable checkpoint in the session's checkpoint folder, so plans stay
+its lineage with one reliable checkpoint in the session's checkpoint folder, so plans stay
 small and a lost executor recomputes one iteration, not all of them.
 """
 
@@ -16,7 +16,8 @@ from eventlake.session import materialize, shuffle_partitions
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-7  # stop when no score moves by more than this, relative
 MAX_ITERATIONS = 200
-CHECK_EVERY = 5  # PageRank iterations between lineage cuts and convergence tests
+CHECK_EVERY = 5  # PageRank iterations between convergence tests
+LABEL_PARTS = 32  # tasks that share the repositories of one component in a join
 
 
 def activity_edges(archive: DataFrame) -> DataFrame:
@@ -26,19 +27,15 @@ def activity_edges(archive: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    return materialize(df)
+def _join_by_label(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """Left join of at most one row per label to the labelled repositories. One component may
+    hold nearly all repositories, so each label's are dealt to LABEL_PARTS parts."""
+    part = F.pmod(F.xxhash64("repo"), F.lit(LABEL_PARTS)).cast("int")
+    copies = found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1))))
+    return labels.withColumn("part", part).join(copies, ["label", "part"], "left").drop("part")
 
 
-def repo_components(archive: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Connected components of repositories linked through shared accounts (see
-    _repo_components). Iterations run with one shuffle partition per core: each round
-    materializes small frames, and many near-empty partitions would only add files."""
-    with shuffle_partitions(archive.sparkSession):
-        return _repo_components(archive, max_iterations)
-
-
-def _repo_components(archive: DataFrame, max_iterations: int) -> DataFrame:
+def repo_components(archive: DataFrame, max_iterations: int = MAX_ITERATIONS, partitions: int | None = None) -> DataFrame:
     """Connected components of repositories linked through shared accounts.
 
     Min-label propagation with pointer jumping: every repository starts labelled with its
@@ -46,89 +43,74 @@ def _repo_components(archive: DataFrame, max_iterations: int) -> DataFrame:
     repository the smallest label of its accounts, and then the label of its label (a
     label is itself a repository of the same component, with a name no larger). The
     jump halves label chains, so long paths need a logarithmic number of rounds rather
-    than one per hop. At the fixed point every component carries its smallest repository
-    name (code-point order).
+    than one per hop. When a round changes nothing, every component carries its smallest
+    repository name (code-point order). `partitions` overrides the session's shuffle
+    partitions while the rounds run.
     """
-    edges = _stable(activity_edges(archive))
-    labels = _stable(edges.select("repo").distinct().select("repo", F.col("repo").alias("label")))
-    for _ in range(max_iterations):
-        actor_labels = edges.join(labels, "repo").groupBy("actor").agg(F.min("label").alias("label"))
-        proposed = edges.join(actor_labels, "actor").groupBy("repo").agg(F.min("label").alias("proposed"))
-        spread = labels.join(proposed, "repo", "left").select(
-            "repo", F.least("label", F.coalesce("proposed", "label")).alias("label")
-        )
-        spread = _stable(spread)
-        jumped = spread.join(spread.select(F.col("repo").alias("label"), F.col("label").alias("jump")), "label", "left")
-        updated = _stable(
-            jumped.join(labels.select("repo", F.col("label").alias("before")), "repo").select(
-                "repo",
-                F.least("label", F.coalesce("jump", "label")).alias("label"),
-                "before",
-            )
-        )
-        changed = updated.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = updated.select("repo", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("repos"))
-    return labels.join(sizes, "label").select(F.col("repo").alias("repo_name"), F.col("label").alias("component"), "repos")
-
-
-def pagerank(archive: DataFrame, damping: float = DAMPING, tol: float = PAGERANK_TOLERANCE, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """PageRank of accounts and repositories (see _pagerank), iterated with one shuffle
-    partition per core, as repo_components is."""
-    with shuffle_partitions(archive.sparkSession):
-        return _pagerank(archive, damping, tol, max_iterations)
-
-
-def _pagerank(archive: DataFrame, damping: float, tol: float, max_iterations: int) -> DataFrame:
+    with shuffle_partitions(archive.sparkSession, partitions):
+        edges = materialize(activity_edges(archive))
+        labels = edges.select("repo").distinct().select("repo", F.col("repo").alias("label"))
+        for _ in range(max_iterations):
+            of_actors = edges.join(labels, "repo").groupBy("actor").agg(F.min("label").alias("label"))
+            spread = edges.join(of_actors, "actor").groupBy("repo").agg(F.min("label").alias("label"))
+            spread = materialize(spread.join(labels.select("repo", F.col("label").alias("before")), "repo"))
+            labels = spread.select("repo", "label")
+            if spread.where("label <> before").isEmpty():
+                break
+            # Only labels that are not their own label's end lead further.
+            jumps = labels.select(F.col("repo").alias("label"), F.col("label").alias("jump")).where("jump <> label")
+            jumps = jumps.join(labels.select("label").distinct(), "label")
+            labels = _join_by_label(labels, jumps).select("repo", F.coalesce("jump", "label").alias("label"))
+        else:
+            raise RuntimeError("connected components did not converge")
+    sizes = labels.groupBy("label").agg(F.count("*").alias("repos"))
+    return _join_by_label(labels, sizes).select(F.col("repo").alias("repo_name"), F.col("label").alias("component"), "repos")
+
+
+def pagerank(
+    archive: DataFrame,
+    damping: float = DAMPING,
+    tol: float = PAGERANK_TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+    partitions: int | None = None,
+) -> DataFrame:
     """PageRank of accounts and repositories on the undirected bipartite graph.
 
     s(v) = (1 - d) / n + d * sum over neighbours u of s(u) / deg(u). Every node has an
     edge, so no rank leaks and the scores sum to 1.
 
-    Solved by Gauss-Seidel sweeps over the two sides: repositories are updated from the
+    Solved by Gauss-Seidel sweeps over the two sides: repositories are scored from the
     current account scores, then accounts from the new repository scores. The fixed point
     is the same as that of plain power iteration, but the error shrinks by about d^2 per
     sweep, and the oscillation between the two sides that slows power iteration on a
-    bipartite graph does not arise. Sweeps stop when no score moves by more than `tol`,
-    relative.
+    bipartite graph does not arise. Only account scores carry over to the next sweep.
+    Sweeps stop when none of them moves by more than `tol`, relative. `partitions`
+    overrides the session's shuffle partitions while the sweeps run.
     """
-    pairs = _stable(activity_edges(archive))
-    actors = pairs.groupBy("actor").agg(F.count(F.lit(1)).alias("deg"))
-    repos = pairs.groupBy("repo").agg(F.count(F.lit(1)).alias("deg"))
-    n = actors.count() + repos.count()
-    base = (1.0 - damping) / n
-    # Start from degree / total degree, the undamped walk's stationary distribution on an
-    # undirected graph; it is close to the damped fixed point and saves sweeps.
-    total_degree = 2.0 * pairs.count()
-    actors = _stable(actors.withColumn("score", F.col("deg") / F.lit(total_degree)))
-    repos = repos.withColumn("score", F.col("deg") / F.lit(total_degree))
-
-    def update(side: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-        shares = other.select(F.col(other_key), (F.col("score") / F.col("deg")).alias("share"))
-        incoming = pairs.join(shares, other_key).groupBy(key).agg(F.sum("share").alias("incoming"))
-        return side.join(incoming, key).select(
-            key, "deg", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("score"), F.col("score").alias("old")
-        )
-
-    for sweep in range(1, max_iterations + 1):
-        # Each half-sweep reads the other side twice, so both are materialized every
-        # time; otherwise the plan would grow with every sweep.
-        repos = _stable(update(repos, "repo", actors, "actor"))
-        actors = _stable(update(actors, "actor", repos, "repo"))
-        if sweep % CHECK_EVERY:
-            repos, actors = repos.drop("old"), actors.drop("old")
-            continue
-        change = F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
-        delta = max(repos.agg(change).first()[0] or 0.0, actors.agg(change).first()[0] or 0.0)
-        repos, actors = repos.drop("old"), actors.drop("old")
-        if delta < tol:
-            break
-    else:
-        raise RuntimeError("PageRank did not converge")
+    with shuffle_partitions(archive.sparkSession, partitions):
+        pairs = materialize(activity_edges(archive))
+        degrees = pairs.groupBy("actor").agg(F.count("*").alias("degree"))
+        nodes = degrees.count() + pairs.select("repo").distinct().count()
+        base = (1.0 - damping) / max(nodes, 1)
+
+        def pass_on(scores: DataFrame, giver: str, taker: str) -> DataFrame:
+            shares = scores.select(giver, (F.col("score") / F.col("degree")).alias("share"))
+            score = F.lit(base) + F.lit(damping) * F.sum("share")
+            return pairs.join(shares, giver).groupBy(taker).agg(F.count("*").alias("degree"), score.alias("score"))
+
+        # Start from degree / total degree, the undamped walk's stationary distribution on an
+        # undirected graph; it is close to the damped fixed point and saves sweeps.
+        actors = degrees.withColumn("score", F.col("degree") / F.lit(2.0 * max(pairs.count(), 1)))
+        for sweep in range(1, max_iterations + 1):
+            before = actors
+            actors = materialize(pass_on(pass_on(before, "actor", "repo"), "repo", "actor"))
+            if sweep % CHECK_EVERY == 0:
+                moved = actors.join(before.select("actor", F.col("score").alias("old")), "actor")
+                if (moved.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] or 0.0) < tol:
+                    break
+        else:
+            raise RuntimeError("PageRank did not converge")
+    repos = pass_on(actors, "actor", "repo")
     return actors.select(F.lit("actor").alias("kind"), F.col("actor").alias("node"), "score").unionByName(
         repos.select(F.lit("repo").alias("kind"), F.col("repo").alias("node"), "score")
     )

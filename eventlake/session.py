@@ -23,6 +23,8 @@ def build_session(master: str = "local[*]", app: str = "eventlake", **conf: str)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Checkpoint files go once no DataFrame uses them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -64,11 +66,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
-    """Use `n` shuffle partitions (default: the cluster's default parallelism) while the
-    block runs. A streaming query fixes its state partitions from this setting when it
-    first starts and keeps them in its checkpoint, so streams are started inside it."""
-    n = n or spark.sparkContext.defaultParallelism
+    """Use `n` shuffle partitions (default: the session's own setting) while the block
+    runs. A streaming query fixes its state partitions from this setting when it first
+    starts and keeps them in its checkpoint, so choose a number that fits the data to come."""
     previous = spark.conf.get("spark.sql.shuffle.partitions")
+    n = n or int(previous)
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     try:
         yield n
