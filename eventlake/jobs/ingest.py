@@ -10,6 +10,7 @@ from eventlake.jobs.inputs import Inputs
 from eventlake.operators import cursors as cur
 from eventlake.operators import feed, merge, quality
 from eventlake.plans import ingest as ing
+from eventlake.plans import summary
 from eventlake.plans import table as tbl
 from eventlake.schema import TABLE_COLUMNS
 from eventlake.session import fresh_folder, materialize
@@ -335,3 +336,14 @@ SELECT id, 'Id: ' || id || ', Repo: ' || coalesce(repository, 'null') || ', Type
        || ', Date: ' || strftime("createdAt", '%a %b %d %H:%M:%S UTC %Y') || ', User: ' || coalesce("user", 'null') AS line
 FROM org_events
 """
+
+
+def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the stored table by day, run the ingest, and bring the stored summary up to
+    date by recomputing the changed dates only."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.seeded_store("daily-summary")
+    summary.refresh(spark, store)
+    ing.ingest(spark, inputs.pages(), inputs.requests(), store)
+    summary.refresh(spark, store)
+    return summary.read_summary(spark, store)

@@ -5,6 +5,7 @@ Layout under the root:
     cursors/      the append-only cursor log
     _runs/        the starting cursors of each ingest run, saved before its first write
     quarantine/   landed events set aside by validation
+    daily_summary/  a summary by date, see plans/summary.py
     _staging/     one folder per upsert, holding the rewritten partitions
 
 An upsert rewrites only the date partitions it touches. It first stages the new content
