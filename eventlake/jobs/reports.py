@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.inputs import Inputs
-from eventlake.operators import activity, archive, graph, learn, pushes, quality
+from eventlake.operators import activity, archive, graph, learn, pushes, quality, suggest
 
 
 # --- landed pages -----------------------------------------------------------------------
@@ -205,3 +205,8 @@ def repo_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few people made half of each repository's pushes."""
     inputs = Inputs(spark, data_dir)
     return pushes.bus_factor(inputs.archive(), inputs.labels())
+
+
+def repo_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten repositories for every account that it is likely to work in next."""
+    return suggest.repo_suggestions(Inputs(spark, data_dir).archive())

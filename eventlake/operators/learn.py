@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.events import utc_date, utc_hour
 from eventlake.operators.archive import daily_org_counts
+from eventlake.session import materialize
 from eventlake.sources.tables import distinct_archive
 
 # Event types of the public activity API that get their own share in a profile; other
@@ -43,7 +44,7 @@ HOLDOUT_FRACTION = 0.2  # share of labelled accounts kept out of training for ev
 SEED = 7
 CLUSTERS = 6
 FORECAST_DAYS = 7
-FORECAST_WEEKS = 4  # weeks of history averaged per weekday
+FORECAST_WEEKS = 8  # weeks of history that a forecast rests on
 
 
 def activity_profiles(archive: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def score_bots(model, profiles: DataFrame) -> DataFrame:
 
 def bot_classifier(archive: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every archived account, training on all but a held-out fifth of the labels."""
-    profiles = activity_profiles(archive)
+    profiles = materialize(activity_profiles(archive))
     train, _ = split_labels(labels)
     return score_bots(train_bot_model(profiles, train), profiles)
 
@@ -153,7 +154,7 @@ def balanced_accuracy(scored: DataFrame, labels: DataFrame) -> float:
 
 def actor_clusters(archive: DataFrame, k: int = CLUSTERS) -> DataFrame:
     """k-means on standardized activity profiles: actor_login, cluster, distance to centre."""
-    profiles = activity_profiles(archive)
+    profiles = materialize(activity_profiles(archive))
     assembler = VectorAssembler(inputCols=feature_columns(profiles), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")
@@ -175,23 +176,21 @@ def actor_clusters(archive: DataFrame, k: int = CLUSTERS) -> DataFrame:
 def volume_forecast(archive: DataFrame, horizon: int = FORECAST_DAYS, weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Daily event forecast per organization for the `horizon` days after the archive ends.
 
-    Seasonal average: the forecast for a day is the mean count of the same weekday over
-    the organization's last `weeks` weeks (zero-filled days included), next to the mean
-    of the last 7 days as a level.
+    The forecast is the organization's mean over its last `weeks` weeks (zero-filled days
+    included) plus the weekday's usual difference from it. That difference counts only as
+    far as weekdays differ by more than their own scatter explains, so an organization
+    without a weekly pattern gets its mean. level_7d is the mean of the last 7 days.
     """
     # One scalar: the last UTC day of the archive; every organization's series runs to it.
     end = archive.agg(F.max(utc_date("created_at"))).first()[0]
-    daily = daily_org_counts(archive, until=end)
-    recent = daily.where(F.col("day") > F.date_sub(F.lit(end), 7 * weeks))
-    by_weekday = recent.groupBy("org_login", F.weekday("day").alias("wd")).agg(F.avg("events").alias("seasonal"))
-    level = daily.where(F.col("day") > F.date_sub(F.lit(end), 7)).groupBy("org_login").agg(F.avg("events").alias("level_7d"))
-    future = level.select("org_login", "level_7d", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).select(
-        "org_login", "level_7d", F.date_add(F.lit(end), F.col("h")).alias("day")
-    )
-    out = future.join(by_weekday, (future.org_login == by_weekday.org_login) & (F.weekday(future.day) == by_weekday.wd), "left")
-    return out.select(
-        future.org_login,
-        future.day,
-        F.coalesce(by_weekday.seasonal, future.level_7d).alias("forecast"),
-        future.level_7d,
+    recent = daily_org_counts(archive, until=end).where(F.col("day") > F.date_sub(F.lit(end), 7 * weeks))
+    weekdays = recent.groupBy("org_login", F.weekday("day").alias("weekday")).agg(
+        F.avg("events").alias("usual"), (F.var_samp("events") / F.count("*")).alias("scatter")
     )
+    pattern = weekdays.groupBy("org_login").agg(F.expr("greatest(0D, 1 - try_divide(avg(scatter), var_samp(usual)))").alias("weight"))
+    last_week = F.when(F.col("day") > F.date_sub(F.lit(end), 7), F.col("events"))
+    levels = recent.groupBy("org_login").agg(F.avg("events").alias("level"), F.avg(last_week).alias("level_7d"))
+    future = levels.join(pattern, "org_login").withColumn("day", F.explode(F.sequence(F.date_add(F.lit(end), 1), F.date_add(F.lit(end), horizon))))
+    out = future.withColumn("weekday", F.weekday("day")).join(weekdays, ["org_login", "weekday"], "left")
+    seasonal = F.coalesce(F.col("weight") * (F.col("usual") - F.col("level")), F.lit(0.0))
+    return out.select("org_login", "day", (F.col("level") + seasonal).alias("forecast"), "level_7d")

@@ -1,13 +1,18 @@
 """Graph, sketch and model jobs against brute-force computations and held-out labels."""
 
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from eventlake.functions.events import utc_date
 from eventlake.jobs import reports as rj
-from eventlake.operators import graph, learn
+from eventlake.jobs.inputs import Inputs
+from eventlake.operators import graph, learn, suggest
+from eventlake.operators.archive import daily_org_counts
 
 
 def _pairs(data_dir):
@@ -102,8 +107,6 @@ def test_approx_ingest_latency_within_one_percent(spark, data_root):
 @pytest.mark.parametrize("sf", ["sf0.1"])
 def test_bot_classifier_on_held_out_labels(spark, data_root, sf):
     d = f"{data_root}/{sf}"
-    from eventlake.jobs.inputs import Inputs
-
     inputs = Inputs(spark, d)
     scored = rj.actor_bot_classifier(spark, d)
     _, holdout = learn.split_labels(inputs.labels())
@@ -116,6 +119,72 @@ def test_bot_classifier_on_held_out_labels(spark, data_root, sf):
     assert all(0.0 <= r.bot_score <= 1.0 and r.is_bot == (r.bot_score >= 0.5) for r in rows)
 
 
+def test_clusters_separate_planted_groups(spark):
+    # Made-up accounts: some push to one repository at night, the others watch many at noon.
+    rows = []
+    for account in range(24):
+        for k in range(20):
+            day, minute = 4 + k % 5, account + k
+            row = ("PushEvent", f"night{account}", f"o/own{account}", None, datetime(2024, 3, day, 2, minute)) if account % 2 else (
+                "WatchEvent", f"noon{account}", f"o/r{k}", "o", datetime(2024, 3, day, 12, minute))
+            rows.append((len(rows), *row))
+    archive = spark.createDataFrame(rows, "id long, type string, actor_login string, repo_name string, org_login string, created_at timestamp")
+    clusters = defaultdict(set)
+    for r in learn.actor_clusters(archive, k=2).collect():
+        clusters[r.actor_login.rstrip("0123456789")].add(r.cluster)
+    assert sorted(map(len, clusters.values())) == [1, 1] and clusters["night"] != clusters["noon"]
+
+
+def _forecast_and_mean_errors(archive):
+    """Squared errors of the forecast and of a constant mean over the held-out last week."""
+    last = archive.agg(F.max(utc_date("created_at"))).first()[0]
+    end = last - timedelta(days=learn.FORECAST_DAYS)
+    past = archive.where(utc_date("created_at") <= F.lit(end))
+    actual = daily_org_counts(archive, until=last).where(F.col("day") > F.lit(end))
+    mean = daily_org_counts(past, until=end).groupBy("org_login").agg(F.avg("events").alias("mean"))
+    both = learn.volume_forecast(past).join(actual, ["org_login", "day"]).join(mean, "org_login")
+    return both.agg(*[F.sum(F.pow(F.col(c) - F.col("events"), 2)) for c in ("forecast", "mean")]).first()
+
+
+def test_forecast_beats_a_constant_mean_where_weeks_have_a_pattern(spark):
+    # Made-up volumes: about 20 events on working days and about 4 at weekends.
+    start, rng = datetime(2024, 1, 1, 12), np.random.default_rng(3)
+    days = [start + timedelta(days=d) for d in range(63)]
+    rows = [(org, day) for org in ("a", "b", "c") for day in days for _ in range(1 + rng.poisson(3 if day.weekday() > 4 else 19))]
+    archive = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id long, org_login string, created_at timestamp")
+    forecast, mean = _forecast_and_mean_errors(archive)
+    assert forecast < 0.5 * mean
+
+
+def test_forecast_keeps_to_the_mean_where_weeks_have_no_pattern(spark, data_root):
+    forecast, mean = _forecast_and_mean_errors(Inputs(spark, f"{data_root}/sf0.1").archive())
+    assert forecast < 1.1 * mean
+
+
+def test_suggestions_find_hidden_activity(spark, data_root):
+    archive = Inputs(spark, f"{data_root}/sf0.1").archive().where("actor_login is not null")
+    hidden = F.pmod(F.xxhash64("actor_login", "repo_name"), F.lit(10)) == 3
+    seen = archive.where(~hidden)
+    target = archive.where(hidden).select("actor_login", "repo_name").distinct()
+    target = target.join(seen, "actor_login", "left_semi").join(seen, "repo_name", "left_semi")
+    found = target.join(suggest.repo_suggestions(seen), ["actor_login", "repo_name"], "left_semi").count()
+    assert found >= 0.25 * target.count()
+
+
+def test_suggestions_are_new_and_complete(spark, data_root):
+    pairs = set(_pairs(f"{data_root}/odd"))
+    repos = {r for _, r in pairs}
+    lists = defaultdict(list)
+    for r in sorted(rj.repo_suggestions(spark, f"{data_root}/odd").collect(), key=lambda r: r["rank"]):
+        lists[r.actor_login].append(r)
+    for account in {a for a, _ in pairs}:
+        known = {r for a, r in pairs if a == account}
+        rows = lists[account]
+        assert [r["rank"] for r in rows] == list(range(1, min(10, len(repos - known)) + 1))
+        assert len({r.repo_name for r in rows} - known) == len(rows)
+        assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
+
+
 def test_clusters_and_forecast_cover_every_account_and_org(spark, data_root):
     d = f"{data_root}/sf0.01"
     clusters = rj.actor_clusters(spark, d).collect()
