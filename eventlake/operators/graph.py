@@ -17,6 +17,7 @@ DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-7  # stop when no score moves by more than this, relative
 MAX_ITERATIONS = 200
 CHECK_EVERY = 5  # PageRank iterations between convergence tests
+EDGES_PER_PARTITION = 200_000
 LABEL_PARTS = 32  # tasks that share the repositories of one component in a join
 
 
@@ -27,6 +28,15 @@ def activity_edges(archive: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _edges(archive: DataFrame, partitions: int | None) -> tuple[DataFrame, int, int]:
+    """The materialized edge list, its size, and the partitions to iterate with: those given,
+    else one for every EDGES_PER_PARTITION edges, as each round costs a task per partition."""
+    edges = materialize(activity_edges(archive))
+    count = edges.count()
+    partitions = partitions or 1 + count // EDGES_PER_PARTITION
+    return edges.coalesce(partitions), count, partitions
+
+
 def _join_by_label(labels: DataFrame, found: DataFrame) -> DataFrame:
     """Left join of at most one row per label to the labelled repositories. One component may
     hold nearly all repositories, so each label's are dealt to LABEL_PARTS parts."""
@@ -44,11 +54,11 @@ def repo_components(archive: DataFrame, max_iterations: int = MAX_ITERATIONS, pa
     label is itself a repository of the same component, with a name no larger). The
     jump halves label chains, so long paths need a logarithmic number of rounds rather
     than one per hop. When a round changes nothing, every component carries its smallest
-    repository name (code-point order). `partitions` overrides the session's shuffle
-    partitions while the rounds run.
+    repository name (code-point order). `partitions` sets the shuffle
+    partitions of the rounds; by default they follow the number of edges.
     """
+    edges, _, partitions = _edges(archive, partitions)
     with shuffle_partitions(archive.sparkSession, partitions):
-        edges = materialize(activity_edges(archive))
         labels = edges.select("repo").distinct().select("repo", F.col("repo").alias("label"))
         for _ in range(max_iterations):
             of_actors = edges.join(labels, "repo").groupBy("actor").agg(F.min("label").alias("label"))
@@ -85,10 +95,10 @@ def pagerank(
     sweep, and the oscillation between the two sides that slows power iteration on a
     bipartite graph does not arise. Only account scores carry over to the next sweep.
     Sweeps stop when none of them moves by more than `tol`, relative. `partitions`
-    overrides the session's shuffle partitions while the sweeps run.
+    sets the shuffle partitions of the sweeps; by default they follow the number of edges.
     """
+    pairs, edges, partitions = _edges(archive, partitions)
     with shuffle_partitions(archive.sparkSession, partitions):
-        pairs = materialize(activity_edges(archive))
         degrees = pairs.groupBy("actor").agg(F.count("*").alias("degree"))
         nodes = degrees.count() + pairs.select("repo").distinct().count()
         base = (1.0 - damping) / max(nodes, 1)
@@ -100,7 +110,7 @@ def pagerank(
 
         # Start from degree / total degree, the undamped walk's stationary distribution on an
         # undirected graph; it is close to the damped fixed point and saves sweeps.
-        actors = degrees.withColumn("score", F.col("degree") / F.lit(2.0 * max(pairs.count(), 1)))
+        actors = degrees.withColumn("score", F.col("degree") / F.lit(2.0 * max(edges, 1)))
         for sweep in range(1, max_iterations + 1):
             before = actors
             actors = materialize(pass_on(pass_on(before, "actor", "repo"), "repo", "actor"))
