@@ -1,9 +1,9 @@
 """Find secrets in documents and drop false positives with a random forest.
 
-Every long word of letters, digits and a few signs with at least one digit is a candidate.
-A forest trained on labelled findings judges it by its length, its changes between letters
-and digits, how much of it common words cover, where it lies and which words stand next to
-it. Everything runs as column expressions and Spark's own forest.
+Every run of letters, digits and a few signs is a candidate, several in one word included,
+as in minified JSON. A forest trained on labelled findings judges it by its length, its
+changes between letters and digits, how much of it common words cover, where it lies and
+which runs stand next to it. Everything runs as column expressions and Spark's own forest.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.sources.scratch import stored
 
-CANDIDATE = r"(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{16,}"
+RUN = "[A-Za-z0-9+/_=-]+"
+SHORTEST = 4  # shorter values are guessed at once
+# Values that look like keys. Others are ordinary words unless the forest finds a secret.
+KEY_LIKE = r"^(?=.*[0-9]).{16,}$"
 DICTIONARY_WORDS = 300
 NEIGHBOUR_BUCKETS = 64
 TREES = 40
@@ -27,15 +30,22 @@ HARMLESS_PATHS = r"(?i)(^|[/._-])(tests?|examples?|samples?|docs?|fixtures?|lock
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """doc_id, path, position (of the word in the text, from 0), value and neighbours (up
-    to three words before and one after, lower-case). `path` is the column of that name,
-    else `source`, else null. Null and empty texts have no candidates."""
+    """doc_id, path, position (of the word in the text, from 0), place (of the run in the
+    word, from 0), value and neighbours (up to three runs before and one after, lower-case).
+    `path` is the column of that name, else `source`, else null. Null and empty texts have
+    no candidates."""
     path = next((F.col(c) for c in ("path", "source") if c in documents.columns), F.lit(None)).cast("string")
-    found = documents.where(F.col("text").rlike(CANDIDATE)).select("doc_id", path.alias("path"), F.split("text", r"[\x20\x09-\x0D]+").alias("words"))
-    places = F.expr(f"filter(transform(words, (w, i) -> named_struct('position', i, 'value', regexp_extract(w, r'{CANDIDATE}', 0))), x -> x.value <> '')")
-    around = "transform(array_compact(array(try_element_at(words, position + 2), {})), w -> lower(w))"
-    before = ", ".join(f"if(position >= {k}, try_element_at(words, greatest(position + 1 - {k}, 1)), null)" for k in (1, 2, 3))
-    return found.select("doc_id", "path", "words", F.inline(places)).select("doc_id", "path", "position", "value", F.expr(around.format(before)).alias("neighbours"))
+    words = F.split("text", r"[\x20\x09-\x0D]+")
+    runs = F.flatten(F.transform(words, lambda word, i: F.transform(F.regexp_extract_all(word, F.lit(RUN), F.lit(0)), lambda run, k: F.struct(i.alias("position"), k.alias("place"), run.alias("value")))))
+
+    def place(all_runs: Column) -> Column:
+        around = lambda i: F.array_compact(F.array(*[F.lower(F.get(all_runs, i + k)["value"]) for k in (-1, -2, -3, 1)]))
+        placed = F.transform(all_runs, lambda run, i: F.when(F.length(run["value"]) >= SHORTEST, F.struct(run["position"].alias("position"), run["place"].alias("place"), run["value"].alias("value"), around(i).alias("neighbours"))))
+        return F.array_compact(placed)
+
+    # As a lambda's argument, the array of all runs is made once a text, not once a run.
+    found = F.get(F.transform(F.array(runs), place), F.lit(0))
+    return documents.where("text <> ''").select("doc_id", path.alias("path"), F.inline_outer(found)).where("value is not null")
 
 
 def common_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
@@ -44,15 +54,23 @@ def common_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[str
     return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words, grouped by their first two letters for speed."""
+    ends: dict[str, dict[str, list[str]]] = {}
+    for word in words:
+        ends.setdefault(word[0], {}).setdefault(word[1], []).append(word[2:])
+    return "|".join(f"{a}(?:{'|'.join(f'{b}(?:{"|".join(rest)})' for b, rest in more.items())})" for a, more in ends.items()) or "$."
+
+
 def _measures(dictionary: list[str]) -> dict[str, Column]:
     value = F.col("value")
     length = F.length(value).cast("double")
-    # One letter per kind of character, then one per run of the same kind.
-    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "0")
-    covered = F.regexp_replace(F.lower(value), "|".join(dictionary) or "$.", "")
+    # Places where one kind of character follows another.
+    changes = "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[^A-Za-z0-9])[A-Za-z0-9]"
+    covered = F.regexp_replace(F.lower(value), _any_of(dictionary), "")
     return {
         "length": length,
-        "changes": (F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1) / length,
+        "changes": F.regexp_count(value, F.lit(changes)) / length,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "variety": F.size(F.array_distinct(F.split(value, ""))) / length,
         "covered": 1 - F.length(covered) / length,
@@ -62,9 +80,17 @@ def _measures(dictionary: list[str]) -> dict[str, Column]:
 
 def train(labelled: DataFrame, dictionary: list[str]) -> PipelineModel:
     """A forest from labelled findings: rows of doc_id, text (the lines around one
-    candidate), is_secret, and path or source. Both outcomes should occur."""
+    candidate), is_secret, and path or source. Both outcomes should occur.
+
+    `value` names the candidate; without it, it is the longest one, those with digits first.
+    The other runs of the text teach what is no secret."""
     measures = _measures(dictionary)
-    rows = candidates(labelled).join(labelled.select("doc_id", F.col("is_secret").cast("double").alias("label")), "doc_id").where("label is not null")
+    named = F.col("value") if "value" in labelled.columns else F.lit(None).cast("string")
+    labels = labelled.select("doc_id", F.col("is_secret").cast("double").alias("label"), named.alias("named")).where("label is not null")
+    longest = Window.partitionBy("doc_id").orderBy(F.col("value").rlike("[0-9]").desc(), F.length("value").desc(), "position", "place")
+    rows = candidates(labelled).join(labels, "doc_id").withColumn("order", F.row_number().over(longest))
+    chosen = F.when(F.col("named").isNull(), F.col("order") == 1).otherwise(F.endswith("value", "named"))
+    rows = rows.withColumn("label", F.when(chosen, F.col("label")).otherwise(0.0)).drop("named", "order")
     steps = [
         HashingTF(inputCol="neighbours", outputCol="words_around", numFeatures=NEIGHBOUR_BUCKETS, binary=True),
         VectorAssembler(inputCols=[*measures, "words_around"], outputCol="features"),
@@ -74,8 +100,9 @@ def train(labelled: DataFrame, dictionary: list[str]) -> PipelineModel:
 
 
 def scan(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Every candidate of every document: doc_id, position, value_sha256 (the value itself
-    is not passed on), probability and is_secret.
+    """Every long value with digits of every document, and every other value that is judged
+    a secret: doc_id, position, place, value_sha256 (the value itself is not passed on),
+    probability and is_secret.
 
     Null and empty texts give no rows; repeated rows give their findings again; null ids
     stay null.
@@ -83,4 +110,5 @@ def scan(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     dictionary = common_words(documents)
     judged = train(labelled, dictionary).transform(candidates(documents).withColumns(_measures(dictionary)))
     probability = vector_to_array("probability")[1]
-    return judged.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"), probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
+    found = judged.select("doc_id", "position", "place", "value", probability.alias("probability")).where((F.col("probability") >= 0.5) | F.col("value").rlike(KEY_LIKE))
+    return found.select("doc_id", "position", "place", F.sha2("value", 256).alias("value_sha256"), "probability", (F.col("probability") >= 0.5).alias("is_secret"))

@@ -1,5 +1,6 @@
 """Language, quality and likelihood on labelled or planted documents."""
 
+import hashlib
 import re
 from collections import Counter
 
@@ -88,3 +89,16 @@ def test_secret_scan_learns_from_neighbours(documents, empty):
     found = secrets.scan(documents([*rows, (900, None), (901, "")]), labelled.where("doc_id < 150")).where("doc_id >= 150").collect()
     assert len(found) == 50 and all(r.is_secret == (r.doc_id % 2 == 1) for r in found)
     assert secrets.scan(empty, labelled).count() == 0
+
+
+def test_secret_scan_judges_every_value_of_a_word(documents):
+    # Invented keys, passwords and numbers.
+    key = lambda i: f"{i:02x}a9f3{i * 7919:08x}b2c4d6e8"
+    password = lambda i: "".join("ghkmpqrtvx"[int(d)] for d in str(10**8 + i * 7919))
+    kinds = [lambda i: (f'some words secret "{key(i)}" end', key(i), True), lambda i: (f"order {10**15 + i * 7919} of today", str(10**15 + i * 7919), False), lambda i: (f"the password: {password(i)} for login", password(i), True)]
+    rows = [(i, *kinds[i % 3](i)) for i in range(300)]
+    labelled = documents([(i, text) for i, text, _, _ in rows]).drop("source").join(documents([(i, value, str(secret)) for i, _, value, secret in rows]).selectExpr("doc_id", "text as value", "lang = 'True' as is_secret"), "doc_id")
+    texts = [(1, f'{{"order":"{10**15 + 5}","secret":"{key(77)}"}}'), (2, f"the password: {password(501)} for login"), (3, "some words of today")]
+    found = {(r.doc_id, r.position, r.place, r.value_sha256): r.is_secret for r in secrets.scan(documents(texts), labelled).collect()}
+    digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
+    assert found == {(1, 0, 1, digest(str(10**15 + 5))): False, (1, 0, 3, digest(key(77))): True, (2, 2, 0, digest(password(501))): True}
