@@ -6,8 +6,12 @@ it. A text's score is the sum of the log-probabilities that it gives to its char
 The network is trained on the counts of all windows of five characters in the corpus, which
 Spark sums up. The windows are dealt to shards, all windows of a context to the same one.
 In each round every shard trains a copy of the weights on its windows, and the copies are
-averaged. As the alphabet is small, each worker tabulates the trained network once and looks
-the windows of its texts up.
+averaged.
+
+The alphabet grows with the corpus: every character found has a symbol of its own, so digits
+and the letters of rare scripts are told apart. Characters beyond its bound, and those that
+the corpus lacks, are hashed into buckets. Workers score each distinct window of a few texts
+once.
 """
 
 from __future__ import annotations
@@ -23,9 +27,11 @@ from pyspark.sql import functions as F
 from eventlake.llm.batches import TEXTS_AT_ONCE, map_batches
 from eventlake.sources.scratch import stored
 
-BITS = 5
-SYMBOLS = 1 << BITS  # text edge, any other character, and the commonest characters
-EDGE, OTHER = 0, 1
+BITS = 12  # five symbols fit into 64 bits
+SYMBOLS = 1 << BITS  # text edge, buckets, and the characters of the alphabet
+EDGE = 0
+BUCKETS = 64
+FIRST = 1 + BUCKETS  # the commonest character's symbol
 HIDDEN = 48
 SHARDS = 12
 ROUNDS = 5
@@ -45,7 +51,8 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[list[str]]:
 
 
 def learn_alphabet(documents: DataFrame) -> str:
-    """The commonest characters of all texts, lower-cased, most frequent first."""
+    """The characters of all texts, lower-cased, most frequent first. Only a corpus with more
+    than SYMBOLS - FIRST of them leaves its rarest to the buckets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,24 +62,24 @@ def learn_alphabet(documents: DataFrame) -> str:
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(counts[found], pa.int64())], names=["code", "count"])
 
     counts = map_batches(documents.select("text"), count, "code bigint, count bigint")
-    most = counts.groupBy("code").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "code").limit(SYMBOLS - 2)
+    most = counts.groupBy("code").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "code").limit(SYMBOLS - FIRST)
     return "".join(chr(row["code"]) for row in most.collect())
 
 
 @functools.lru_cache(maxsize=1)
 def _symbol_of(alphabet: str) -> np.ndarray:
-    table = np.full(0x110000, OTHER, np.uint8)
+    table = (1 + np.arange(0x110000) * 0x9E3779B1 % 0xFFFFFFFB % BUCKETS).astype(np.int16)
     for i, character in enumerate(alphabet):
         for form in {character, character.upper()}:
             if len(form) == 1:
-                table[ord(form)] = i + 2
+                table[ord(form)] = i + FIRST
     return table
 
 
 def windows(text: str, alphabet: str) -> np.ndarray:
     """One number per character: its symbol in the lowest bits, above it those of the two
     characters before and the two after."""
-    symbols = np.pad(_symbol_of(alphabet)[_codes(text)], 2, constant_values=EDGE).astype(np.int32)
+    symbols = np.pad(_symbol_of(alphabet)[_codes(text)], 2, constant_values=EDGE).astype(np.int64)
     n = len(symbols) - 4
     number = symbols[:n]
     for neighbour in (symbols[1 : n + 1], symbols[3 : n + 3], symbols[4:], symbols[2 : n + 2]):
@@ -86,18 +93,18 @@ def count_windows(documents: DataFrame, alphabet: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(start, 2_000) for b in batches for start in range(0, b.num_rows, 2_000)):
             parts = [windows(text, alphabet) for chunk in _chunks(batch) for text in chunk]
-            found, counts = np.unique(np.concatenate([np.empty(0, np.int32), *parts]), return_counts=True)
+            found, counts = np.unique(np.concatenate([np.empty(0, np.int64), *parts]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts, pa.int64())], names=["window", "count"])
 
-    return map_batches(documents.select("text"), count, "window int, count bigint").groupBy("window").agg(F.sum("count").alias("count"))
+    return map_batches(documents.select("text"), count, "window bigint, count bigint").groupBy("window").agg(F.sum("count").alias("count"))
 
 
 class Network:
     """Neighbour embeddings, summed, through tanh to a softmax over the symbols."""
 
-    def __init__(self, weights: list[np.ndarray] | None = None):
+    def __init__(self, weights: list[np.ndarray] | None = None, symbols: int = SYMBOLS):
         rng = np.random.default_rng(SEED)
-        shapes = [(4, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,)]
+        shapes = [(4, symbols, HIDDEN), (HIDDEN,), (HIDDEN, symbols), (symbols,)]
         self.weights = weights or [rng.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
 
     @staticmethod
@@ -126,25 +133,39 @@ class Network:
             error[np.arange(BATCH), targets] -= 1
             error /= BATCH
             back = error @ self.weights[2].T * (1 - hidden * hidden)
-            embed = np.stack([np.eye(SYMBOLS, dtype=np.float32)[s].T @ back for s in self.neighbours(contexts)])
+            embed = np.stack([_sums(s, back, len(self.weights[3])) for s in self.neighbours(contexts)])
             for w, m, v, g in zip(self.weights, means, squares, [embed, back.sum(0), hidden.T @ error, error.sum(0)], strict=True):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 w -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
-    def table(self) -> np.ndarray:
-        """The log-probability of every window's middle character, by window number."""
-        parts = np.array_split(np.arange(SYMBOLS**4, dtype=np.int32), 64)
-        return np.concatenate([self.forward(part)[1].astype(np.float32).ravel() for part in parts])
+    def score(self, found: np.ndarray) -> np.ndarray:
+        """The log-probability of the middle character of each window."""
+        at_once = max(1, 4_000_000 // len(self.weights[3]))
+        parts = [np.empty(0, np.float32)]
+        for part in (found[start : start + at_once] for start in range(0, len(found), at_once)):
+            contexts, place = np.unique(part >> BITS, return_inverse=True)
+            parts.append(self.forward(contexts)[1][place, part & SYMBOLS - 1])
+        return np.concatenate(parts)
+
+
+def _sums(symbols: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` symbols the sum of its rows."""
+    order = np.argsort(symbols, kind="stable")
+    own, starts = np.unique(symbols[order], return_index=True)
+    sums = np.zeros((size, rows.shape[1]), np.float32)
+    sums[own] = np.add.reduceat(rows[order], starts)
+    return sums
 
 
 def train_network(counted: DataFrame, rounds: int = ROUNDS, shards: int = SHARDS) -> Network:
-    """Train on all windows (window, count). Each shard holds a bounded number of them, as
-    there are at most SYMBOLS**5; only the weights come to the driver."""
+    """Train on windows (window, count), drawn by their counts. Only the weights come to the
+    driver."""
     context = F.shiftright("window", BITS)
     shard = F.pmod(F.xxhash64(context), F.lit(shards)).cast("int")
     dealt = stored(counted.select(shard.alias("shard"), "window", "count"), "windows").repartitionByRange(shards, "shard")
-    network = Network()
+    last = dealt.agg(F.max(F.col("window").bitwiseAND(SYMBOLS - 1))).first()[0]
+    network = Network(symbols=max(last or 0, FIRST) + 1)
     for turn in range(rounds):
         weights = network.weights
 
@@ -164,25 +185,22 @@ def train_network(counted: DataFrame, rounds: int = ROUNDS, shards: int = SHARDS
     return network
 
 
-@functools.lru_cache(maxsize=1)
-def _table(weights: tuple[tuple[bytes, tuple[int, ...]], ...]) -> np.ndarray:
-    return Network([np.frombuffer(data, np.float32).reshape(shape) for data, shape in weights]).table()
-
-
 def score(documents: DataFrame, network: Network, alphabet: str) -> DataFrame:
     """doc_id, n_tokens (characters), log_likelihood (their sum) and mean_log_likelihood of
     every row. A null or empty text has no tokens, a sum of 0 and a null mean; null and
     repeated ids stay as they are."""
-    weights = tuple((w.tobytes(), w.shape) for w in network.weights)
+    alphabet = alphabet[: len(network.weights[3]) - FIRST]  # the rest goes to the buckets
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = _table(weights)
         for batch in batches:
             sums, sizes = [], []
-            for text in (text for chunk in _chunks(batch) for text in chunk):
-                found = logs[windows(text, alphabet)]
-                sums.append(float(found.sum(dtype=np.float64)))
-                sizes.append(len(found))
+            for chunk in _chunks(batch):
+                parts = [windows(text, alphabet) for text in chunk]
+                found, place = np.unique(np.concatenate(parts), return_inverse=True)
+                logs = network.score(found)[place]
+                ends = np.cumsum([len(part) for part in parts])
+                sums += [float(own.sum(dtype=np.float64)) for own in np.split(logs, ends[:-1])]
+                sizes += map(len, parts)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], names=["doc_id", "n_tokens", "log_likelihood"])
 
     schema = documents.select("doc_id").schema.add("n_tokens", "long").add("log_likelihood", "double")

@@ -81,6 +81,20 @@ def test_scores_add_up_the_network_and_take_odd_rows(odd, empty, model):
     assert likelihood.score(empty, network, alphabet).count() == 0
 
 
+def test_number_runs_and_shuffled_rare_letters_score_below_text(documents):
+    # Made-up texts: mostly English, a few in Russian.
+    rng = np.random.default_rng(4)
+    draw = lambda words, n: " ".join(rng.choice(words.split(), n))
+    english, russian = "the cat and a dog went home to rest after lunch in 1987 2016 34 50", "кошка и собака пошли домой отдыхать после обеда"
+    frame = documents([(i, draw(russian if i % 25 == 0 else english, 60)) for i in range(500)])
+    alphabet = likelihood.learn_alphabet(frame)
+    network = likelihood.train_network(likelihood.count_windows(frame, alphabet), shards=4)
+    prose = draw(russian, 60)
+    texts = [(1, draw(english, 60)), (2, "".join(rng.choice(list("0123456789"), 300))), (3, prose), (4, "".join(rng.permutation(list(prose))))]
+    found = {r.doc_id: r.mean_log_likelihood for r in likelihood.score(documents(texts), network, alphabet).collect()}
+    assert found[1] > found[2] + 1 and found[3] > found[4] + 1
+
+
 def test_secret_scan_learns_from_neighbours(documents, empty):
     # Invented values; the first kind of line stands for real secrets.
     rows = [(i, f'some words token = "{i:02x}a9f3{i * 7919:08x}b2c4d6e8" end' if i % 2 else f"order number {10**15 + i * 7919} of today") for i in range(200)]
