@@ -53,7 +53,9 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 def ranking(text: str, ranks: int = RANKS) -> np.ndarray:
     """A text's most frequent n-grams, most frequent first, ties in code order."""
     grams, counts = ngrams(text)
-    order = np.argsort(np.uint16(65535) - np.minimum(counts, 65535).astype(np.uint16), kind="stable")
+    if counts.max(initial=0) < 1 << 16:  # 16-bit numbers sort faster
+        counts = counts.astype(np.uint16)
+    order = np.argsort(np.iinfo(counts.dtype).max - counts, kind="stable")
     return grams[order[:ranks]]
 
 

@@ -26,6 +26,10 @@ def test_languages_of_odd_and_no_rows(odd, empty):
     assert {r.lang_pred for r in language.identify(odd, language.learn_profiles(empty)).collect()} == {"und"}
 
 
+def test_very_common_ngrams_are_ranked_by_their_full_counts():
+    assert language.ranking("a " * 70_000 + "b " * 80_000, 1).tolist() == [ord("b")]
+
+
 def _base(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
