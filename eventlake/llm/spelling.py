@@ -29,8 +29,8 @@ LETTER = r"[A-Za-zÀ-ÿ]"
 SHORTEST = 5  # letters of a word; at least 4, so that either half has two
 LEAST = 3  # occurrences of a word
 TIMES = 2  # how many times as frequent as a variant its form must be
-WORDS_HELD = 500_000  # words that a task counts before it passes the counts on
-INDEXED = 20_000  # words of an index, unless more belong together
+WORDS_HELD = 200_000  # words that a task counts before it passes the counts on
+INDEXED = 10_000  # words of an index, unless more belong together
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -38,14 +38,13 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     Words are runs of Latin letters; only A-Z are lower-cased. Null texts have none.
     """
-    word = re.compile(LETTER + "+")
+    word = re.compile(f"{LETTER}{{{SHORTEST},}}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
 
         def counts() -> pa.RecordBatch:
-            kept = {w: n for w, n in found.items() if len(w) >= SHORTEST}
-            return pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], names=["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
             for text in texts(batch):
