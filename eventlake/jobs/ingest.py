@@ -97,13 +97,15 @@ def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental read -------------------------------------------------------------------
 
 
-def _plan(inputs: Inputs) -> ing.Batch:
-    return ing.plan_batch(inputs.pages(), inputs.requests(), inputs.cursors(), inputs.table(), stable=materialize)
+def _plan(inputs: Inputs, list_ids: bool = False) -> ing.Batch:
+    return ing.plan_batch(inputs.pages(), inputs.requests(), inputs.cursors(), inputs.table(), stable=materialize, list_ids=list_ids)
 
 
 def feed_scan_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid events each request keeps under the page cut-off at its cursors."""
-    return _plan(Inputs(spark, data_dir)).rows.select("org_rank", "poll_id", "page", "pos", "id")
+    """Valid events each request keeps under the page cut-off at its cursors. Pages list their
+    valid ids when they are summarized, so the events are read once."""
+    kept = _plan(Inputs(spark, data_dir), list_ids=True).request_pages.where("kept")
+    return kept.select("org_rank", "poll_id", "page", F.inline("valid"))
 
 
 def fetch_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +30,21 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per landed page. A page row landed twice is an identical copy, so the
     (poll_id, page) key identifies it and the events list is never compared.
 
-    The few repeated keys are found from the two key columns and written first. Their size
-    is then known, so pages landed once pass through without a shuffle of their events.
+    The few repeated keys are found from the key columns and written first, each with the
+    place of the copy to keep. Their size is then known, so Spark can broadcast them and the
+    events are read once and not shuffled. Rows without a place (from other sources than
+    Parquet files) are read a second time for the repeated pages.
     """
     key = ["poll_id", "page"]
-    repeated = stored(pages.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key), "repeated-pages")
-    copies = pages.join(repeated, key, "left_semi").dropDuplicates(key)
-    return pages.join(repeated, key, "left_anti").unionByName(copies)
+    try:
+        placed = pages.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        repeated = stored(pages.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key), "repeated-pages")
+        copies = pages.join(repeated, key, "left_semi").dropDuplicates(key)
+        return pages.join(repeated, key, "left_anti").unionByName(copies)
+    repeated = placed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("kept")).where("n > 1").drop("n")
+    marked = placed.join(stored(repeated, "repeated-pages"), key, "left")
+    return marked.where(F.col("kept").isNull() | (F.col("place") == F.col("kept"))).select(*pages.columns)
 
 
 def flatten_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -94,13 +103,14 @@ def conform_report(conformed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(events: DataFrame) -> DataFrame:
+def quarantine(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Landed events that fail validation, with the first failing check and raw values."""
     reason = failure_reason(F.col("id"), F.col("type"), F.col("created_at"))
     return (
-        events.select("poll_id", "page", "pos", "feed_org", reason.alias("reason"), "id", "type", "created_at")
+        events.select(*carry, "poll_id", "page", "pos", "feed_org", reason.alias("reason"), "id", "type", "created_at")
         .where(F.col("reason").isNotNull())
         .select(
+            *carry,
             "poll_id",
             "page",
             "pos",
@@ -161,9 +171,10 @@ def valid_element(e: Column) -> Column:
     return event_id(e["id"]).isNotNull() & e["type"].isNotNull() & event_instant(e["created_at"]).isNotNull()
 
 
-def page_summary(pages: DataFrame) -> DataFrame:
+def page_summary(pages: DataFrame, list_ids: bool = False) -> DataFrame:
     """One row per distinct page: event count, valid count, first, last and lowest valid
-    id, and the page's invalid events (usually none) with their positions.
+    id, and the page's invalid events (usually none) with their positions. With `list_ids`
+    also `valid`, the positions and ids of its valid events.
 
     Computed with array functions on each landed row, then reduced to one row per
     (poll_id, page): only these small rows are shuffled, never the events lists.
@@ -179,8 +190,10 @@ def page_summary(pages: DataFrame) -> DataFrame:
             x["e"]["created_at"].alias("created_at"),
         ),
     )
+    valid = F.transform(F.filter(indexed, lambda x: valid_element(x["e"])), lambda x: F.struct(x["pos"].alias("pos"), event_id(x["e"]["id"]).alias("id")))
+    listed = [valid.alias("valid")] if list_ids else []
     rows = pages.select(
-        "feed_org", "poll_id", "page", "fetched_at", F.coalesce(F.size("events"), F.lit(0)).alias("n_events"), valid_ids.alias("ids"), invalid.alias("invalid")
+        "feed_org", "poll_id", "page", "fetched_at", F.coalesce(F.size("events"), F.lit(0)).alias("n_events"), valid_ids.alias("ids"), invalid.alias("invalid"), *listed
     ).select(
         "feed_org",
         "poll_id",
@@ -192,6 +205,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
         F.try_element_at("ids", F.lit(-1)).alias("last_id"),
         F.array_min("ids").alias("min_id"),
         F.coalesce("invalid", F.array().cast("array<struct<pos:int,id:string,type:string,created_at:string>>")).alias("invalid"),
+        *(["valid"] if list_ids else []),
     )
     return rows.dropDuplicates(["poll_id", "page"])
 

@@ -56,11 +56,7 @@ def cross_feed_events(pages: DataFrame) -> DataFrame:
 
 def late_events(pages: DataFrame) -> DataFrame:
     """Ids first seen by a poll although created before the previous poll of that feed."""
-    polls = (
-        feed.distinct_pages(pages)
-        .groupBy(F.lower("feed_org").alias("feed"), "poll_id")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-    )
+    polls = pages.groupBy(F.lower("feed_org").alias("feed"), "poll_id").agg(F.min("fetched_at").alias("fetched_at"))
     w = Window.partitionBy("feed").orderBy("poll_id")
     prev = polls.select("feed", "poll_id", F.lag("fetched_at").over(w).alias("prev_fetched_at"))
     first = (
@@ -206,9 +202,7 @@ def ingest_latency(pages: DataFrame, accuracy: int = 1_000_000) -> DataFrame:
 def quarantine_summary(pages: DataFrame) -> DataFrame:
     """Set-aside events per lower-cased feed, failing check and UTC fetch day: events,
     distinct pages holding them, and the fetch time range. Tracks landing quality."""
-    bad = feed.quarantine(feed.scan_full(pages)).join(
-        feed.distinct_pages(pages).select("poll_id", "page", "fetched_at"), ["poll_id", "page"]
-    )
+    bad = feed.quarantine(feed.scan_full(pages), carry=("fetched_at",))
     return bad.groupBy(F.lower("feed_org").alias("feed"), "reason", utc_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.countDistinct("poll_id", "page").alias("pages"),

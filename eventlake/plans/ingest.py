@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +33,33 @@ DEFAULT_ORG = "Microsoft"  # organization ingested when a run names none
 
 @dataclass
 class Batch:
-    """Everything one run derives before writing."""
+    """Everything one run derives before writing. What reads the pages' events is derived
+    when it is asked for."""
 
     starts: DataFrame  # starting cursor per request
     request_pages: DataFrame  # page-level cut-off per request
     polls: DataFrame  # poll-level cut-off per request
-    rows: DataFrame  # kept valid events, projected and labelled, before dedup
-    batch: DataFrame  # one row per id
-    invalid: DataFrame  # invalid events on kept pages
+    pages: DataFrame  # landed pages
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Kept valid events, projected and labelled, each occurrence once."""
+        return self._kept_rows(distinct=True)
+
+    @cached_property
+    def batch(self) -> DataFrame:
+        """One row per id. Landed copies of a page give identical candidate rows, which this
+        reduction collapses, so the copies need not be found first."""
+        return dedup_batch(self._kept_rows(distinct=False))
+
+    @cached_property
+    def invalid(self) -> DataFrame:
+        """Invalid events on kept pages."""
+        return feed.kept_invalid(self.request_pages)
+
+    def _kept_rows(self, distinct: bool) -> DataFrame:
+        valid = feed.kept_events(self.pages, self.polls, distinct).where("valid")
+        return feed.project(valid, keep=("org_rank", "poll_id", "page", "pos", "org")).select("org_rank", "poll_id", "page", "pos", *TABLE_COLUMNS)
 
 
 def plan_batch(
@@ -50,6 +70,7 @@ def plan_batch(
     aliases: Mapping[str, str] | None = None,
     stable=None,
     saved_starts: DataFrame | None = None,
+    list_ids: bool = False,
 ) -> Batch:
     """Derive the batch of one incremental run without writing anything.
 
@@ -57,14 +78,15 @@ def plan_batch(
     first landed poll is read whole. `stable`, when given, materializes the page
     summaries and poll cut-offs (small: one row per page and per poll), so the landed
     pages are scanned once for the cut-off and once for the kept events. `saved_starts`
-    (feed_org, cursor_id) are the cursors that a stopped run began with; they hold for
-    its requests whatever that run has written since.
+    (feed_org, cursor_id) are the cursors that stopped runs began with; they hold for
+    their requests whatever those runs have written since. With `list_ids`, each request
+    page lists its valid events (see `feed.page_summary`).
     """
     starts = cur.resolve(requests, log, table, aliases, fallback_only=True)
     if saved_starts is not None:
         saved = saved_starts.select("feed_org", F.col("cursor_id").alias("begun_at"), F.lit(True).alias("begun"))
         starts = starts.join(saved, "feed_org", "left").withColumn("cursor_id", F.when(F.col("begun"), F.col("begun_at")).otherwise(F.col("cursor_id"))).drop("begun", "begun_at")
-    summary = feed.page_summary(pages)
+    summary = feed.page_summary(pages, list_ids)
     if stable is not None:
         summary = stable(summary)
     req_pages, polls = feed.poll_cutoffs(pages, requests, starts.select("org_rank", "cursor_id"), aliases, summary=summary)
@@ -72,16 +94,7 @@ def plan_batch(
         polls = stable(polls)
         # Re-derive the kept flags from the materialized polls rather than the cut-off plan.
         req_pages = feed.flag_kept(feed.match_requests(summary, feed.requests_with_labels(requests, aliases)), polls)
-
-    def kept_rows(distinct: bool) -> DataFrame:
-        conformed = feed.kept_events(pages, polls, distinct)
-        rows = feed.project(conformed.where("valid"), keep=("org_rank", "poll_id", "page", "pos", "org"))
-        return rows.select("org_rank", "poll_id", "page", "pos", *TABLE_COLUMNS)
-
-    # Identical landed copies of a page give identical candidate rows, which the per-id
-    # reduction collapses; so the batch skips dropping page copies (no shuffle or sort of
-    # the events lists), while `rows`, for reports, holds each occurrence once.
-    return Batch(starts, req_pages, polls, kept_rows(True), dedup_batch(kept_rows(False)), feed.kept_invalid(req_pages))
+    return Batch(starts, req_pages, polls, pages)
 
 
 def plan_full_batch(
@@ -116,21 +129,23 @@ def ingest(
         raise tbl.TableExistsError(store.table)
     log = store.read_cursor_log(spark)
     table = store.read(spark) if exists else None
-    stopped = tbl.unfinished_run(spark, store)
-    plan = plan_batch(pages, requests, log, table, aliases, lambda df: _stable(spark, df), tbl.read_starts(spark, stopped) if stopped else None)
+    stopped = tbl.stopped_runs(spark, store)
+    # Of several stopped runs for one feed, the earliest began with the lowest cursor or none.
+    begun = reduce(DataFrame.unionAll, stopped.values()).groupBy("feed_org").agg(F.min_by("cursor_id", F.coalesce("cursor_id", F.lit(-1))).alias("cursor_id")) if stopped else None
+    plan = plan_batch(pages, requests, log, table, aliases, lambda df: _stable(spark, df), begun)
     batch = _stable(spark, plan.batch)
     new_cursors = cur.new_log_rows(plan.polls)
-    if stopped:  # it may have appended its cursors
+    if stopped:  # they may have appended their cursors
         new_cursors = new_cursors.join(log, ["feed_org", "latest_id", "poll_id"], "left_anti")
     new_cursors = _stable(spark, new_cursors)
-    run = stopped or tbl.begin_run(spark, store, plan.starts)
+    run = tbl.begin_run(spark, store, plan.starts)
     if exists:
         tbl.upsert(spark, store, batch)
     else:
         tbl.create(spark, store, batch)
     tbl.set_aside(spark, store, plan.invalid)
     tbl.append_cursors(spark, store, new_cursors)
-    tbl.finish_run(spark, run)
+    tbl.finish_run(spark, run, stopped)
     plan.batch = batch
     return plan
 

@@ -8,6 +8,10 @@ run changed them and wherever a run stopped.
 
 from __future__ import annotations
 
+import re
+from datetime import date
+from hashlib import blake2b
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +51,13 @@ def read_summary(spark: SparkSession, store: EventStore) -> DataFrame:
 
 def changed_dates(spark: SparkSession, store: EventStore) -> dict:
     """Dates whose table files are not those that the summary was computed from, with the
-    digest of their present files (None where no row is left). The calendar bounds them."""
-    files = store.read(spark).select("date", F.col("_metadata.file_name").alias("file")).distinct()
-    current = dict(files.groupBy("date").agg(F.bit_xor(F.xxhash64("file"))).collect())
+    digest of their present files (None where none is left). Only file names are listed; the
+    calendar bounds the dates."""
+    current: dict = {}
+    for file in store.read(spark).inputFiles():
+        if dated := re.search(r"/date=(\d{4}-\d\d-\d\d)/([^/]+)$", file):
+            day = date.fromisoformat(dated[1])
+            current[day] = current.get(day, 0) ^ int.from_bytes(blake2b(dated[2].encode(), digest_size=8).digest(), "big", signed=True)
     before = dict(_stored(spark, store).select("date", "made_from").distinct().collect())
     return {day: current.get(day) for day in sorted(current.keys() | before.keys()) if current.get(day) != before.get(day)}
 

@@ -3,25 +3,31 @@
 Layout under the root:
     org_events/   the table, one folder per date value
     cursors/      the append-only cursor log
-    _runs/        the starting cursors of each ingest run, saved before its first write
+    _runs/        the starting cursors of ingest runs that have not finished
     quarantine/   landed events set aside by validation
     daily_summary/  a summary by date, see plans/summary.py
     _staging/     one folder per upsert, holding the rewritten partitions
+    _creating     marks a table whose first write has not finished
+
+A new table is written in one go; a marker beside it tells that it is not complete yet, and
+as long as the marker stands there is no table, so a rerun writes it again.
 
 An upsert rewrites only the date partitions it touches. It first stages the new content
 of those partitions with their date list (the list written last marks the staging as
-complete), then copies the staging into the table with dynamic partition overwrite and
-empties the touched dates that end up without rows. A run that finds a complete,
-uncommitted staging left by an interrupted run applies it before doing anything else,
-so a rerun after a stop at any step leaves the same table. One writer at a time.
+complete), then copies the staged files into the table with dynamic partition overwrite and
+empties the touched dates that end up without rows. Rows are shuffled once, when they are
+staged: the copy keeps their layout. A run that finds a complete, uncommitted staging left
+by an interrupted run applies it before doing anything else, so a rerun after a stop at any
+step leaves the same table. One writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schema import TABLE, TABLE_COLUMNS
@@ -32,6 +38,11 @@ _DATES_FILE = "_dates"
 _FINISHED = "_FINISHED"
 _COMMITTED = "_COMMITTED"
 
+# Bloom filters let a lookup of single ids skip row groups whose id range holds them.
+_ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+ID_RANGES = 20  # ranges of ids that a lookup pushes to the table's scan
+_CELLS = 1_000
+
 
 class TableExistsError(RuntimeError):
     pass
@@ -68,8 +79,12 @@ class EventStore:
     def runs(self) -> str:
         return f"{self.root.rstrip('/')}/_runs"
 
+    @property
+    def creating(self) -> str:
+        return f"{self.root.rstrip('/')}/_creating"
+
     def exists(self, spark: SparkSession) -> bool:
-        return storage.exists(spark, self.table)
+        return storage.exists(spark, self.table) and not storage.exists(spark, self.creating)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.table)
@@ -93,15 +108,32 @@ def create(spark: SparkSession, store: EventStore, rows: DataFrame) -> None:
     """Write rows as a new table, one folder per date value; fail if the table exists."""
     if store.exists(spark):
         raise TableExistsError(store.table)
-    _replace(spark, store, [], rows)  # staged, so that a run stopped half-way is completed by the next
+    storage.touch(spark, store.creating)
+    _write(_layout(rows), store.table, replace="static")
+    storage.delete_own(spark, store.creating)
 
 
-def unfinished_run(spark: SparkSession, store: EventStore) -> str | None:
-    """Folder of a run that saved its starting cursors and stopped before its end."""
+def _write(laid_out: DataFrame, path: str, replace: str = "dynamic") -> None:
+    """Write rows by date as they are dealt out, in place of the same dates (`dynamic`) or of
+    all that the path holds (`static`)."""
+    writer = laid_out.write.mode("overwrite").options(**_ID_FILTERS)
+    writer.option("partitionOverwriteMode", replace).partitionBy("date").parquet(path)
+
+
+def _starts(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema("feed_org string, cursor_id bigint").parquet(f"{run}/starts")
+
+
+def stopped_runs(spark: SparkSession, store: EventStore) -> dict[str, DataFrame]:
+    """Runs that saved their starting cursors and stopped before their end: folder -> the
+    starting cursors (feed_org, cursor_id) of requests that no later run has finished."""
+    found = {}
     for run in storage.list_children(spark, store.runs):
         if storage.exists(spark, f"{run}/starts/_SUCCESS") and not storage.exists(spark, f"{run}/{_FINISHED}"):
-            return run
-    return None
+            found[run] = _starts(spark, run)
+            if storage.exists(spark, f"{run}/done"):
+                found[run] = found[run].join(spark.read.schema("feed_org string").parquet(f"{run}/done"), "feed_org", "left_anti")
+    return found
 
 
 def begin_run(spark: SparkSession, store: EventStore, starts: DataFrame) -> str:
@@ -111,12 +143,15 @@ def begin_run(spark: SparkSession, store: EventStore, starts: DataFrame) -> str:
     return run
 
 
-def read_starts(spark: SparkSession, run: str) -> DataFrame:
-    return spark.read.schema("feed_org string, cursor_id bigint").parquet(f"{run}/starts")
-
-
-def finish_run(spark: SparkSession, run: str) -> None:
-    storage.touch(spark, f"{run}/{_FINISHED}")
+def finish_run(spark: SparkSession, run: str, stopped: dict[str, DataFrame]) -> None:
+    """Retire a run, and of stopped runs the requests that it has made up for."""
+    own = _starts(spark, run).select("feed_org")
+    for other, left in stopped.items():
+        if left.join(own, "feed_org", "left_anti").isEmpty():
+            storage.touch(spark, f"{other}/{_FINISHED}")
+        elif not (made_up := left.join(own, "feed_org", "left_semi").select("feed_org")).isEmpty():
+            made_up.hint("rebalance").write.mode("append").parquet(f"{other}/done")
+    storage.delete_own(spark, run)
 
 
 def append_cursors(spark: SparkSession, store: EventStore, rows: DataFrame) -> None:
@@ -144,13 +179,7 @@ def set_aside(spark: SparkSession, store: EventStore, invalid: DataFrame) -> Non
 def _commit(spark: SparkSession, store: EventStore, stage: str) -> None:
     dates = [r[0] for r in spark.read.schema("date date").parquet(f"{stage}/{_DATES_FILE}").collect()]
     staged = read_table(spark, f"{stage}/data")
-    (
-        _layout(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(store.table)
-    )
+    _write(staged, store.table)
     with_rows = {r[0] for r in staged.select("date").distinct().collect()}
     empty = spark.createDataFrame([], TABLE).drop("date")
     for day in sorted(set(dates) - with_rows):
@@ -174,18 +203,37 @@ def recover(spark: SparkSession, store: EventStore) -> int:
 
 def rewrite_dates(spark: SparkSession, store: EventStore, dates: list, new_rows: DataFrame) -> None:
     """Replace the content of the given date partitions with `new_rows` (staged first)."""
-    if dates:
-        _replace(spark, store, dates, new_rows)
-
-
-def _replace(spark: SparkSession, store: EventStore, dates: list, new_rows: DataFrame) -> None:
+    if not dates:
+        return
     stage = f"{store.staging}/{uuid.uuid4().hex}"
-    _layout(new_rows).write.mode("errorifexists").partitionBy("date").parquet(f"{stage}/data")
+    _write(_layout(new_rows), f"{stage}/data")
     spark.createDataFrame([(d,) for d in dates], "date date").repartition(1).write.parquet(f"{stage}/{_DATES_FILE}")
     _commit(spark, store, stage)
     storage.delete_own(spark, stage)
 
 
+def id_ranges(ids: DataFrame, most: int = ID_RANGES) -> list[tuple[int, int]]:
+    """At most `most` ranges that hold all values of the column `id`, without its widest gaps.
+
+    A batch is mostly new ids and a few old ones of late events. Its ranges, pushed to the
+    scan, let the table's row groups in between be skipped.
+    """
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return []
+    cell = F.expr(f"(id - {low}) div {(high - low) // _CELLS + 1}")
+    cells = sorted(tuple(r) for r in ids.groupBy(cell.alias("cell")).agg(F.min("id").alias("low"), F.max("id").alias("high")).select("low", "high").collect())
+    gaps = sorted(range(1, len(cells)), key=lambda i: cells[i - 1][1] - cells[i][0])[: most - 1]
+    cuts = [0, *sorted(gaps), len(cells)]
+    return [(cells[a][0], cells[b - 1][1]) for a, b in zip(cuts, cuts[1:])]
+
+
+def in_ranges(ranges: list[tuple[int, int]]) -> Column:
+    """Whether `id` lies in one of the ranges."""
+    tests = [F.col("id") == low if low == high else F.col("id").between(low, high) for low, high in ranges]
+    return reduce(Column.__or__, tests, F.lit(False))
+
+
 def upsert(spark: SparkSession, store: EventStore, batch: DataFrame) -> list:
     """Upsert a batch holding one row per id; returns the rewritten dates.
 
@@ -199,12 +247,10 @@ def upsert(spark: SparkSession, store: EventStore, batch: DataFrame) -> list:
         return [r[0] for r in batch.select("date").distinct().collect()]
     target = store.read(spark)
     batch_ids = batch.select("id")
-    # The id range of the batch is pushed to the scan: Parquet row-group statistics on
-    # id skip the (typically older) groups that cannot hold a batch id.
-    low, high = batch.agg(F.min("id"), F.max("id")).first()
-    if low is None:
+    ranges = id_ranges(batch_ids)
+    if not ranges:
         return []
-    candidates = target.select("id", "date").where(F.col("id").between(low, high))
+    candidates = target.select("id", "date").where(in_ranges(ranges))
     stored_dates = candidates.join(batch_ids, "id", "left_semi").select("date")
     dates = sorted(r[0] for r in batch.select("date").union(stored_dates).distinct().collect())
     if not dates:

@@ -111,6 +111,32 @@ def test_dedupe_keeps_one_row_per_id_and_rewrites_only_repeated_dates(spark, scr
     assert _files_in(os.path.join(store.table, "date=2024-01-03")) == untouched
 
 
+def test_id_ranges_leave_out_the_widest_gaps(spark):
+    def ranges(ids, most):
+        return tbl.id_ranges(spark.createDataFrame([(i,) for i in ids], "id long"), most)
+
+    assert ranges([], 3) == []
+    assert ranges([7, 7], 3) == [(7, 7)]
+    ids = [5, 900_000, *range(10**12, 10**12 + 50), 2 * 10**12]
+    assert ranges(ids, 3) == [(5, 900_000), (10**12, 10**12 + 49), (2 * 10**12, 2 * 10**12)]
+    assert ranges(ids, 1) == [(5, 2 * 10**12)]
+
+
+def test_rows_are_shuffled_once_for_an_upsert(spark, scratch, monkeypatch):
+    store, plans = tbl.EventStore(scratch), []
+    real = tbl._write
+
+    def write(rows, path, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        real(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(tbl, "_write", write)
+    tbl.create(spark, store, _df(spark, [_row(1, 1), _row(2, 2)]))
+    tbl.upsert(spark, store, _df(spark, [_row(2, 3), _row(3, 1)]))
+    dealt = [plan.count("REBALANCE_PARTITIONS") for plan in plans]
+    assert dealt == [1, 1, 0] and "Exchange" not in plans[2]  # create; stage, copy
+
+
 def test_date_range_reads_only_partitions_in_range(spark, scratch):
     store = tbl.EventStore(scratch)
     tbl.create(spark, store, _df(spark, [_row(1, 1), _row(2, 2), _row(3, 3)]))
