@@ -58,6 +58,17 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.request_coverage(inputs.requests(), inputs.pages(), inputs.cursors(), inputs.table())
 
 
+def archive_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived event as the feeds showed it one day after it happened."""
+    inputs = Inputs(spark, data_dir)
+    return pushes.state_as_of(inputs.archive(), inputs.pages())
+
+
+def release_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every release with the commits and contributors since the release before."""
+    return pushes.release_notes(Inputs(spark, data_dir).archive())
+
+
 # --- stored table -----------------------------------------------------------------------
 
 

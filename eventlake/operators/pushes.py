@@ -2,30 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.events import utc_date
 from eventlake.operators import feed
 from eventlake.operators.feed import LANDED_EVENTS_SQL, TYPE_NAME_SQL
+from eventlake.sources.tables import distinct_archive
 
 PUSH = "PushEvent"
-_PAYLOAD = "ref string, commits array<struct<sha: string, message: string>>, broken string"
+RELEASE = "ReleaseEvent"
+_PAYLOAD = "array<struct<ref: string, commits: array<struct<sha: string, message: string>>, end: bigint>>"
 
 
-def commit_log(archive: DataFrame) -> DataFrame:
-    """One row per repository and commit: message, branch, pusher, push_id and pushed_at of
-    its first push there (by time, id and place in the push), and its number of pushes.
-    Payloads that are no valid JSON and commits without a sha give nothing."""
-    pushed = archive.where(F.col("type") == PUSH).dropDuplicates(["id"])
-    payload = F.from_json("payload", _PAYLOAD, {"columnNameOfCorruptRecord": "broken"}).alias("p")
-    commits = pushed.select("repo_name", "id", "actor_login", "created_at", payload).where("p.broken is null")
-    commits = commits.select("repo_name", "id", "actor_login", "created_at", "p.ref", F.posexplode("p.commits").alias("pos", "c")).where("c.sha is not null")
-    values = F.struct(F.col("c.message").alias("message"), F.regexp_replace("ref", "^refs/heads/", "").alias("branch"), F.col("actor_login").alias("pusher"), F.col("id").alias("push_id"), F.col("created_at").alias("pushed_at"))
-    per_push = commits.groupBy("repo_name", F.col("c.sha").alias("sha"), "id").agg(F.min_by(values, "pos").alias("v"))
+def _payload() -> Column:
+    """The push's payload, null unless it is one JSON value and nothing else.
+
+    The parser stops at the end of a value, whatever follows. So the payload is parsed as the
+    first of two elements, the second of which holds the event's id.
+    """
+    both = F.concat(F.lit("["), "payload", F.lit(',{"end":'), F.col("id").cast("string"), F.lit("}]"))
+    parsed = F.from_json(both, _PAYLOAD, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["end"] == F.col("id")), F.get(parsed, F.lit(0)))
+
+
+def first_pushes(archive: DataFrame) -> DataFrame:
+    """One row per repository and commit: message, branch, pusher, push_id, pushed_at and place
+    (in the push) of its first push there, by time, id and place, and its number of pushes.
+    Payloads that are no valid JSON and commits without a sha give nothing. Identical rows
+    collapse when commits are grouped by push, so payloads are never shuffled."""
+    pushed = archive.where(F.col("type") == PUSH).select("repo_name", "id", "actor_login", "created_at", _payload().alias("p"))
+    commits = pushed.select("repo_name", "id", "actor_login", "created_at", "p.ref", F.posexplode("p.commits").alias("place", "c")).where("c.sha is not null")
+    values = F.struct(F.col("c.message").alias("message"), F.regexp_replace("ref", "^refs/heads/", "").alias("branch"), F.col("actor_login").alias("pusher"), F.col("id").alias("push_id"), F.col("created_at").alias("pushed_at"), "place")
+    per_push = commits.groupBy("repo_name", F.col("c.sha").alias("sha"), "id").agg(F.min_by(values, "place").alias("v"))
     first = F.min_by("v", F.struct("v.pushed_at", "v.push_id")).alias("v")
     return per_push.groupBy("repo_name", "sha").agg(first, F.count(F.lit(1)).alias("pushes")).select("repo_name", "sha", "v.*", "pushes")
 
 
+def commit_log(archive: DataFrame) -> DataFrame:
+    """The commits of all repositories with their first push and number of pushes."""
+    return first_pushes(archive).drop("place")
+
+
+def release_notes(archive: DataFrame) -> DataFrame:
+    """Per release its commits since the release before: their number, distinct pushers in
+    order, and messages by time, push and place.
+
+    A commit goes into its repository's next release. That is looked for among the releases of
+    the same UTC day first; else it is the first release of the next day that has one. So a
+    repository with very many commits is sorted day by day, in many tasks.
+    """
+    releases = distinct_archive(archive.where(F.col("type") == RELEASE)).select("repo_name", "id", F.col("created_at").alias("at"), utc_date("created_at").alias("day"))
+    commits = first_pushes(archive).withColumn("day", utc_date("pushed_at"))
+    days = releases.groupBy("repo_name", "day").agg(F.min(F.struct("at", "id"))["id"].alias("first_release"))
+    # At one time, commits come before releases and releases go by id.
+    both = commits.select("repo_name", "day", F.col("pushed_at").alias("at"), F.lit(None).cast("bigint").alias("id"), F.struct("pusher", "message", "pushed_at", "push_id", "place").alias("commit"))
+    both = both.unionByName(releases, allowMissingColumns=True)
+    later = Window.partitionBy("repo_name", "day").orderBy("at", F.asc_nulls_first("id")).rowsBetween(0, Window.unboundedFollowing)
+    placed = both.withColumn("release_id", F.first("id", ignorenulls=True).over(later)).where("commit is not null")
+    commit_days = placed.where("release_id is null").select("repo_name", "day").distinct()
+    following = Window.partitionBy("repo_name").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    nexts = days.join(commit_days, ["repo_name", "day"], "full").withColumn("next_release", F.first("first_release", ignorenulls=True).over(following)).drop("first_release")
+    placed = placed.join(nexts, ["repo_name", "day"], "left").withColumn("release_id", F.coalesce("release_id", "next_release"))
+    listed = placed.where("release_id is not null").groupBy("release_id").agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.array_sort(F.collect_set("commit.pusher")).alias("contributors"),
+        F.array_sort(F.collect_list(F.when(F.col("commit.message").isNotNull(), F.struct("commit.pushed_at", "commit.push_id", "commit.place", "commit.message")))).alias("notes"),
+    )
+    nothing = F.array().cast("array<string>")
+    return releases.withColumnRenamed("id", "release_id").join(listed, "release_id", "left").select(
+        "release_id", "repo_name", F.col("at").alias("released_at"), F.coalesce("commits", F.lit(0)).cast("long").alias("commits"),
+        F.coalesce("contributors", nothing).alias("contributors"), F.coalesce(F.col("notes.message"), nothing).alias("notes"),
+    )
+
+
+def state_as_of(archive: DataFrame, pages: DataFrame, hours: int = 24) -> DataFrame:
+    """Each archived event with the repository and user that the feeds showed for it `hours`
+    after it happened: those of its newest occurrence fetched until then, null without one.
+
+    Both sides meet by event id, so no repository or organization is gathered in one task.
+    """
+    events = archive.groupBy("id").agg((F.min("created_at") + F.expr(f"INTERVAL {hours} HOURS")).alias("as_of"))
+    landed = feed.valid_events(feed.flatten_pages(pages)).select(F.col("event_id").alias("id"), "fetched_at", "poll_id", "page", "pos", F.col("repo_name").alias("repository"), F.col("actor_login").alias("user"))
+    seen = events.join(landed, (events.id == landed.id) & (landed.fetched_at <= events.as_of), "left").drop(landed.id)
+    newest = F.struct("poll_id", -F.col("page"), -F.col("pos"))
+    state = F.max_by(F.struct(F.col("poll_id").alias("from_poll"), "repository", "user"), newest).alias("s")
+    return seen.groupBy("id", "as_of").agg(state).select("id", "as_of", "s.*")
+
+
 def bus_factor(archive: DataFrame, labels: DataFrame) -> DataFrame:
     """Per repository its pushes by people, the people, the fewest of them that made half of
     the pushes, and the largest share of one. Accounts labelled as bots are left out."""
@@ -69,6 +133,36 @@ SELECT repo_name, CAST(any_value(pushes) AS BIGINT) AS pushes, count(*) AS peopl
 FROM r GROUP BY repo_name
 """
 
+RELEASE_NOTES_SQL = """
+WITH p AS (
+  SELECT DISTINCT repo_name, id, actor_login, created_at, json_extract(payload, '$.commits[*]') AS commits
+  FROM event_archive WHERE type = 'PushEvent' AND json_valid(payload)
+), c AS (
+  SELECT repo_name, id, actor_login, created_at, unnest(commits) AS c, generate_subscripts(commits, 1) AS place FROM p
+), f AS (
+  SELECT repo_name, actor_login AS pusher, created_at AS pushed_at, id AS push_id, place, c->>'$.message' AS message
+  FROM c WHERE c->>'$.sha' IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY repo_name, c->>'$.sha' ORDER BY created_at, id, place) = 1
+), r AS (
+  SELECT DISTINCT id, repo_name, created_at FROM event_archive WHERE type = 'ReleaseEvent'
+), placed AS (
+  SELECT f.*, (SELECT arg_min(r.id, (r.created_at, r.id)) FROM r WHERE r.repo_name = f.repo_name AND r.created_at >= f.pushed_at) AS release_id FROM f
+)
+SELECT r.id AS release_id, r.repo_name, r.created_at AS released_at, count(p.push_id) AS commits,
+       coalesce(list_sort(list(DISTINCT p.pusher) FILTER (p.pusher IS NOT NULL)), []) AS contributors,
+       coalesce(list(p.message ORDER BY p.pushed_at, p.push_id, p.place) FILTER (p.message IS NOT NULL), []) AS notes
+FROM r LEFT JOIN placed p ON p.release_id = r.id GROUP BY ALL
+"""
+
+STATE_AS_OF_SQL = (
+    LANDED_EVENTS_SQL
+    + """, a AS (SELECT DISTINCT id, created_at + INTERVAL 24 HOUR AS as_of FROM event_archive)
+SELECT a.id, a.as_of, arg_max_null(v.poll_id, (v.poll_id, -v.page, -v.pos)) AS from_poll,
+       arg_max_null(v.repo_name, (v.poll_id, -v.page, -v.pos)) AS repository, arg_max_null(v.actor_login, (v.poll_id, -v.page, -v.pos)) AS "user"
+FROM a LEFT JOIN valid v ON v.event_id = a.id AND v.fetched_at <= a.as_of GROUP BY a.id, a.as_of
+"""
+)
+
 EVENT_HISTORY_SQL = (
     LANDED_EVENTS_SQL
     + """, seen AS (

@@ -16,6 +16,10 @@ def test_commit_log_takes_the_first_push(spark):
         _push(1, "o/r", '{"ref": "refs/heads/main", "commits": [{"sha": "a", "message": " é\\n"}, {"sha": "a", "message": "x"}, {"sha": null}]}'),
         _push(1, "o/r", '{"ref": "refs/heads/main", "commits": [{"sha": "a", "message": " é\\n"}, {"sha": "a", "message": "x"}, {"sha": null}]}'),
         _push(3, "o/r", "{broken"),
+        _push(6, "o/r", "{'commits': [{'sha': 'a'}]}"),
+        _push(7, "o/r", '{"commits": [{"sha": "a"}]} and more'),
+        _push(8, "o/r", '{"commits": [{"sha": "a"}]}]'),
+        _push(9, "o/r", '{"commits": [{"sha": "a"}]}, {"commits": []}'),
         _push(4, "o/r", "{}"),
         _push(5, "o/r", '{"commits": [{"sha": "b"}]}', kind="OtherEvent"),
     ]
@@ -23,6 +27,16 @@ def test_commit_log_takes_the_first_push(spark):
     assert row[:6] == ("o/r", "a", " é\n", "main", "ann", 1) and row.pushes == 2
 
 
+def test_a_release_takes_the_commits_up_to_its_time(spark):
+    """Made-up pushes: at the release's own second, a day before it, and after the last one."""
+    commit = lambda sha: f'{{"commits": [{{"sha": "{sha}", "message": "{sha}"}}]}}'
+    rows = [_push(5, "o/r", commit("same time")), _push(3, "o/r", commit("first"), None), _push(9, "o/r", commit("too late")), _push(4, "o/other", commit("no release"))]
+    rows += [_push(i, "o/r", "{}", kind="ReleaseEvent") for i in (5, 5, 4)] + [_push(1, "o/empty", "{}", kind="ReleaseEvent")]
+    rows += [(20, "PushEvent", "bob", "o/r", "org", dt.datetime(2024, 2, 1), commit("days before"))]
+    found = {tuple(r) for r in pushes.release_notes(spark.createDataFrame(rows, ARCHIVE)).selectExpr("release_id", "commits", "array_join(contributors, ',')", "array_join(notes, ',')").collect()}
+    assert found == {(4, 2, "bob", "days before,first"), (5, 1, "ann", "same time"), (1, 0, "", "")}
+
+
 def test_archive_gaps_tell_skipped_from_never_landed(spark):
     archive = spark.createDataFrame([_push(i, "org/r", "{}") for i in (1, 2, 3)], ARCHIVE)
     event = ("2", "PushEvent", ("org/r",), ("ann",), "2024-03-01T00:00:02Z")

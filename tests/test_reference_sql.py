@@ -51,6 +51,8 @@ PAIRS = [
     (rj.feed_latency_trend, quality.FEED_LATENCY_TREND_SQL),
     (rj.repo_bus_factor, pushes.REPO_BUS_FACTOR_SQL),
     (rj.event_history, pushes.EVENT_HISTORY_SQL),
+    (rj.archive_state_as_of, pushes.STATE_AS_OF_SQL),
+    (rj.release_notes, pushes.RELEASE_NOTES_SQL),
 ]
 
 
