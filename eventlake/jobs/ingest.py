@@ -10,7 +10,7 @@ from eventlake.jobs.inputs import Inputs
 from eventlake.operators import cursors as cur
 from eventlake.operators import feed, merge, quality
 from eventlake.plans import ingest as ing
-from eventlake.plans import summary
+from eventlake.plans import repair, summary
 from eventlake.plans import table as tbl
 from eventlake.schema import TABLE_COLUMNS
 from eventlake.session import fresh_folder, materialize
@@ -312,6 +312,14 @@ def table_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spark)
 
 
+def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the table with current repository names and right dates, each row once."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.seeded_store("repair", with_cursors=False)
+    repair.repair(spark, store, inputs.pages())
+    return store.read(spark)
+
+
 def org_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows of one organization by exact equality with its stored label."""
     table = Inputs(spark, data_dir).table()

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.jobs.inputs import Inputs
-from eventlake.operators import activity, archive, graph, learn, pushes, quality, suggest
+from eventlake.operators import activity, archive, graph, learn, pushes, quality, suggest, trends
 
 
 # --- landed pages -----------------------------------------------------------------------
@@ -64,6 +64,22 @@ def archive_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return pushes.state_as_of(inputs.archive(), inputs.pages())
 
 
+def contributor_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, watchers that became forkers and contributors within 30 days."""
+    return trends.contributor_funnel(Inputs(spark, data_dir).archive())
+
+
+def volume_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting levels of each organization's daily event volume."""
+    return trends.volume_levels(Inputs(spark, data_dir).archive())
+
+
+def repos_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of repositories that at least five of the same people work in."""
+    inputs = Inputs(spark, data_dir)
+    return graph.repos_used_together(inputs.archive(), inputs.labels())
+
+
 def release_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every release with the commits and contributors since the release before."""
     return pushes.release_notes(Inputs(spark, data_dir).archive())
@@ -87,6 +103,11 @@ def org_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.org_daily_activity(Inputs(spark, data_dir).table())
 
 
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity by organization, type and date, with every subtotal."""
+    return activity.activity_cube(Inputs(spark, data_dir).table())
+
+
 def type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each event type per stored organization."""
     return activity.type_mix(Inputs(spark, data_dir).table())

@@ -17,6 +17,18 @@ def org_daily_activity(table: DataFrame) -> DataFrame:
     )
 
 
+def activity_cube(table: DataFrame) -> DataFrame:
+    """Distinct events, users and repositories for every combination of organization, type and
+    stored date and all their subtotals; a column that a subtotal leaves out is null.
+
+    Values that repeat within a combination are dropped by the first of the two aggregations
+    of a distinct count, before the totals of few groups are made.
+    """
+    return table.cube("org", "type", "date").agg(
+        F.countDistinct("id").alias("events"), F.countDistinct("user").alias("users"), F.countDistinct("repository").alias("repositories")
+    )
+
+
 def type_mix(table: DataFrame) -> DataFrame:
     """Share of each event type among an organization's distinct events."""
     triples = table.select("org", "type", "id").distinct()
@@ -87,6 +99,11 @@ def org_repo_churn(table: DataFrame) -> DataFrame:
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
+ACTIVITY_CUBE_SQL = """
+SELECT org, type, date, count(DISTINCT id) AS events, count(DISTINCT "user") AS users, count(DISTINCT repository) AS repositories
+FROM org_events GROUP BY CUBE (org, type, date)
+"""
+
 ORG_DAILY_ACTIVITY_SQL = """
 SELECT org, date, count(DISTINCT id) AS events, count(DISTINCT "user") AS users, count(DISTINCT repository) AS repositories
 FROM org_events GROUP BY org, date

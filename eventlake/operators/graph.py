@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.session import materialize, shuffle_partitions
+from eventlake.sources.scratch import stored
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-7  # stop when no score moves by more than this, relative
@@ -124,3 +125,39 @@ def pagerank(
     return actors.select(F.lit("actor").alias("kind"), F.col("actor").alias("node"), "score").unionByName(
         repos.select(F.lit("repo").alias("kind"), F.col("repo").alias("node"), "score")
     )
+
+
+def repos_used_together(archive: DataFrame, labels: DataFrame, least: int = 5) -> DataFrame:
+    """Pairs of repositories in which at least `least` of the same people work: their number,
+    its share of either repository's people, and how far it exceeds chance (lift). Accounts
+    labelled as bots are left out.
+
+    A repository with fewer people can't be in a pair, so it is dropped before people's
+    repositories are paired. Each pair is added up where it arises before it is shuffled.
+    """
+    bots = labels.where("is_bot").select("actor_login")
+    works = archive.where("actor_login is not null").select("actor_login", "repo_name").distinct().join(bots, "actor_login", "left_anti")
+    works = stored(works, "people")
+    everyone = works.select("actor_login").distinct().count()
+    sizes = stored(works.groupBy("repo_name").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least), "repositories")
+    busy = works.join(sizes, "repo_name", "left_semi")
+    pairs = busy.withColumnRenamed("repo_name", "repo_a").join(busy.withColumnRenamed("repo_name", "repo_b"), "actor_login").where("repo_a < repo_b")
+    people = pairs.groupBy("repo_a", "repo_b").agg(F.count(F.lit(1)).alias("people")).where(F.col("people") >= least)
+    for side in ("a", "b"):
+        people = people.join(sizes.toDF(f"repo_{side}", f"size_{side}"), f"repo_{side}")
+    return people.select(
+        "repo_a", "repo_b", "people", (F.col("people") / F.col("size_a")).alias("share_a"), (F.col("people") / F.col("size_b")).alias("share_b"),
+        (F.col("people") * F.lit(float(everyone)) / (F.col("size_a") * F.col("size_b"))).alias("lift"),
+    )
+
+
+REPOS_USED_TOGETHER_SQL = """
+WITH w AS (SELECT DISTINCT actor_login, repo_name FROM event_archive
+           WHERE actor_login IS NOT NULL AND actor_login NOT IN (SELECT actor_login FROM actor_labels WHERE is_bot)),
+n AS (SELECT repo_name, count(*) AS size FROM w GROUP BY 1),
+p AS (SELECT a.repo_name AS repo_a, b.repo_name AS repo_b, count(*) AS people
+      FROM w a JOIN w b ON a.actor_login = b.actor_login AND a.repo_name < b.repo_name GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT repo_a, repo_b, people, people / a.size AS share_a, people / b.size AS share_b,
+       people * (SELECT count(DISTINCT actor_login) FROM w) / (a.size * b.size) AS lift
+FROM p JOIN n a ON a.repo_name = repo_a JOIN n b ON b.repo_name = repo_b
+"""

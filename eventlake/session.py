@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,19 @@ def build_session(master: str = "local[*]", app: str = "eventlake", **conf: str)
     return builder.getOrCreate()
 
 
+@lru_cache
+def _ship(context) -> None:
+    package = Path(__file__).parent
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="eventlake-"))
+    context.addPyFile(shutil.make_archive(f"{folder}/eventlake", "zip", package.parent, package.name))
+
+
+def share_library(spark: SparkSession) -> None:
+    """Send this package to the executors, where it need not be installed, before Python
+    functions of it run there."""
+    _ship(spark.sparkContext)
+
+
 def use_utc(spark: SparkSession) -> None:
     """Event days and hours are UTC; render and truncate timestamps in UTC."""
     spark.conf.set("spark.sql.session.timeZone", UTC)

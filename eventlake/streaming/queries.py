@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators import feed
@@ -104,6 +104,43 @@ def actor_sessions(pages: DataFrame) -> StreamSpec:
     )
 
 
+def landing_times(archive: DataFrame, pages: DataFrame) -> StreamSpec:
+    """Per event id, from both streams: its organization and creation as archived, and when a
+    feed first landed it. Either side may come first, however late the other is."""
+    archived = archive.where("org_login is not null").select("id", "org_login", "created_at")
+    landed = _valid(pages).select(F.col("event_id").alias("id"), "fetched_at")
+    both = archived.unionByName(landed, allowMissingColumns=True)
+    times = both.groupBy("id").agg(F.max("org_login").alias("org_login"), F.min("created_at").alias("created_at"), F.min("fetched_at").alias("landed_at"))
+    return StreamSpec(times, "update", ["id"])
+
+
+def unlanded(times: DataFrame, newest_fetch, hours: int = 24) -> DataFrame:
+    """Archived events that no feed landed within `hours`, of those due at the newest fetch."""
+    late = times.where("created_at is not null").withColumn("deadline", F.col("created_at") + F.expr(f"INTERVAL {hours} HOURS"))
+    late = late.where((F.col("deadline") < F.lit(newest_fetch)) & (F.col("landed_at").isNull() | (F.col("landed_at") > F.col("deadline"))))
+    return late.select("id", "org_login", "created_at", "deadline")
+
+
+def poll_times(pages: DataFrame) -> StreamSpec:
+    """Per lower-cased feed and poll its first and last fetch."""
+    polls = pages.groupBy(F.lower("feed_org").alias("feed"), "poll_id").agg(F.min("fetched_at").alias("at"), F.max("fetched_at").alias("last_fetch"))
+    return StreamSpec(polls, "update", ["feed", "poll_id"])
+
+
+def silences(polls: DataFrame, times: float = 1.5) -> DataFrame:
+    """Polls after which their feed stayed silent for more than `times` its usual interval, the
+    mean one up to then. A feed that is still silent at the newest fetch of all has no
+    resumed_at. Computed from one row per poll, so it can be read at any time while the
+    stream runs."""
+    newest = polls.agg(F.max("last_fetch")).first()[0]
+    order = Window.partitionBy("feed").orderBy("at", "poll_id")
+    known = polls.withColumns({"before": F.row_number().over(order) - 1, "first": F.min("at").over(order), "next": F.lead("at").over(order)}).where("before > 0")
+    micros = lambda later, earlier: F.unix_micros(later) - F.unix_micros(earlier)
+    usual = micros("at", "first") / F.col("before")
+    silent = known.where(micros(F.coalesce("next", F.lit(newest)), "at") > times * usual)
+    return silent.select("feed", F.col("poll_id").alias("last_poll"), F.col("at").alias("silent_since"), (usual / 1_000_000).alias("usual_seconds"), F.col("next").alias("resumed_at"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 # The final result of each stream over all landed pages.
 
@@ -145,3 +182,18 @@ w AS (SELECT event_id, time_bucket(INTERVAL 15 MINUTE, t) - INTERVAL 15 MINUTE *
       FROM ids, range(0, 4) r(k))
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS events FROM w GROUP BY 1
 """
+
+UNLANDED_EVENTS_SQL = LANDED_EVENTS_SQL + """
+, a AS (SELECT DISTINCT id, org_login, created_at, created_at + INTERVAL 24 HOUR AS deadline FROM event_archive WHERE org_login IS NOT NULL)
+SELECT * FROM a WHERE deadline < (SELECT max(fetched_at) FROM feed_pages)
+  AND NOT EXISTS (SELECT 1 FROM valid v WHERE v.event_id = a.id AND v.fetched_at <= a.deadline)
+"""
+
+FEED_SILENCE_SQL = """
+WITH p AS (SELECT lower(feed_org) AS feed, poll_id, min(fetched_at) AS t FROM feed_pages GROUP BY 1, 2),
+o AS (SELECT *, row_number() OVER w - 1 AS n, first_value(t) OVER w AS t1, lead(t) OVER w AS next
+      FROM p WINDOW w AS (PARTITION BY feed ORDER BY t, poll_id)),
+u AS (SELECT *, (epoch_us(t) - epoch_us(t1)) / n AS usual FROM o WHERE n > 0)
+SELECT feed, poll_id AS last_poll, t AS silent_since, usual / 1000000 AS usual_seconds, next AS resumed_at
+FROM u WHERE epoch_us(coalesce(next, (SELECT max(fetched_at) FROM feed_pages))) - epoch_us(t) > 1.5 * usual
+"""

@@ -5,8 +5,9 @@ from sql_compare import assert_same
 
 from eventlake.jobs import ingest as ij
 from eventlake.jobs import reports as rj
-from eventlake.operators import activity, archive, cursors, feed, pushes, quality
+from eventlake.operators import activity, archive, cursors, feed, graph, pushes, quality, trends
 from eventlake.plans import ingest as ing
+from eventlake.plans import repair
 
 PAIRS = [
     (ij.feed_scan_full, feed.FEED_SCAN_FULL_SQL),
@@ -53,6 +54,9 @@ PAIRS = [
     (rj.event_history, pushes.EVENT_HISTORY_SQL),
     (rj.archive_state_as_of, pushes.STATE_AS_OF_SQL),
     (rj.release_notes, pushes.RELEASE_NOTES_SQL),
+    (rj.activity_cube, activity.ACTIVITY_CUBE_SQL),
+    (rj.repos_used_together, graph.REPOS_USED_TOGETHER_SQL),
+    (rj.contributor_funnel, trends.CONTRIBUTOR_FUNNEL_SQL),
 ]
 
 
@@ -83,6 +87,7 @@ INGEST_PAIRS = [
     (ij.partition_moves, ing.PARTITION_MOVES_SQL),
     (ij.upsert_changes, ing.UPSERT_CHANGES_SQL),
     (ij.archive_backfill, ing.ARCHIVE_BACKFILL_SQL),
+    (ij.table_repair, repair.TABLE_REPAIR_SQL),
 ]
 
 
