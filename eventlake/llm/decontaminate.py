@@ -4,22 +4,33 @@ An item of m characters may differ in k of them. Cut into k + 1 pieces, at least
 survives unchanged wherever the item occurs, so exact hits of pieces (one Aho-Corasick pass
 per text) lead to every occurrence. The text around a hit is then compared with the whole
 item by Myers' bit-parallel edit distance. Letter case, punctuation and spacing don't count.
+
+Items under 40 characters, where an edit changes the meaning, must occur word for word. Some
+of them are phrases that clean texts use as well: those that more than one in a thousand
+documents contain are left out, and a count over all documents tells which.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlake.llm.batches import map_batches, plain_words, texts
 
 ERROR_PERCENT = 7
-SHORTEST = 40
+SHORT = 40  # items with fewer plain characters allow no edits
+COMMON_SHARE = 0.001
+COMMON_LEAST = 10  # an item in so few documents is never common
 BLOCK_CHARACTERS = 1_000_000
+# Characters of scripts that put no blanks between words, where a word may begin anywhere.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def plain(text: str) -> str:
     """Lower-case letters and digits with single blanks between words."""
@@ -50,17 +61,23 @@ def least_distance(masks: dict[str, int], length: int, text: str) -> int:
     return least
 
 
+def _inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and at a place belong to one word."""
+    return 0 < at < len(text) and " " not in text[at - 1 : at + 1] and not _UNSPACED.search(text[at - 1 : at + 1])
+
+
 class Matcher:
-    """Finds items in texts; items shorter than `shortest` plain characters never match,
-    as they occur in clean text by chance."""
+    """Finds items in texts. Items with under `short` plain characters match word for word;
+    empty ones and those in `left_out` never do."""
 
-    def __init__(self, items: list[str], percent: int = ERROR_PERCENT, shortest: int = SHORTEST):
+    def __init__(self, items: list[str], percent: int = ERROR_PERCENT, short: int = SHORT, left_out: frozenset[int] = frozenset()):
         self.items = [plain(item) for item in items]
-        self.budgets = [len(item) * percent // 100 for item in self.items]
+        self.budgets = [len(item) * percent // 100 if len(item) >= short else 0 for item in self.items]
+        self.short = {i for i, item in enumerate(self.items) if 0 < len(item) < short}
         self.masks: dict[int, dict[str, int]] = {}
         pieces = defaultdict(list)
         for i, (item, budget) in enumerate(zip(self.items, self.budgets, strict=True)):
-            if len(item) >= shortest:
+            if item and i not in left_out:
                 cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
                 for start, end in zip(cuts, cuts[1:]):
                     pieces[item[start:end]].append((i, end))
@@ -91,6 +108,10 @@ class Matcher:
         found = []
         for i, places in starts.items():
             length, budget = len(self.items[i]), self.budgets[i]
+            if i in self.short:
+                if not all(_inside_word(text, start) or _inside_word(text, start + length) for start in places):
+                    found.append((i, 0))
+                continue
             least, begin, last = length, None, None
             for start in [*sorted(places), None]:
                 # Hits whose windows overlap are compared in one go.
@@ -117,18 +138,42 @@ def _blocks(benchmark: DataFrame, most: int = BLOCK_CHARACTERS) -> Iterator[list
     yield block
 
 
+def _common(documents: DataFrame, block: list[tuple]) -> frozenset[int]:
+    """Numbers of the block's short items that too many documents contain. Without short items
+    no document is read."""
+    shorts = {i: text for i, (_, text) in enumerate(block) if 0 < len(plain(text)) < SHORT}
+    if not shorts:
+        return frozenset()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher, found = Matcher(list(shorts.values())), Counter()
+        for batch in batches:
+            found[-1] += batch.num_rows
+            found.update(i for text in texts(batch) for i, _ in matcher.find(text))
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], names=["item", "n"])
+
+    counts = map_batches(documents.select("text"), count, "item bigint, n bigint").groupBy("item").agg(F.sum("n").alias("n"))
+    most = dict(tuple(r) for r in counts.collect())
+    limit = max(COMMON_LEAST, COMMON_SHARE * most.pop(-1, 0))
+    numbers = list(shorts)
+    return frozenset(numbers[i] for i, n in most.items() if n > limit)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = ERROR_PERCENT) -> DataFrame:
     """doc_id, item_id and distance (edits) for every document and item that it contains.
 
-    Whole texts are searched. Null and empty texts and items match nothing; rows that
-    repeat an id are matched on their own; null ids are returned as null.
+    Whole texts are searched. Null and empty texts and items match nothing, nor do short items
+    that are common; rows that repeat an id are matched on their own; null ids are returned
+    as null.
     """
     schema = documents.select("doc_id").schema.add("item_id", benchmark.schema["item_id"].dataType).add("distance", "integer")
     item_type = benchmark.select("item_id").limit(0).toArrow().schema.field(0).type
 
     def leaks_of(block: list[tuple]) -> DataFrame:
+        common = _common(documents, block)
+
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher([text for _, text in block], percent)
+            matcher = Matcher([text for _, text in block], percent, left_out=common)
             for batch in batches:
                 found = [(row, *match) for row, text in enumerate(texts(batch)) for match in matcher.find(text)]
                 ids = batch.column("doc_id").take(pa.array([row for row, _, _ in found], pa.int64()))
@@ -145,10 +190,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = ERROR_
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = ERROR_PERCENT) -> DataFrame:
     """The rows that contain no benchmark item, with all their columns; nothing is shuffled."""
+    whole = documents
     for block in _blocks(benchmark):
 
-        def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher([text for _, text in block], percent)
+        def keep(batches: Iterator[pa.RecordBatch], block=block, common=_common(whole, block)) -> Iterator[pa.RecordBatch]:
+            matcher = Matcher([text for _, text in block], percent, left_out=common)
             for batch in batches:
                 yield batch.filter(pa.array([not matcher.find(text) for text in texts(batch)], pa.bool_()))
 

@@ -106,10 +106,11 @@ def _closing(rows: DataFrame) -> DataFrame:
     fitting ones leave open, if taking it brings the source nearer to its target."""
     end = F.coalesce(F.max(F.when(F.col("fits"), F.col("before") + F.col("size"))), F.lit(0))
     open_words = rows.groupBy("source_key").agg((F.first("left") - end).alias("open"))
-    further = rows.where(~F.col("fits")).join(open_words, "source_key").withColumn("miss", F.abs(F.col("size") - F.col("open")))
-    nearest = F.min(F.struct("miss", "id_key", "copy")).alias("nearest")
-    found = further.where(F.col("miss") < F.col("open")).groupBy("source_key").agg(nearest)
-    return found.select("source_key", "nearest.id_key", "nearest.copy", F.lit(True).alias("closes"))
+    # Of each size the first document will do, and a source has far fewer sizes than documents.
+    further = rows.where(~F.col("fits")).groupBy("source_key", "size").agg(F.min(F.struct("id_key", "copy")).alias("first"))
+    further = further.join(open_words, "source_key").withColumn("miss", F.abs(F.col("size") - F.col("open"))).where(F.col("miss") < F.col("open"))
+    found = further.groupBy("source_key").agg(F.min(F.struct("miss", "first")).alias("nearest"))
+    return found.select("source_key", "nearest.first.id_key", "nearest.first.copy", F.lit(True).alias("closes"))
 
 
 def mix(documents: DataFrame, schedules: DataFrame, most: int = MOST_REPEATS, seed: int = SEED) -> DataFrame:

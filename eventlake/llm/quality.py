@@ -21,7 +21,7 @@ from eventlake.llm.batches import map_batches, texts
 
 CLASSES = ["continuation", "space", "symbol", "lower", "upper", "digit", "point", "other", "beyond_ascii"]
 COMMON_WORDS = 50
-SUMMARY = 2_000
+WORDS_HELD = 200_000  # words that a task counts before it passes the counts on
 
 
 def _class_of_byte() -> np.ndarray:
@@ -46,7 +46,7 @@ class Limits:
     class_distance: float = 0.3
     class_words: int = 50
     word_distance: float = 0.44
-    word_words: int = 50
+    word_words: int = 80  # the histograms of shorter clean texts stray over the limit by chance
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -91,23 +91,18 @@ class Text:
         return int(covered.sum())
 
 
-def _trim(counts: Counter, most: int) -> Counter:
-    """Keep at most `most` counts by lowering all by the next largest. A word's count falls
-    short by no more than the number of words seen divided by `most`."""
-    if len(counts) <= most:
-        return counts
-    next_largest = sorted(counts.values(), reverse=True)[most]
-    return Counter({word: n - next_largest for word, n in counts.items() if n > next_largest})
-
-
 def learn_references(documents: DataFrame, common: int = COMMON_WORDS) -> DataFrame:
     """References from all documents: rows of lang, kind, key and count.
 
     `class` rows count characters by class, `word` rows the language's commonest words,
-    `words` all its words. Each task summarizes its words in bounded memory, so that no
-    word with a share over 1 in 2000 is missed. A null language is a language of its own.
+    `words` all its words. All counts are exact, however the table is partitioned: tasks pass
+    on the words they hold whenever these are many. A null language is a language of its own.
     """
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 3 + [pa.int64()], strict=True)], names=["lang", "kind", "key", "count"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = {}
         classes: dict[str, np.ndarray] = {}
@@ -120,13 +115,14 @@ def learn_references(documents: DataFrame, common: int = COMMON_WORDS) -> DataFr
                 own.update(found)
                 totals[lang or ""] += len(found)
                 classes[lang or ""] = classes.get(lang or "", 0) + np.bincount(_CLASS[np.frombuffer(data, np.uint8)], minlength=len(CLASSES))
-                if len(own) > 50 * SUMMARY:
-                    words[lang or ""] = _trim(own, SUMMARY)
+                if len(own) > WORDS_HELD:
+                    yield table([(lang or "", "word", word.decode(), n) for word, n in own.items()])
+                    own.clear()
         rows = [(lang, "words", "", n) for lang, n in totals.items()]
         rows += [(lang, "class", name, int(n)) for lang, counts in classes.items() for name, n in zip(CLASSES, counts, strict=True)]
-        rows += [(lang, "word", word.decode(), n) for lang, counts in words.items() for word, n in _trim(counts, SUMMARY).items()]
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.string()] * 3 + [pa.int64()], strict=True)], names=["lang", "kind", "key", "count"])
+        yield table(rows)
+        for lang, counts in words.items():
+            yield table([(lang, "word", word.decode(), n) for word, n in counts.items()])
 
     counts = map_batches(documents.select("lang", "text"), count, "lang string, kind string, key string, count bigint")
     order = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "key")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import sys
 import zlib
 from array import array
@@ -40,7 +41,8 @@ def _files(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a shared folder and the folder's path there; local files are mapped."""
     if folder.startswith("file:") or "://" not in folder:
         return fs.LocalFileSystem(use_mmap=True), "/" + folder.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(folder)
+    # Spark's names of the S3 file system are unknown here.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
 
 
 class Encoder:

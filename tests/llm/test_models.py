@@ -1,6 +1,7 @@
 """Language, quality and likelihood on labelled or planted documents."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 
@@ -53,6 +54,31 @@ def test_quality_labels(spark, data_root):
     assert sum(r.kept == (r.quality == 1) for r in found) >= 0.97 * len(found)
 
 
+def _distance(p, q):
+    """Jensen-Shannon distance, written out."""
+    p, q = ([x / sum(side) for x in side] for side in (p, q))
+    part = lambda side: sum(x * math.log2(2 * x / (a + b)) for x, a, b in zip(side, p, q) if x)
+    return math.sqrt(max((part(p) + part(q)) / 2, 0.0))
+
+
+def test_distances_equal_their_definition_for_any_partitioning(spark, data_root, monkeypatch):
+    monkeypatch.setattr(quality, "WORDS_HELD", 5_000)
+    frame = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("doc_id % 3 = 0")
+    found = [{r.doc_id: (r.class_distance, r.word_distance) for r in quality.judge_quality(frame, quality.learn_references(frame.repartition(parts))).collect()} for parts in (1, 50)]
+    assert found[0] == found[1]
+    texts = {r.doc_id: (r.lang or "", r.text or "") for r in frame.collect()}
+    words = {lang: Counter(w for own, text in texts.values() if own == lang for w in text.encode().split()) for lang, _ in texts.values()}
+    common = {lang: sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:50] for lang, counts in words.items() if counts}
+    for doc_id in list(texts)[:100]:
+        own = Counter(texts[doc_id][1].encode().split())
+        if own:
+            covered = {lang: [own[w] for w, _ in top] for lang, top in common.items()}
+            most = max(map(sum, covered.values()))
+            rest = lambda lang: [n for _, n in common[lang]] + [words[lang].total() - sum(n for _, n in common[lang])]
+            expected = max(_distance([*own_counts, own.total() - sum(own_counts)], rest(lang)) for lang, own_counts in covered.items() if sum(own_counts) == most)
+            assert found[0][doc_id][1] == pytest.approx(expected, abs=1e-9)
+
+
 def test_quality_of_odd_and_no_rows(odd, empty):
     references = quality.learn_references(odd)
     assert not any(r.kept for r in quality.judge_quality(odd, references).collect())

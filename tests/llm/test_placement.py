@@ -52,3 +52,18 @@ def test_shards_take_odd_and_no_rows(odd, empty):
     rows = sharding.shard_documents(odd, shards=3)
     assert sorted(r.doc_id or 0 for r in rows.collect()) == [0, 1, 1, 2, 3, 4, 5, 6]
     assert sharding.shard_documents(empty).count() == 0
+
+
+def test_the_document_that_closes_the_gap_best_is_taken(documents):
+    """Against a plain walk over the source in its shuffled order."""
+    frame = documents([(i, "w " * (1 + i * 7 % 23), None, "ab"[i % 5 == 0]) for i in range(300)])
+    for source in ("=a", "=b"):
+        own = [r for r in _mix(frame) if r.source_key == source]
+        target, total = own[0].target, sum(r.size for r in own)
+        passes, taken = int(target // total), sum(r.taken for r in own)
+        left = target - passes * total
+        once_more = [r for r in own if r.taken > passes * r.size]
+        others = [r.size for r in own if r.taken == passes * r.size]
+        miss = abs(taken - target)
+        fitting = sum(r.size for r in once_more) - max((r.size for r in once_more), default=0)
+        assert fitting <= left and all(miss <= abs(taken + size - target) for size in others)

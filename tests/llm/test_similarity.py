@@ -62,8 +62,40 @@ def test_items_are_found_with_edits(spark, documents):
     edited = item.replace("quick", "quik").replace("seven", "eleven").upper()
     changed = " ".join(reversed(item.split()))
     frame = documents([(1, f"before {item}, after"), (2, f"x\n{edited}"), (3, changed), (4, None), (5, "")])
-    items = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id int, text string")
+    items = spark.createDataFrame([(7, item), (8, None), (9, "not in any"), (10, "...")], "item_id int, text string")
     found = {(r.doc_id, r.item_id): r.distance for r in decontaminate.find_leaks(frame, items).collect()}
     assert found == {(1, 7): 0, (2, 7): 3}
     assert sorted(r.doc_id for r in decontaminate.drop_leaks(frame, items).collect()) == [3, 4, 5]
     assert decontaminate.find_leaks(frame.limit(0), items.limit(0)).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark, documents):
+    """Made-up quiz questions; one is a phrase that many clean texts use."""
+    items = spark.createDataFrame([(1, "Which planet has the most moons?"), (2, "哪个行星的卫星最多"), (3, "of the year"), (4, "art")], "item_id int, text string")
+    texts = ["So: which planet has the most MOONS", "which planet had the most moons", "问题是哪个行星的卫星最多吗", "a party", "modern art.", "which planet has the most moonshine"]
+    frame = documents([*enumerate(texts), *((100 + i, f"news {i} of the year") for i in range(11))])
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(frame, items).collect()} == {(0, 1), (2, 2), (4, 4)}
+    assert {r.doc_id for r in decontaminate.drop_leaks(frame, items).collect()} == {1, 3, 5, *range(100, 111)}
+
+
+def test_search_equals_brute_force(spark, documents):
+    """Every item against every text by the full matrix; made-up words with random edits."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcd") for _ in range(rng.randint(2, 6)))
+    items = [" ".join(word() for _ in range(rng.choice([4, 12, 20]))) for _ in range(12)]
+    texts = []
+    for i in range(60):
+        own = list(items[i % 12])
+        for _ in range(rng.randint(0, 9)):
+            own[rng.randrange(len(own))] = rng.choice(["", "a", "xy"])
+        texts.append(" ".join([word(), word(), "".join(own), word()]))
+    found = {(r.doc_id, r.item_id): r.distance for r in decontaminate.find_leaks(documents(enumerate(texts)), spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        for k, item in enumerate(map(decontaminate.plain, items)):
+            if len(item) < 40:
+                if f" {item} " in f" {decontaminate.plain(text)} ":
+                    expected[i, k] = 0
+            elif (distance := _distance(item, decontaminate.plain(text))) <= len(item) * 7 // 100:
+                expected[i, k] = distance
+    assert found == expected and 10 < len(found) < 60
