@@ -1,12 +1,12 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network, trained in numpy, predicts every character from the two on each side of
+A small network, trained in numpy, predicts every character from the three on each side of
 it. A text's score is the sum of the log-probabilities that it gives to its characters.
 
-The network is trained on the counts of all windows of five characters in the corpus, which
-Spark sums up. The windows are dealt to shards, all windows of a context to the same one.
-In each round every shard trains a copy of the weights on its windows, and the copies are
-averaged.
+The network is trained on the counts of all windows of seven characters in the corpus, which
+Spark sums up. The windows are dealt to shards of a fixed size, so there are more of them in
+a larger corpus. In each round every shard trains a copy of the weights on all its windows,
+and the copies are averaged.
 
 The alphabet grows with the corpus: every character found has a symbol of its own, so digits
 and the letters of rare scripts are told apart. Characters beyond its bound, and those that
@@ -27,16 +27,17 @@ from pyspark.sql import functions as F
 from eventlake.llm.batches import TEXTS_AT_ONCE, map_batches
 from eventlake.sources.scratch import stored
 
-BITS = 12  # five symbols fit into 64 bits
+BITS = 12  # five numbers fit into 64 bits
 SYMBOLS = 1 << BITS  # text edge, buckets, and the characters of the alphabet
 EDGE = 0
 BUCKETS = 64
 FIRST = 1 + BUCKETS  # the commonest character's symbol
 HIDDEN = 48
-SHARDS = 12
+SHARD = 100_000  # distinct windows of a shard
 ROUNDS = 5
-STEPS = 120
 BATCH = 2048
+LEAST_STEPS = 60  # of a shard in a round, where a small corpus has few windows
+PARTS = 64  # in which the copies of the weights are averaged
 RATE = 0.01
 SEED = 7
 
@@ -77,13 +78,15 @@ def _symbol_of(alphabet: str) -> np.ndarray:
 
 
 def windows(text: str, alphabet: str) -> np.ndarray:
-    """One number per character: its symbol in the lowest bits, above it those of the two
-    characters before and the two after."""
-    symbols = np.pad(_symbol_of(alphabet)[_codes(text)], 2, constant_values=EDGE).astype(np.int64)
-    n = len(symbols) - 4
-    number = symbols[:n]
-    for neighbour in (symbols[1 : n + 1], symbols[3 : n + 3], symbols[4:], symbols[2 : n + 2]):
-        number = number << BITS | neighbour
+    """One number per character: its symbol in the lowest bits, above it those of the
+    characters next to it and, hashed, of the pairs beyond these."""
+    symbols = np.pad(_symbol_of(alphabet)[_codes(text)], 3, constant_values=EDGE).astype(np.int64)
+    n = len(symbols) - 6
+    at = lambda k: symbols[3 + k : 3 + k + n]
+    pair = lambda near, far: (at(near) * 40_503 + at(far) * 30_011 >> 4) & SYMBOLS - 1
+    number = pair(-2, -3)
+    for part in (pair(2, 3), at(-1), at(1), at(0)):
+        number = number << BITS | part
     return number
 
 
@@ -100,48 +103,57 @@ def count_windows(documents: DataFrame, alphabet: str) -> DataFrame:
 
 
 class Network:
-    """Neighbour embeddings, summed, through tanh to a softmax over the symbols."""
+    """Embeddings of a context's two pairs and two neighbours, summed, through tanh to a softmax
+    over the symbols."""
 
     def __init__(self, weights: list[np.ndarray] | None = None, symbols: int = SYMBOLS):
         rng = np.random.default_rng(SEED)
-        shapes = [(4, symbols, HIDDEN), (HIDDEN,), (HIDDEN, symbols), (symbols,)]
+        shapes = [*[(SYMBOLS, HIDDEN)] * 2, *[(symbols, HIDDEN)] * 2, (HIDDEN,), (HIDDEN, symbols), (symbols,)]
         self.weights = weights or [rng.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
 
+    @property
+    def symbols(self) -> int:
+        return len(self.weights[-1])
+
     @staticmethod
-    def neighbours(contexts: np.ndarray) -> list[np.ndarray]:
+    def context_parts(contexts: np.ndarray) -> list[np.ndarray]:
         return [contexts >> BITS * k & SYMBOLS - 1 for k in (3, 2, 1, 0)]
 
     def forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the log-probability of every symbol in each context."""
-        embed, bias, out, out_bias = self.weights
-        hidden = np.tanh(sum(embed[k][s] for k, s in enumerate(self.neighbours(contexts))) + bias)
+        *embed, bias, out, out_bias = self.weights
+        hidden = np.tanh(sum(own[part] for own, part in zip(embed, self.context_parts(contexts), strict=True)) + bias)
         logits = hidden @ out + out_bias
         logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def train(self, found: np.ndarray, counts: np.ndarray, steps: int, seed: int) -> None:
-        """Adam steps on windows drawn by their counts."""
+    def train(self, found: np.ndarray, counts: np.ndarray, seed: int) -> None:
+        """Adam steps in batches over all windows, weighted by their counts. Windows above the
+        mean count come several times with a part of it, so that no batch hangs on a few."""
         rng = np.random.default_rng(seed)
-        ends = np.cumsum(counts)
+        times = -(-counts * len(counts) // counts.sum())
+        found, shares = np.repeat(found, times), np.repeat(counts / times, times).astype(np.float32)
+        passes = -(-LEAST_STEPS * BATCH // len(found))
+        order = np.concatenate([rng.permutation(len(found)) for _ in range(passes)])
         means = [np.zeros_like(w) for w in self.weights]
         squares = [np.zeros_like(w) for w in self.weights]
-        for step in range(1, steps + 1):
-            drawn = found[np.searchsorted(ends, rng.integers(0, ends[-1], BATCH), side="right")]
-            contexts, targets = drawn >> BITS, drawn & SYMBOLS - 1
+        for step, start in enumerate(range(0, len(order), BATCH), 1):
+            drawn = order[start : start + BATCH]
+            contexts, targets = found[drawn] >> BITS, found[drawn] & SYMBOLS - 1
             hidden, logs = self.forward(contexts)
             error = np.exp(logs)
-            error[np.arange(BATCH), targets] -= 1
-            error /= BATCH
-            back = error @ self.weights[2].T * (1 - hidden * hidden)
-            embed = np.stack([_sums(s, back, len(self.weights[3])) for s in self.neighbours(contexts)])
-            for w, m, v, g in zip(self.weights, means, squares, [embed, back.sum(0), hidden.T @ error, error.sum(0)], strict=True):
+            error[np.arange(len(drawn)), targets] -= 1
+            error *= (shares[drawn] / shares[drawn].sum())[:, None]
+            back = error @ self.weights[-2].T * (1 - hidden * hidden)
+            embed = [_sums(part, back, len(own)) for own, part in zip(self.weights, self.context_parts(contexts))]
+            for w, m, v, g in zip(self.weights, means, squares, [*embed, back.sum(0), hidden.T @ error, error.sum(0)], strict=True):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 w -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
     def score(self, found: np.ndarray) -> np.ndarray:
         """The log-probability of the middle character of each window."""
-        at_once = max(1, 4_000_000 // len(self.weights[3]))
+        at_once = max(1, 4_000_000 // self.symbols)
         parts = [np.empty(0, np.float32)]
         for part in (found[start : start + at_once] for start in range(0, len(found), at_once)):
             contexts, place = np.unique(part >> BITS, return_inverse=True)
@@ -158,13 +170,20 @@ def _sums(symbols: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def train_network(counted: DataFrame, rounds: int = ROUNDS, shards: int = SHARDS) -> Network:
-    """Train on windows (window, count), drawn by their counts. Only the weights come to the
-    driver."""
-    context = F.shiftright("window", BITS)
-    shard = F.pmod(F.xxhash64(context), F.lit(shards)).cast("int")
-    dealt = stored(counted.select(shard.alias("shard"), "window", "count"), "windows").repartitionByRange(shards, "shard")
-    last = dealt.agg(F.max(F.col("window").bitwiseAND(SYMBOLS - 1))).first()[0]
+def _average(copies: pa.Table) -> pa.Table:
+    """One part of the weights, averaged over the shards' copies by their windows' counts."""
+    copies = copies.sort_by([("total", "ascending"), ("weights", "ascending")])
+    mean = np.average([np.frombuffer(w, np.float32) for w in copies.column("weights").to_pylist()], axis=0, weights=copies.column("total").to_numpy())
+    return pa.table({"part": copies.column("part")[:1], "weights": [mean.astype(np.float32).tobytes()]})
+
+
+def train_network(counted: DataFrame, rounds: int = ROUNDS, shard_size: int = SHARD) -> Network:
+    """Train on all windows (window, count). Only one set of weights comes to the driver."""
+    counted = stored(counted.select("window", "count"), "windows")
+    size, last = counted.agg(F.count("*"), F.max(F.col("window").bitwiseAND(SYMBOLS - 1))).first()
+    shards = max(1, -(-size // shard_size))
+    shard = F.pmod(F.xxhash64("window"), F.lit(shards)).cast("int")
+    dealt = counted.withColumn("shard", shard).repartitionByRange(shards, "shard")
     network = Network(symbols=max(last or 0, FIRST) + 1)
     for turn in range(rounds):
         weights = network.weights
@@ -173,13 +192,15 @@ def train_network(counted: DataFrame, rounds: int = ROUNDS, shards: int = SHARDS
             table = table.sort_by("window")
             own = Network([w.copy() for w in weights])
             counts = table.column("count").to_numpy()
-            own.train(table.column("window").to_numpy(), counts, STEPS, SEED + 1000 * turn + key[0].as_py())
-            return pa.table({"total": [int(counts.sum())], "weights": [np.concatenate([w.ravel() for w in own.weights]).tobytes()]})
+            own.train(table.column("window").to_numpy(), counts, SEED + turn * shards + key[0].as_py())
+            parts = np.array_split(np.concatenate([w.ravel() for w in own.weights]), PARTS)
+            return pa.table({"part": range(PARTS), "total": [int(counts.sum())] * PARTS, "weights": [part.tobytes() for part in parts]})
 
-        copies = dealt.groupBy("shard").applyInArrow(train, "total bigint, weights binary").orderBy("total", "weights").collect()
-        if not copies:
+        copies = dealt.groupBy("shard").applyInArrow(train, "part bigint, total bigint, weights binary")
+        parts = copies.groupBy("part").applyInArrow(_average, "part bigint, weights binary").orderBy("part").collect()
+        if not parts:
             break
-        mean = np.average([np.frombuffer(c["weights"], np.float32) for c in copies], axis=0, weights=[c["total"] for c in copies])
+        mean = np.concatenate([np.frombuffer(p["weights"], np.float32) for p in parts])
         cuts = np.cumsum([w.size for w in weights])[:-1]
         network = Network([part.reshape(w.shape).astype(np.float32) for part, w in zip(np.split(mean, cuts), weights, strict=True)])
     return network
@@ -189,7 +210,7 @@ def score(documents: DataFrame, network: Network, alphabet: str) -> DataFrame:
     """doc_id, n_tokens (characters), log_likelihood (their sum) and mean_log_likelihood of
     every row. A null or empty text has no tokens, a sum of 0 and a null mean; null and
     repeated ids stay as they are."""
-    alphabet = alphabet[: len(network.weights[3]) - FIRST]  # the rest goes to the buckets
+    alphabet = alphabet[: network.symbols - FIRST]  # the rest goes to the buckets
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -90,7 +90,7 @@ def test_quality_of_odd_and_no_rows(odd, empty):
 def model(spark, data_root):
     frame = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("doc_id % 4 != 2")
     alphabet = likelihood.learn_alphabet(frame)
-    return likelihood.train_network(likelihood.count_windows(frame, alphabet), rounds=3, shards=4), alphabet
+    return likelihood.train_network(likelihood.count_windows(frame, alphabet), rounds=3), alphabet
 
 
 def test_held_out_text_scores_above_its_reverse(spark, data_root, model):
@@ -111,6 +111,38 @@ def test_scores_add_up_the_network_and_take_odd_rows(odd, empty, model):
     assert likelihood.score(empty, network, alphabet).count() == 0
 
 
+def test_probabilities_equal_a_plain_computation(model):
+    """The network written out for each character of a made-up text."""
+    network, alphabet = model
+    text = "Some words, 12 of them."
+    symbols = [likelihood.EDGE] * 3 + [likelihood._symbol_of(alphabet)[ord(c)] for c in text] + [likelihood.EDGE] * 3
+    pair = lambda a, b: (int(a) * 40_503 + int(b) * 30_011) // 16 % likelihood.SYMBOLS
+    far_before, far_after, before, after, bias, out, out_bias = (w.astype(float) for w in network.weights)
+    expected = []
+    for i in range(3, len(symbols) - 3):
+        around = far_before[pair(symbols[i - 2], symbols[i - 3])] + far_after[pair(symbols[i + 2], symbols[i + 3])] + before[symbols[i - 1]] + after[symbols[i + 1]]
+        odds = np.exp(np.tanh(around + bias) @ out + out_bias)
+        expected.append(np.log(odds[symbols[i]] / odds.sum()))
+    np.testing.assert_allclose(network.score(likelihood.windows(text, alphabet)), expected, atol=1e-4)
+
+
+def test_training_goes_over_all_windows():
+    seen = []
+
+    class Recorded(likelihood.Network):
+        def forward(self, contexts):
+            seen.append(contexts)
+            return super().forward(contexts)
+
+    found = np.arange(300_000, dtype=np.int64) * 4096 + 5  # more than LEAST_STEPS batches hold
+    counts = np.ones(len(found), np.int64)
+    counts[7] = 300_000
+    Recorded(symbols=80).train(found, counts, 1)
+    contexts, times = np.unique(np.concatenate(seen), return_counts=True)
+    assert contexts.tolist() == (found >> likelihood.BITS).tolist()
+    assert times[7] > 100_000 and times[8] == 1
+
+
 def test_number_runs_and_shuffled_rare_letters_score_below_text(documents):
     # Made-up texts: mostly English, a few in Russian.
     rng = np.random.default_rng(4)
@@ -118,7 +150,7 @@ def test_number_runs_and_shuffled_rare_letters_score_below_text(documents):
     english, russian = "the cat and a dog went home to rest after lunch in 1987 2016 34 50", "кошка и собака пошли домой отдыхать после обеда"
     frame = documents([(i, draw(russian if i % 25 == 0 else english, 60)) for i in range(500)])
     alphabet = likelihood.learn_alphabet(frame)
-    network = likelihood.train_network(likelihood.count_windows(frame, alphabet), shards=4)
+    network = likelihood.train_network(likelihood.count_windows(frame, alphabet))
     prose = draw(russian, 60)
     texts = [(1, draw(english, 60)), (2, "".join(rng.choice(list("0123456789"), 300))), (3, prose), (4, "".join(rng.permutation(list(prose))))]
     found = {r.doc_id: r.mean_log_likelihood for r in likelihood.score(documents(texts), network, alphabet).collect()}
