@@ -1,9 +1,9 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network, trained in numpy, predicts every character from the three on each side of
+A small network, trained in numpy, predicts every character from the two on each side of
 it. A text's score is the sum of the log-probabilities that it gives to its characters.
 
-The network is trained on the counts of all windows of seven characters in the corpus, which
+The network is trained on the counts of all windows of five characters in the corpus, which
 Spark sums up. The windows are dealt to shards of a fixed size, so there are more of them in
 a larger corpus. In each round every shard trains a copy of the weights on all its windows,
 and the copies are averaged.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.batches import TEXTS_AT_ONCE, map_batches
 from eventlake.sources.scratch import stored
 
-BITS = 12  # five numbers fit into 64 bits
+BITS = 12  # five symbols fit into 64 bits
 SYMBOLS = 1 << BITS  # text edge, buckets, and the characters of the alphabet
 EDGE = 0
 BUCKETS = 64
@@ -78,15 +78,13 @@ def _symbol_of(alphabet: str) -> np.ndarray:
 
 
 def windows(text: str, alphabet: str) -> np.ndarray:
-    """One number per character: its symbol in the lowest bits, above it those of the
-    characters next to it and, hashed, of the pairs beyond these."""
-    symbols = np.pad(_symbol_of(alphabet)[_codes(text)], 3, constant_values=EDGE).astype(np.int64)
-    n = len(symbols) - 6
-    at = lambda k: symbols[3 + k : 3 + k + n]
-    pair = lambda near, far: (at(near) * 40_503 + at(far) * 30_011 >> 4) & SYMBOLS - 1
-    number = pair(-2, -3)
-    for part in (pair(2, 3), at(-1), at(1), at(0)):
-        number = number << BITS | part
+    """One number per character: its symbol in the lowest bits, above it those of the two
+    characters before and the two after."""
+    symbols = np.pad(_symbol_of(alphabet)[_codes(text)], 2, constant_values=EDGE).astype(np.int64)
+    n = len(symbols) - 4
+    number = symbols[:n]
+    for neighbour in (symbols[1 : n + 1], symbols[3 : n + 3], symbols[4:], symbols[2 : n + 2]):
+        number = number << BITS | neighbour
     return number
 
 
@@ -103,12 +101,11 @@ def count_windows(documents: DataFrame, alphabet: str) -> DataFrame:
 
 
 class Network:
-    """Embeddings of a context's two pairs and two neighbours, summed, through tanh to a softmax
-    over the symbols."""
+    """Neighbour embeddings, summed, through tanh to a softmax over the symbols."""
 
     def __init__(self, weights: list[np.ndarray] | None = None, symbols: int = SYMBOLS):
         rng = np.random.default_rng(SEED)
-        shapes = [*[(SYMBOLS, HIDDEN)] * 2, *[(symbols, HIDDEN)] * 2, (HIDDEN,), (HIDDEN, symbols), (symbols,)]
+        shapes = [*[(symbols, HIDDEN)] * 4, (HIDDEN,), (HIDDEN, symbols), (symbols,)]
         self.weights = weights or [rng.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
 
     @property
@@ -116,13 +113,13 @@ class Network:
         return len(self.weights[-1])
 
     @staticmethod
-    def context_parts(contexts: np.ndarray) -> list[np.ndarray]:
+    def neighbours(contexts: np.ndarray) -> list[np.ndarray]:
         return [contexts >> BITS * k & SYMBOLS - 1 for k in (3, 2, 1, 0)]
 
     def forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the log-probability of every symbol in each context."""
         *embed, bias, out, out_bias = self.weights
-        hidden = np.tanh(sum(own[part] for own, part in zip(embed, self.context_parts(contexts), strict=True)) + bias)
+        hidden = np.tanh(sum(own[part] for own, part in zip(embed, self.neighbours(contexts), strict=True)) + bias)
         logits = hidden @ out + out_bias
         logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
@@ -145,7 +142,7 @@ class Network:
             error[np.arange(len(drawn)), targets] -= 1
             error *= (shares[drawn] / shares[drawn].sum())[:, None]
             back = error @ self.weights[-2].T * (1 - hidden * hidden)
-            embed = [_sums(part, back, len(own)) for own, part in zip(self.weights, self.context_parts(contexts))]
+            embed = [_sums(part, back, len(own)) for own, part in zip(self.weights, self.neighbours(contexts))]
             for w, m, v, g in zip(self.weights, means, squares, [*embed, back.sum(0), hidden.T @ error, error.sum(0)], strict=True):
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)

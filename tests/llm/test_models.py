@@ -115,12 +115,11 @@ def test_probabilities_equal_a_plain_computation(model):
     """The network written out for each character of a made-up text."""
     network, alphabet = model
     text = "Some words, 12 of them."
-    symbols = [likelihood.EDGE] * 3 + [likelihood._symbol_of(alphabet)[ord(c)] for c in text] + [likelihood.EDGE] * 3
-    pair = lambda a, b: (int(a) * 40_503 + int(b) * 30_011) // 16 % likelihood.SYMBOLS
-    far_before, far_after, before, after, bias, out, out_bias = (w.astype(float) for w in network.weights)
+    symbols = [likelihood.EDGE] * 2 + [likelihood._symbol_of(alphabet)[ord(c)] for c in text] + [likelihood.EDGE] * 2
+    *embed, bias, out, out_bias = (w.astype(float) for w in network.weights)
     expected = []
-    for i in range(3, len(symbols) - 3):
-        around = far_before[pair(symbols[i - 2], symbols[i - 3])] + far_after[pair(symbols[i + 2], symbols[i + 3])] + before[symbols[i - 1]] + after[symbols[i + 1]]
+    for i in range(2, len(symbols) - 2):
+        around = sum(own[symbols[i + k]] for own, k in zip(embed, (-2, -1, 1, 2)))
         odds = np.exp(np.tanh(around + bias) @ out + out_bias)
         expected.append(np.log(odds[symbols[i]] / odds.sum()))
     np.testing.assert_allclose(network.score(likelihood.windows(text, alphabet)), expected, atol=1e-4)
@@ -134,7 +133,8 @@ def test_training_goes_over_all_windows():
             seen.append(contexts)
             return super().forward(contexts)
 
-    found = np.arange(300_000, dtype=np.int64) * 4096 + 5  # more than LEAST_STEPS batches hold
+    number = np.arange(300_000, dtype=np.int64)  # more than LEAST_STEPS batches hold
+    found = sum(number // 67**k % 67 << likelihood.BITS * (k + 1) for k in range(3)) + 5
     counts = np.ones(len(found), np.int64)
     counts[7] = 300_000
     Recorded(symbols=80).train(found, counts, 1)
