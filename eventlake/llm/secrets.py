@@ -1,9 +1,10 @@
 """Find secrets in documents and drop false positives with a random forest.
 
-Every run of letters, digits and a few signs is a candidate, several in one word included,
-as in minified JSON. A forest trained on labelled findings judges it by its length, its
-changes between letters and digits, how much of it common words cover, where it lies and
-which runs stand next to it. Everything runs as column expressions and Spark's own forest.
+Every run of letters, digits and the signs that keys and passwords hold is a candidate,
+several in one word included, as in minified JSON. Ordinary words of the documents are set
+aside by a look-up. A forest trained on labelled findings judges all other runs by length,
+changes between letters and digits, how much of them common words cover, where they lie and
+which runs stand next to them. Everything runs as column expressions and Spark's own forest.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 
 from eventlake.sources.scratch import stored
 
-RUN = "[A-Za-z0-9+/_=-]+"
+RUN = "[A-Za-z0-9+/_=.!@$%&-]+"
+NEXT_PARAMETER = "&(?=[A-Za-z0-9_]+=)"  # in web addresses, where & ends a value
 SHORTEST = 4  # shorter values are guessed at once
 # Values that look like keys. Others are ordinary words unless the forest finds a secret.
 KEY_LIKE = r"^(?=.*[0-9]).{16,}$"
-DICTIONARY_WORDS = 300
+# Ordinary words follow many different words, however often a text is copied; a password
+# that is passed around mostly follows the same few.
+DICTIONARY_WORDS = 20_000
+LEAST_PREDECESSORS = 8
+COVERING_WORDS = 300
 NEIGHBOUR_BUCKETS = 64
 TREES = 40
 SEED = 5
@@ -31,16 +37,22 @@ HARMLESS_PATHS = r"(?i)(^|[/._-])(tests?|examples?|samples?|docs?|fixtures?|lock
 
 def candidates(documents: DataFrame) -> DataFrame:
     """doc_id, path, position (of the word in the text, from 0), place (of the run in the
-    word, from 0), value and neighbours (up to three runs before and one after, lower-case).
+    word, from 0), value (without a full stop at its end), plain (value in lower case without
+    signs at its end) and neighbours (up to three runs before and one after, lower-case).
     `path` is the column of that name, else `source`, else null. Null and empty texts have
     no candidates."""
     path = next((F.col(c) for c in ("path", "source") if c in documents.columns), F.lit(None)).cast("string")
-    words = F.split("text", r"[\x20\x09-\x0D]+")
-    runs = F.flatten(F.transform(words, lambda word, i: F.transform(F.regexp_extract_all(word, F.lit(RUN), F.lit(0)), lambda run, k: F.struct(i.alias("position"), k.alias("place"), run.alias("value")))))
+    words = F.split(F.regexp_replace("text", NEXT_PARAMETER, '"'), r"[\x20\x09-\x0D]+")
+
+    def parts(word: Column, i: Column) -> Column:
+        place = lambda run, k: F.struct(i.alias("position"), k.alias("place"), F.rtrim(run, F.lit(".")).alias("value"), F.rtrim(F.lower(run), F.lit(".!%&$@")).alias("plain"))
+        return F.transform(F.regexp_extract_all(word, F.lit(RUN), F.lit(0)), place)
+
+    runs = F.flatten(F.transform(words, parts))
 
     def place(all_runs: Column) -> Column:
-        around = lambda i: F.array_compact(F.array(*[F.lower(F.get(all_runs, i + k)["value"]) for k in (-1, -2, -3, 1)]))
-        placed = F.transform(all_runs, lambda run, i: F.when(F.length(run["value"]) >= SHORTEST, F.struct(run["position"].alias("position"), run["place"].alias("place"), run["value"].alias("value"), around(i).alias("neighbours"))))
+        around = lambda i: F.array_compact(F.array(*[F.get(all_runs, i + k)["plain"] for k in (-1, -2, -3, 1)]))
+        placed = F.transform(all_runs, lambda run, i: F.when(F.length(run["value"]) >= SHORTEST, F.struct(run["position"].alias("position"), run["place"].alias("place"), run["value"].alias("value"), run["plain"].alias("plain"), around(i).alias("neighbours"))))
         return F.array_compact(placed)
 
     # As a lambda's argument, the array of all runs is made once a text, not once a run.
@@ -48,10 +60,20 @@ def candidates(documents: DataFrame) -> DataFrame:
     return documents.where("text <> ''").select("doc_id", path.alias("path"), F.inline_outer(found)).where("value is not null")
 
 
-def common_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
-    """The commonest words of four to six ASCII letters in all texts."""
-    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,6}\b"), F.lit(0))).alias("word"))
-    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
+def common_words(found: DataFrame) -> DataFrame:
+    """The commonest ordinary words (plain, uses) among candidates, at most DICTIONARY_WORDS.
+
+    A word is made of up to 16 ASCII letters. Its predecessors are told apart by 64 hash
+    values, one bit each, so a word's state is two integers."""
+    before = F.expr("shiftleft(1L, cast(pmod(xxhash64(get(neighbours, 0)), 64) as int))")
+    words = found.where(F.col("plain").rlike("^[a-z]{4,16}$")).groupBy("plain").agg(F.count("*").alias("uses"), F.bit_or(before).alias("before"))
+    return words.where(F.bit_count("before") >= LEAST_PREDECESSORS).orderBy(F.desc("uses"), "plain").limit(DICTIONARY_WORDS).select("plain", "uses")
+
+
+def _unusual(found: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The candidates that are no ordinary word, with what the forest judges them by."""
+    short = dictionary.where(F.length("plain") <= 6).orderBy(F.desc("uses"), "plain").limit(COVERING_WORDS)
+    return found.join(F.broadcast(dictionary), "plain", "left_anti").withColumns(_measures([r["plain"] for r in short.collect()]))
 
 
 def _any_of(words: list[str]) -> str:
@@ -62,12 +84,12 @@ def _any_of(words: list[str]) -> str:
     return "|".join(f"{a}(?:{'|'.join(f'{b}(?:{"|".join(rest)})' for b, rest in more.items())})" for a, more in ends.items()) or "$."
 
 
-def _measures(dictionary: list[str]) -> dict[str, Column]:
+def _measures(covering: list[str]) -> dict[str, Column]:
     value = F.col("value")
     length = F.length(value).cast("double")
     # Places where one kind of character follows another.
     changes = "(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[^A-Za-z0-9])[A-Za-z0-9]"
-    covered = F.regexp_replace(F.lower(value), _any_of(dictionary), "")
+    covered = F.regexp_replace(F.lower(value), _any_of(covering), "")
     return {
         "length": length,
         "changes": F.regexp_count(value, F.lit(changes)) / length,
@@ -78,37 +100,36 @@ def _measures(dictionary: list[str]) -> dict[str, Column]:
     }
 
 
-def train(labelled: DataFrame, dictionary: list[str]) -> PipelineModel:
+def train(labelled: DataFrame, dictionary: DataFrame) -> PipelineModel:
     """A forest from labelled findings: rows of doc_id, text (the lines around one
     candidate), is_secret, and path or source. Both outcomes should occur.
 
     `value` names the candidate; without it, it is the longest one, those with digits first.
     The other runs of the text teach what is no secret."""
-    measures = _measures(dictionary)
     named = F.col("value") if "value" in labelled.columns else F.lit(None).cast("string")
     labels = labelled.select("doc_id", F.col("is_secret").cast("double").alias("label"), named.alias("named")).where("label is not null")
     longest = Window.partitionBy("doc_id").orderBy(F.col("value").rlike("[0-9]").desc(), F.length("value").desc(), "position", "place")
-    rows = candidates(labelled).join(labels, "doc_id").withColumn("order", F.row_number().over(longest))
+    rows = _unusual(candidates(labelled), dictionary).join(labels, "doc_id").withColumn("order", F.row_number().over(longest))
     chosen = F.when(F.col("named").isNull(), F.col("order") == 1).otherwise(F.endswith("value", "named"))
     rows = rows.withColumn("label", F.when(chosen, F.col("label")).otherwise(0.0)).drop("named", "order")
     steps = [
         HashingTF(inputCol="neighbours", outputCol="words_around", numFeatures=NEIGHBOUR_BUCKETS, binary=True),
-        VectorAssembler(inputCols=[*measures, "words_around"], outputCol="features"),
+        VectorAssembler(inputCols=[*_measures([]), "words_around"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=8, seed=SEED, featureSubsetStrategy="onethird"),
     ]
-    return Pipeline(stages=steps).fit(stored(rows.withColumns(measures), "findings"))
+    return Pipeline(stages=steps).fit(stored(rows, "findings"))
 
 
 def scan(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """Every long value with digits of every document, and every other value that is judged
-    a secret: doc_id, position, place, value_sha256 (the value itself is not passed on),
+    a secret, ordinary words aside: doc_id, position, place, value_sha256 (the value itself is not passed on),
     probability and is_secret.
 
     Null and empty texts give no rows; repeated rows give their findings again; null ids
     stay null.
     """
-    dictionary = common_words(documents)
-    judged = train(labelled, dictionary).transform(candidates(documents).withColumns(_measures(dictionary)))
+    dictionary = stored(common_words(candidates(documents)), "dictionary")
+    judged = train(labelled, dictionary).transform(_unusual(candidates(documents), dictionary))
     probability = vector_to_array("probability")[1]
     found = judged.select("doc_id", "position", "place", "value", probability.alias("probability")).where((F.col("probability") >= 0.5) | F.col("value").rlike(KEY_LIKE))
     return found.select("doc_id", "position", "place", F.sha2("value", 256).alias("value_sha256"), "probability", (F.col("probability") >= 0.5).alias("is_secret"))

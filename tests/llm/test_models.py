@@ -178,3 +178,22 @@ def test_secret_scan_judges_every_value_of_a_word(documents):
     found = {(r.doc_id, r.position, r.place, r.value_sha256): r.is_secret for r in secrets.scan(documents(texts), labelled).collect()}
     digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
     assert found == {(1, 0, 1, digest(str(10**15 + 5))): False, (1, 0, 3, digest(key(77))): True, (2, 2, 0, digest(password(501))): True}
+
+
+def test_values_with_signs_stay_whole(documents):
+    # Invented passwords, web tokens and order numbers.
+    key = lambda i: f"{i:02x}a9f3{i * 7919:08x}b2c4d6e8"
+    kinds = [lambda i: (f'some words secret "{key(i)}" end', key(i), True), lambda i: (f"order {10**15 + i * 7919} of today", str(10**15 + i * 7919), False)]
+    rows = [(i, *kinds[i % 2](i)) for i in range(200)]
+    labelled = documents([(i, text) for i, text, _, _ in rows]).drop("source").join(documents([(i, value, str(secret)) for i, _, value, secret in rows]).selectExpr("doc_id", "text as value", "lang = 'True' as is_secret"), "doc_id")
+    token, password = f"{key(3)}.{key(4)}.{key(5)}", "k7$Rq!9w@Zp%4t&Xn2"
+    texts = [(1, f'the secret "{token}".'), (2, f"secret {password}"), (3, f"/login?user={10**15}&secret={key(6)}"), (4, f"secret {key(7)}.")]
+    found = {(r.doc_id, r.value_sha256) for r in secrets.scan(documents(texts), labelled).collect()}
+    digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
+    assert found == {(1, digest(token)), (2, digest(password)), (3, digest(f"user={10**15}")), (3, digest(f"secret={key(6)}")), (4, digest(key(7)))}
+
+
+def test_passwords_in_many_copies_are_no_ordinary_words(documents):
+    # An invented password in copies of one text, and a word used in many ways.
+    found = secrets.candidates(documents([*((i, "the password: ghkmpqrtvx") for i in range(50)), *((100 + i, f"n{i * 7919} often") for i in range(40)), (900, "alone"), (901, "?")]))
+    assert [r.plain for r in secrets.common_words(found).collect()] == ["often"]
