@@ -195,5 +195,5 @@ def test_values_with_signs_stay_whole(documents):
 
 def test_passwords_in_many_copies_are_no_ordinary_words(documents):
     # An invented password in copies of one text, and a word used in many ways.
-    found = secrets.candidates(documents([*((i, "the password: ghkmpqrtvx") for i in range(50)), *((100 + i, f"n{i * 7919} often") for i in range(40)), (900, "alone"), (901, "?")]))
-    assert [r.plain for r in secrets.common_words(found).collect()] == ["often"]
+    frame = documents([*((i, "the password: ghkmpqrtvx") for i in range(50)), *((100 + i, f"n{i * 7919} often") for i in range(40)), (900, "alone"), (901, "?")])
+    assert [r.plain for r in secrets.common_words(frame).collect()] == ["often"]
