@@ -64,25 +64,35 @@ def common_words(documents: DataFrame) -> DataFrame:
     return words.where(F.bit_count("before") >= LEAST_PREDECESSORS).orderBy(F.desc("uses"), "plain").limit(DICTIONARY_WORDS).select("plain", "uses")
 
 
-def candidates(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every run of at least SHORTEST characters that is no word of the dictionary, with what
-    the forest judges it by: doc_id, path, position (of the word in the text, from 0), place
-    (of the run in the word, from 0), value (without a full stop at its end), neighbours (up
-    to three runs before and one after, lower-case, from the three words before and one
-    after) and measures."""
-    ordinary = F.broadcast(dictionary.select("plain"))
-    words = _words(documents).withColumn("plain", _plain(F.col("word"))).where(F.length("word") >= SHORTEST).join(ordinary, "plain", "left_anti")
-    runs = lambda text: F.regexp_extract_all(text, F.lit(RUN), F.lit(0))
-    earlier = runs(F.concat_ws(" ", "before3", "before2", "before"))
-    words = words.select("doc_id", "path", "position", earlier.alias("earlier"), runs(F.col("word")).alias("own"), runs(F.coalesce("after", F.lit(""))).alias("later"))
-    rows = words.select("*", F.posexplode("own").alias("place", "run")).withColumns({"value": F.rtrim("run", F.lit(".")), "plain": _plain(F.col("run"))})
-    rows = rows.where(F.length("value") >= SHORTEST).join(ordinary, "plain", "left_anti")
-    ahead = F.concat("earlier", F.slice("own", 1, F.col("place")))
-    behind = F.slice(F.concat(F.slice("own", F.col("place") + 2, F.size("own")), "later"), 1, 1)
-    nearest = F.concat(F.slice(F.reverse(ahead), 1, 3), behind)
-    rows = rows.select("doc_id", "path", "position", "place", "value", F.transform(nearest, _plain).alias("neighbours"))
-    covering = dictionary.where(F.length("plain") <= 6).orderBy(F.desc("uses"), "plain").limit(COVERING_WORDS)
-    return rows.withColumns(_measures([r["plain"] for r in covering.collect()]))
+def candidates(documents: DataFrame) -> DataFrame:
+    """doc_id, path, position (of the word in the text, from 0), place (of the run in the
+    word, from 0), value (without a full stop at its end), plain (value in lower case without
+    signs at its end) and neighbours (up to three runs before and one after, lower-case).
+    `path` is the column of that name, else `source`, else null. Null and empty texts have
+    no candidates."""
+    path = next((F.col(c) for c in ("path", "source") if c in documents.columns), F.lit(None)).cast("string")
+    words = F.split(F.regexp_replace("text", NEXT_PARAMETER, '"'), r"[\x20\x09-\x0D]+")
+
+    def parts(word: Column, i: Column) -> Column:
+        place = lambda run, k: F.struct(i.alias("position"), k.alias("place"), F.rtrim(run, F.lit(".")).alias("value"), F.rtrim(F.lower(run), F.lit(".!%&$@")).alias("plain"))
+        return F.transform(F.regexp_extract_all(word, F.lit(RUN), F.lit(0)), place)
+
+    runs = F.flatten(F.transform(words, parts))
+
+    def place(all_runs: Column) -> Column:
+        around = lambda i: F.array_compact(F.array(*[F.get(all_runs, i + k)["plain"] for k in (-1, -2, -3, 1)]))
+        placed = F.transform(all_runs, lambda run, i: F.when(F.length(run["value"]) >= SHORTEST, F.struct(run["position"].alias("position"), run["place"].alias("place"), run["value"].alias("value"), run["plain"].alias("plain"), around(i).alias("neighbours"))))
+        return F.array_compact(placed)
+
+    # As a lambda's argument, the array of all runs is made once a text, not once a run.
+    found = F.get(F.transform(F.array(runs), place), F.lit(0))
+    return documents.where("text <> ''").select("doc_id", path.alias("path"), F.inline_outer(found)).where("value is not null")
+
+
+def _unusual(found: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The candidates that are no ordinary word, with what the forest judges them by."""
+    short = dictionary.where(F.length("plain") <= 6).orderBy(F.desc("uses"), "plain").limit(COVERING_WORDS)
+    return found.join(F.broadcast(dictionary), "plain", "left_anti").withColumns(_measures([r["plain"] for r in short.collect()]))
 
 
 def _any_of(words: list[str]) -> str:
@@ -118,7 +128,7 @@ def train(labelled: DataFrame, dictionary: DataFrame) -> PipelineModel:
     named = F.col("value") if "value" in labelled.columns else F.lit(None).cast("string")
     labels = labelled.select("doc_id", F.col("is_secret").cast("double").alias("label"), named.alias("named")).where("label is not null")
     longest = Window.partitionBy("doc_id").orderBy(F.col("value").rlike("[0-9]").desc(), F.length("value").desc(), "position", "place")
-    rows = candidates(labelled, dictionary).join(labels, "doc_id").withColumn("order", F.row_number().over(longest))
+    rows = _unusual(candidates(labelled), dictionary).join(labels, "doc_id").withColumn("order", F.row_number().over(longest))
     chosen = F.when(F.col("named").isNull(), F.col("order") == 1).otherwise(F.endswith("value", "named"))
     rows = rows.withColumn("label", F.when(chosen, F.col("label")).otherwise(0.0)).drop("named", "order")
     steps = [
@@ -138,7 +148,7 @@ def scan(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     stay null.
     """
     dictionary = stored(common_words(documents), "dictionary")
-    judged = train(labelled, dictionary).transform(candidates(documents, dictionary))
+    judged = train(labelled, dictionary).transform(_unusual(candidates(documents), dictionary))
     probability = vector_to_array("probability")[1]
-    found = judged.select("doc_id", "position", "place", "value", probability.alias("probability")).where((F.col("probability") >= 0.5) | F.col("value").rlike(KEY_LIKE))
-    return found.select("doc_id", "position", "place", F.sha2("value", 256).alias("value_sha256"), "probability", (F.col("probability") >= 0.5).alias("is_secret"))
+    judged = judged.select("doc_id", "position", "place", "value", probability.alias("probability")).where((F.col("probability") >= 0.5) | F.col("value").rlike(KEY_LIKE))
+    return judged.select("doc_id", "position", "place", F.sha2("value", 256).alias("value_sha256"), "probability", (F.col("probability") >= 0.5).alias("is_secret"))
