@@ -36,30 +36,16 @@ SEED = 5
 HARMLESS_PATHS = r"(?i)(^|[/._-])(tests?|examples?|samples?|docs?|fixtures?|lock)([/._-]|$)"
 
 
-def _words(documents: DataFrame) -> DataFrame:
-    """doc_id, path, position (in the text, from 0) and word of every word between white
-    space, with the three words before it (before, before2, before3) and the one after it.
-    `path` is the column of that name, else `source`, else null. Null and empty texts have
-    no words."""
-    path = next((F.col(c) for c in ("path", "source") if c in documents.columns), F.lit(None)).cast("string")
-    words = F.split(F.regexp_replace("text", NEXT_PARAMETER, '"'), r"[\x20\x09-\x0D]+")
-    texts = documents.where("text <> ''").select("doc_id", path.alias("path"), words.alias("word"))
-    earlier = lambda steps: F.concat(F.array_repeat(F.lit(None).cast("string"), steps), "word")
-    beside = F.arrays_zip("word", earlier(1).alias("before"), earlier(2).alias("before2"), earlier(3).alias("before3"), F.slice("word", 2, F.size("word")).alias("after"))
-    return texts.select("doc_id", "path", F.posexplode(beside).alias("position", "at")).select("doc_id", "path", "position", "at.*").where("word <> ''")
-
-
-def _plain(word: Column) -> Column:
-    return F.btrim(F.lower(word), F.lit(SIGNS_AROUND))
-
-
 def common_words(documents: DataFrame) -> DataFrame:
     """The commonest ordinary words (plain, uses) of all texts, at most DICTIONARY_WORDS.
 
     A word is made of 4 to 16 ASCII letters. Its predecessors are told apart by 64 hash
     values, one bit each, so a word's state is two integers."""
-    before = F.expr("shiftleft(1L, cast(pmod(xxhash64(lower(before)), 64) as int))")
-    words = _words(documents).select(_plain(F.col("word")).alias("plain"), before.alias("before"))
+    texts = documents.where("text <> ''").select(F.split("text", r"[\x20\x09-\x0D]+").alias("word"))
+    pairs = F.arrays_zip("word", F.concat(F.array(F.lit(None).cast("string")), "word").alias("before"))
+    plain = F.btrim(F.lower("word"), F.lit(SIGNS_AROUND)).alias("plain")
+    before = F.expr("shiftleft(1L, cast(pmod(xxhash64(lower(before)), 64) as int))").alias("before")
+    words = texts.select(F.inline(pairs)).select(plain, before)
     words = words.where(F.col("plain").rlike("^[a-z]{4,16}$")).groupBy("plain").agg(F.count("*").alias("uses"), F.bit_or("before").alias("before"))
     return words.where(F.bit_count("before") >= LEAST_PREDECESSORS).orderBy(F.desc("uses"), "plain").limit(DICTIONARY_WORDS).select("plain", "uses")
 
