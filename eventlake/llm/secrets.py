@@ -50,35 +50,40 @@ def common_words(documents: DataFrame) -> DataFrame:
     return words.where(F.bit_count("before") >= LEAST_PREDECESSORS).orderBy(F.desc("uses"), "plain").limit(DICTIONARY_WORDS).select("plain", "uses")
 
 
-def candidates(documents: DataFrame) -> DataFrame:
+def _found(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     """doc_id, path, position (of the word in the text, from 0), place (of the run in the
-    word, from 0), value (without a full stop at its end), plain (value in lower case without
-    signs at its end) and neighbours (up to three runs before and one after, lower-case).
-    `path` is the column of that name, else `source`, else null. Null and empty texts have
-    no candidates."""
+    word, from 0), value (without a full stop at its end) and neighbours (up to three runs
+    before, from the same word or the three before it, and one after, lower-case) of every
+    run that is no ordinary word. `path` is the column of that name, else `source`, else
+    null. Null and empty texts have none."""
     path = next((F.col(c) for c in ("path", "source") if c in documents.columns), F.lit(None)).cast("string")
     words = F.split(F.regexp_replace("text", NEXT_PARAMETER, '"'), r"[\x20\x09-\x0D]+")
+    ordinary = F.broadcast(dictionary.select("plain"))
 
-    def parts(word: Column, i: Column) -> Column:
-        place = lambda run, k: F.struct(i.alias("position"), k.alias("place"), F.rtrim(run, F.lit(".")).alias("value"), F.rtrim(F.lower(run), F.lit(".!%&$@")).alias("plain"))
-        return F.transform(F.regexp_extract_all(word, F.lit(RUN), F.lit(0)), place)
+    def place(all_words: Column) -> Column:
+        around = lambda i: F.struct(i.alias("position"), F.slice(all_words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)) + 2).alias("around"))
+        return F.array_compact(F.transform(all_words, lambda word, i: F.when(F.length(word) >= SHORTEST, around(i))))
 
-    runs = F.flatten(F.transform(words, parts))
+    # As a lambda's argument, the array of all words is made once a text, not once a word.
+    placed = documents.where("text <> ''").select("doc_id", path.alias("path"), F.inline(F.get(F.transform(F.array(words), place), F.lit(0))))
+    own = F.least("position", F.lit(3))
+    placed = placed.withColumn("plain", F.btrim(F.lower(F.get("around", own)), F.lit(SIGNS_AROUND))).join(ordinary, "plain", "left_anti")
 
-    def place(all_runs: Column) -> Column:
-        around = lambda i: F.array_compact(F.array(*[F.get(all_runs, i + k)["plain"] for k in (-1, -2, -3, 1)]))
-        placed = F.transform(all_runs, lambda run, i: F.when(F.length(run["value"]) >= SHORTEST, F.struct(run["position"].alias("position"), run["place"].alias("place"), run["value"].alias("value"), run["plain"].alias("plain"), around(i).alias("neighbours"))))
-        return F.array_compact(placed)
+    # Only unusual words are taken apart.
+    runs = lambda first, count: F.regexp_extract_all(F.array_join(F.slice("around", first, count), " "), F.lit(RUN), F.lit(0))
+    parts = placed.select("doc_id", "path", "position", runs(F.lit(1), own).alias("before"), runs(own + 1, F.lit(1)).alias("own"), runs(own + 2, F.lit(1)).alias("after"))
+    parts = parts.select("doc_id", "path", "position", F.size("before").alias("first"), F.concat("before", "own", "after").alias("runs"), F.posexplode("own").alias("place", "run"))
+    plain = lambda run: F.rtrim(F.lower(run), F.lit(".!%&$@"))
+    at = lambda k: F.get("runs", F.col("first") + F.col("place") + k)
+    neighbours = F.array_compact(F.array(*[plain(at(k)) for k in (-1, -2, -3, 1)]))
+    found = parts.select("doc_id", "path", "position", "place", F.rtrim("run", F.lit(".")).alias("value"), plain(F.col("run")).alias("plain"), neighbours.alias("neighbours"))
+    return found.where(F.length("value") >= SHORTEST).join(ordinary, "plain", "left_anti")
 
-    # As a lambda's argument, the array of all runs is made once a text, not once a run.
-    found = F.get(F.transform(F.array(runs), place), F.lit(0))
-    return documents.where("text <> ''").select("doc_id", path.alias("path"), F.inline_outer(found)).where("value is not null")
 
-
-def _unusual(found: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The candidates that are no ordinary word, with what the forest judges them by."""
-    short = dictionary.where(F.length("plain") <= 6).orderBy(F.desc("uses"), "plain").limit(COVERING_WORDS)
-    return found.join(F.broadcast(dictionary), "plain", "left_anti").withColumns(_measures([r["plain"] for r in short.collect()]))
+def candidates(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The runs that are no ordinary word, with what the forest judges them by."""
+    short = dictionary.where(F.length("plain").between(4, 6)).orderBy(F.desc("uses"), "plain").limit(COVERING_WORDS)
+    return _found(documents, dictionary).withColumns(_measures([r["plain"] for r in short.collect()]))
 
 
 def _any_of(words: list[str]) -> str:
@@ -114,7 +119,7 @@ def train(labelled: DataFrame, dictionary: DataFrame) -> PipelineModel:
     named = F.col("value") if "value" in labelled.columns else F.lit(None).cast("string")
     labels = labelled.select("doc_id", F.col("is_secret").cast("double").alias("label"), named.alias("named")).where("label is not null")
     longest = Window.partitionBy("doc_id").orderBy(F.col("value").rlike("[0-9]").desc(), F.length("value").desc(), "position", "place")
-    rows = _unusual(candidates(labelled), dictionary).join(labels, "doc_id").withColumn("order", F.row_number().over(longest))
+    rows = candidates(labelled, dictionary).join(labels, "doc_id").withColumn("order", F.row_number().over(longest))
     chosen = F.when(F.col("named").isNull(), F.col("order") == 1).otherwise(F.endswith("value", "named"))
     rows = rows.withColumn("label", F.when(chosen, F.col("label")).otherwise(0.0)).drop("named", "order")
     steps = [
@@ -134,7 +139,7 @@ def scan(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     stay null.
     """
     dictionary = stored(common_words(documents), "dictionary")
-    judged = train(labelled, dictionary).transform(_unusual(candidates(documents), dictionary))
+    judged = train(labelled, dictionary).transform(candidates(documents, dictionary))
     probability = vector_to_array("probability")[1]
     judged = judged.select("doc_id", "position", "place", "value", probability.alias("probability")).where((F.col("probability") >= 0.5) | F.col("value").rlike(KEY_LIKE))
     return judged.select("doc_id", "position", "place", F.sha2("value", 256).alias("value_sha256"), "probability", (F.col("probability") >= 0.5).alias("is_secret"))
