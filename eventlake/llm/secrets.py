@@ -26,7 +26,7 @@ SHORTEST = 4  # shorter values are guessed at once
 KEY_LIKE = r"^(?=.*[0-9]).{16,}$"
 # Ordinary words follow many different words, however often a text is copied; a password
 # that is passed around mostly follows the same few.
-DICTIONARY_WORDS = 20_000
+DICTIONARY_WORDS = 100_000  # a few MB; every task holds them
 LEAST_PREDECESSORS = 8
 COVERING_WORDS = 300
 NEIGHBOUR_BUCKETS = 64
@@ -39,14 +39,14 @@ HARMLESS_PATHS = r"(?i)(^|[/._-])(tests?|examples?|samples?|docs?|fixtures?|lock
 def common_words(documents: DataFrame) -> DataFrame:
     """The commonest ordinary words (plain, uses) of all texts, at most DICTIONARY_WORDS.
 
-    A word is made of 4 to 16 ASCII letters. Its predecessors are told apart by 64 hash
+    A word is made of at most 16 Latin letters. Its predecessors are told apart by 64 hash
     values, one bit each, so a word's state is two integers."""
     texts = documents.where("text <> ''").select(F.split("text", r"[\x20\x09-\x0D]+").alias("word"))
     pairs = F.arrays_zip("word", F.concat(F.array(F.lit(None).cast("string")), "word").alias("before"))
     plain = F.btrim(F.lower("word"), F.lit(SIGNS_AROUND)).alias("plain")
     before = F.expr("shiftleft(1L, cast(pmod(xxhash64(lower(before)), 64) as int))").alias("before")
     words = texts.select(F.inline(pairs)).select(plain, before)
-    words = words.where(F.col("plain").rlike("^[a-z]{4,16}$")).groupBy("plain").agg(F.count("*").alias("uses"), F.bit_or("before").alias("before"))
+    words = words.where(F.col("plain").rlike(r"^\p{IsLatin}{1,16}$")).groupBy("plain").agg(F.count("*").alias("uses"), F.bit_or("before").alias("before"))
     return words.where(F.bit_count("before") >= LEAST_PREDECESSORS).orderBy(F.desc("uses"), "plain").limit(DICTIONARY_WORDS).select("plain", "uses")
 
 
@@ -59,19 +59,16 @@ def _found(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
     path = next((F.col(c) for c in ("path", "source") if c in documents.columns), F.lit(None)).cast("string")
     words = F.split(F.regexp_replace("text", NEXT_PARAMETER, '"'), r"[\x20\x09-\x0D]+")
     ordinary = F.broadcast(dictionary.select("plain"))
-
-    def place(all_words: Column) -> Column:
-        around = lambda i: F.struct(i.alias("position"), F.slice(all_words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)) + 2).alias("around"))
-        return F.array_compact(F.transform(all_words, lambda word, i: F.when(F.length(word) >= SHORTEST, around(i))))
-
-    # As a lambda's argument, the array of all words is made once a text, not once a word.
-    placed = documents.where("text <> ''").select("doc_id", path.alias("path"), F.inline(F.get(F.transform(F.array(words), place), F.lit(0))))
-    own = F.least("position", F.lit(3))
-    placed = placed.withColumn("plain", F.btrim(F.lower(F.get("around", own)), F.lit(SIGNS_AROUND))).join(ordinary, "plain", "left_anti")
+    texts = documents.where("text <> ''").select("doc_id", path.alias("path"), words.alias("word"))
+    # Each word beside the three before it and the one after.
+    later = [F.concat(F.array_repeat(F.lit(None).cast("string"), k), "word").alias(f"before{k}") for k in (3, 2, 1)]
+    following = F.slice("word", 2, F.size("word")).alias("after")
+    placed = texts.select("doc_id", "path", F.posexplode(F.arrays_zip("word", *later, following)).alias("position", "at")).select("doc_id", "path", "position", "at.*")
+    placed = placed.where(F.length("word") >= SHORTEST).withColumn("plain", F.btrim(F.lower("word"), F.lit(SIGNS_AROUND))).join(ordinary, "plain", "left_anti")
 
     # Only unusual words are taken apart.
-    runs = lambda first, count: F.regexp_extract_all(F.array_join(F.slice("around", first, count), " "), F.lit(RUN), F.lit(0))
-    parts = placed.select("doc_id", "path", "position", runs(F.lit(1), own).alias("before"), runs(own + 1, F.lit(1)).alias("own"), runs(own + 2, F.lit(1)).alias("after"))
+    runs = lambda *near: F.regexp_extract_all(F.concat_ws(" ", *near), F.lit(RUN), F.lit(0))
+    parts = placed.select("doc_id", "path", "position", runs("before3", "before2", "before1").alias("before"), runs("word").alias("own"), runs("after").alias("after"))
     parts = parts.select("doc_id", "path", "position", F.size("before").alias("first"), F.concat("before", "own", "after").alias("runs"), F.posexplode("own").alias("place", "run"))
     plain = lambda run: F.rtrim(F.lower(run), F.lit(".!%&$@"))
     at = lambda k: F.get("runs", F.col("first") + F.col("place") + k)
