@@ -80,6 +80,11 @@ def repos_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.repos_used_together(inputs.archive(), inputs.labels())
 
 
+def repo_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the repositories that share people with a repository work together."""
+    return graph.repo_triangles(repos_used_together(spark, data_dir))
+
+
 def release_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every release with the commits and contributors since the release before."""
     return pushes.release_notes(Inputs(spark, data_dir).archive())

@@ -161,3 +161,41 @@ SELECT repo_a, repo_b, people, people / a.size AS share_a, people / b.size AS sh
        people * (SELECT count(DISTINCT actor_login) FROM w) / (a.size * b.size) AS lift
 FROM p JOIN n a ON a.repo_name = repo_a JOIN n b ON b.repo_name = repo_b
 """
+
+
+def repo_triangles(pairs: DataFrame) -> DataFrame:
+    """How closely the partners of each repository work together, for pairs (repo_a, repo_b)
+    in which each pair occurs once: repo_name, partners, triangles (pairs of its partners that
+    are partners too) and clustering (their share of all pairs of its partners; null for one).
+
+    High clustering marks a project of several repositories, low clustering one that links
+    projects. Every pair points to its repository with more partners, and only pairs that
+    point away from the same repository are put together. With n pairs no repository has more
+    than sqrt(2 n) of those, so a hub that everyone uses does not pair all its partners.
+    """
+    pairs = stored(pairs.select("repo_a", "repo_b"), "pairs")
+    both = pairs.unionAll(pairs.select("repo_b", "repo_a")).toDF("repo_name", "partner")
+    partners = stored(both.groupBy("repo_name").agg(F.count("*").alias("partners")), "partners")
+    ends = pairs
+    for side in ("a", "b"):
+        place = partners.select(F.col("repo_name").alias(f"repo_{side}"), F.struct("partners", "repo_name").alias(side))
+        ends = ends.join(place, f"repo_{side}")
+    pointed = stored(ends.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")), "pointed")
+    wedges = pointed.withColumnRenamed("high", "mid").join(pointed, "low").where("mid < high")
+    closed = wedges.join(pointed.withColumnRenamed("low", "mid"), ["mid", "high"], "left_semi")
+    corners = closed.select(F.explode(F.array("low.repo_name", "mid.repo_name", "high.repo_name")).alias("repo_name"))
+    found = partners.join(corners.groupBy("repo_name").agg(F.count("*").alias("triangles")), "repo_name", "left")
+    found = found.select("repo_name", "partners", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
+    possible = F.col("partners") * (F.col("partners") - 1) / 2
+    return found.withColumn("clustering", F.when(F.col("partners") > 1, F.col("triangles") / possible))
+
+
+REPO_TRIANGLES_SQL = f"""
+WITH pairs AS ({REPOS_USED_TOGETHER_SQL}),
+e AS (SELECT repo_a AS repo_name, repo_b AS partner FROM pairs UNION ALL SELECT repo_b, repo_a FROM pairs),
+t AS (SELECT x.repo_name, count(*) AS triangles FROM e x JOIN e y ON x.repo_name = y.repo_name AND x.partner < y.partner
+      JOIN e z ON z.repo_name = x.partner AND z.partner = y.partner GROUP BY 1)
+SELECT repo_name, count(*) AS partners, coalesce(any_value(triangles), 0) AS triangles,
+       CASE WHEN count(*) > 1 THEN coalesce(any_value(triangles), 0) / (count(*) * (count(*) - 1) / 2) END AS clustering
+FROM e LEFT JOIN t USING (repo_name) GROUP BY 1
+"""

@@ -196,3 +196,14 @@ def test_clusters_and_forecast_cover_every_account_and_org(spark, data_root):
     n_orgs = duckdb.sql(f"SELECT count(DISTINCT org_login) FROM '{d}/event_archive.parquet'").fetchall()[0][0]
     assert len(forecast) == n_orgs * learn.FORECAST_DAYS
     assert all(r.forecast >= 0 for r in forecast)
+
+
+def test_triangles_equal_a_count_over_all_triples(spark):
+    """A made-up graph with a hub that is tied to every repository."""
+    names = [f"r{i:02}" for i in range(40)]
+    ties = {(a, b) for i, a in enumerate(names) for j, b in enumerate(names) if i < j and (i == 0 or (i * 7 + j * 3) % 11 < 2)}
+    near = {a: {b for b in names if (min(a, b), max(a, b)) in ties} for a in names}
+    closed = {a: sum(b < c and c in near[b] for b in near[a] for c in near[a]) for a in names}
+    found = graph.repo_triangles(spark.createDataFrame(sorted(ties), "repo_a string, repo_b string")).collect()
+    assert {r.repo_name: (r.partners, r.triangles) for r in found} == {a: (len(near[a]), closed[a]) for a in names}
+    assert all(r.clustering is None if r.partners == 1 else abs(r.clustering - 2 * r.triangles / r.partners / (r.partners - 1)) < 1e-12 for r in found)

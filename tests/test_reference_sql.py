@@ -56,6 +56,7 @@ PAIRS = [
     (rj.release_notes, pushes.RELEASE_NOTES_SQL),
     (rj.activity_cube, activity.ACTIVITY_CUBE_SQL),
     (rj.repos_used_together, graph.REPOS_USED_TOGETHER_SQL),
+    (rj.repo_triangles, graph.REPO_TRIANGLES_SQL),
     (rj.contributor_funnel, trends.CONTRIBUTOR_FUNNEL_SQL),
 ]
 
