@@ -197,3 +197,14 @@ def test_passwords_in_many_copies_are_no_ordinary_words(documents):
     # An invented password in copies of one text, and a word used in many ways.
     frame = documents([*((i, "the password: ghkmpqrtvx") for i in range(50)), *((100 + i, f"n{i * 7919} often") for i in range(40)), (900, "alone"), (901, "?")])
     assert [r.plain for r in secrets.common_words(frame).collect()] == ["often"]
+
+
+def test_secrets_are_found_in_repeated_and_long_texts(documents, odd):
+    # Invented keys and order numbers.
+    key = lambda i: f"{i:02x}a9f3{i * 7919:08x}b2c4d6e8"
+    labelled = documents([(i, f'some words secret "{key(i)}" end' if i % 2 else f"order {10**15 + i * 7919} of today") for i in range(200)]).withColumn("is_secret", F.col("doc_id") % 2 == 1)
+    texts = [(1, f"secret {key(301)}"), (1, f"secret {key(301)}"), (2, "word ?? " * 30_000 + f"secret {key(303)} \"\" 漢字"), (None, f"secret {key(305)}")]
+    found = secrets.scan(documents(texts).unionAll(odd), labelled).where("is_secret").collect()
+    digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
+    expected = [(None, 1, digest(key(305))), (1, 1, digest(key(301))), (1, 1, digest(key(301))), (2, 60_001, digest(key(303)))]
+    assert sorted(((r.doc_id, r.position, r.value_sha256) for r in found), key=str) == sorted(expected, key=str)
