@@ -83,6 +83,34 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), summarize, schema)
 
 
+def _cut(together: DataFrame, sketches: DataFrame) -> list[DataFrame]:
+    """Leaves (leaf, text_id) for texts that went the same way in every step (node, text_id,
+    size, first), so that no pair in a node is left out, however many texts it holds.
+
+    A large node is cut into blocks. Its first text is in each of them and ties together all
+    texts like it. Every text unlike the first one also meets all others, block by block.
+    """
+    blocks = F.ceil(F.col("size") / LEAF)
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    together = together.select("node", "text_id", "size", "first", F.pmod(F.xxhash64("text_id"), blocks).alias("block"))
+    firsts = together.where("text_id = first").withColumn("block", F.explode(every))
+    leaf = F.xxhash64("node", "block").alias("leaf")
+    leaves = [together.where("text_id != first").select(leaf, "text_id"), firsts.select(leaf, "text_id")]
+
+    crowded = together.where(F.col("size") > LEAF).join(sketches, "text_id")
+    patterns = firsts.where(F.col("size") > LEAF).join(sketches, "text_id").select("node", "block", F.col("sketch").alias("pattern"))
+    same = F.aggregate(F.zip_with("sketch", "pattern", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
+    unlike = crowded.join(patterns, ["node", "block"]).where(same < (SIMILARITY - SLACK) * SKETCH)
+    unlike = stored(unlike.select("node", "text_id", "size"), "unlike")
+    if not unlike.isEmpty():
+        parts = unlike.groupBy("node", "size").agg(F.ceil(F.count("*") / LEAF).alias("parts")).withColumn("block", F.explode(every)).drop("size")
+        pair = F.xxhash64("node", "block", "part").alias("leaf")
+        others = together.join(parts, ["node", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        own = unlike.withColumn("block", F.explode(every)).join(parts, ["node", "block"]).withColumn("part", F.pmod(F.xxhash64("text_id", "node"), "parts"))
+        leaves += [others.select(pair, "text_id"), own.select(pair, "text_id")]
+    return leaves
+
+
 def _descend(paths: DataFrame, trees: range) -> tuple[list[DataFrame], DataFrame]:
     """Send texts (text_id, sketch) down some trees.
 
@@ -105,11 +133,7 @@ def _descend(paths: DataFrame, trees: range) -> tuple[list[DataFrame], DataFrame
             if live.isEmpty():
                 break
         else:
-            # Texts alike in every step: blocks of them, tied together by the first text.
-            blocks = F.ceil(F.col("size") / LEAF)
-            own = F.array(F.pmod(F.xxhash64("text_id"), blocks))
-            block = F.explode(F.when(F.col("text_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own))
-            leaves.append(live.select("node", "text_id", block.alias("block")).select(F.xxhash64("node", "block").alias("leaf"), "text_id"))
+            leaves.extend(_cut(live, paths))
     below = deeper[0]
     for more in deeper[1:]:
         below = below.unionAll(more)

@@ -4,6 +4,7 @@ import random
 
 from eventlake.llm import decontaminate, jaccard
 from eventlake.llm.batches import plain_words
+from eventlake.llm.components import connected
 
 
 def _near_copies(seed=3):
@@ -32,6 +33,28 @@ def test_classes_and_links_equal_brute_force(documents):
     assert found == {i: (group[i], len(near[i])) for i in range(len(rows))}
 
 
+def test_partners_meet_among_many_texts_that_go_the_same_way(spark):
+    """Made-up sketches of 450 pairs and a group of 300, all alike in the values that choose
+    the way down the trees, but only partners in the others."""
+    rng = random.Random(5)
+    way = [rng.randrange(1 << 30) for _ in range(jaccard.DEPTH * jaccard.TREES_AT_ONCE)]
+    ids, rows, partners = rng.sample(range(1 << 40), 1200), [], []
+    for size in [2] * 450 + [300]:
+        rest = [rng.randrange(1 << 30) for _ in range(jaccard.SKETCH - len(way))]
+        partners.append({ids.pop() for _ in range(size)})
+        rows += [(i, way + rest) for i in partners[-1]]
+    sketches = spark.createDataFrame(rows, "text_id long, sketch array<int>")
+    leaves, _ = jaccard._descend(sketches, range(1))
+    together = leaves[0]
+    for leaf in leaves[1:]:
+        together = together.unionAll(leaf)
+    assert max(r["count"] for r in together.distinct().groupBy("leaf").count().collect()) < 3 * jaccard.LEAF
+    groups = {}
+    for r in connected(jaccard._likely(together, sketches)).collect():
+        groups.setdefault(r.component, set()).add(r.node)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, partners))
+
+
 def test_join_takes_odd_and_no_rows(odd, empty):
     found = sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in jaccard.join_similar(odd).collect())
     assert found == [(0, 0, 0), (1, 1, 1), (1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0), (5, 5, 0), (6, 6, 0)]
