@@ -97,34 +97,54 @@ def pagerank(
     bipartite graph does not arise. Only account scores carry over to the next sweep.
     Sweeps stop when none of them moves by more than `tol`, relative. `partitions`
     sets the shuffle partitions of the sweeps; by default they follow the number of edges.
+
+    Nodes are numbered, and the edges are kept twice, dealt out by account and by repository.
+    So a sweep shuffles only numbers and sums, neither names nor the edges themselves.
     """
     pairs, edges, partitions = _edges(archive, partitions)
     with shuffle_partitions(archive.sparkSession, partitions):
-        degrees = pairs.groupBy("actor").agg(F.count("*").alias("degree"))
-        nodes = degrees.count() + pairs.select("repo").distinct().count()
-        base = (1.0 - damping) / max(nodes, 1)
+        nodes = {
+            "actor": stored(pairs.groupBy("actor").agg(F.count("repo").alias("degree")).withColumn("node", F.monotonically_increasing_id()), "accounts"),
+            "repo": stored(pairs.groupBy("repo").agg(F.count("*").alias("degree")).withColumn("node", F.monotonically_increasing_id()), "repositories"),
+        }
+        base = (1.0 - damping) / max(nodes["actor"].count() + nodes["repo"].count(), 1)
+        named = {side: nodes[side].select(side, F.struct("node", "degree").alias(f"{side}_node")) for side in nodes}
+        numbered = stored(pairs.join(named["actor"], "actor").join(named["repo"], "repo", "left").select("actor_node", "repo_node"), "edges")
+
+        def dealt(giver: str, taker: str) -> DataFrame:
+            ends = numbered.select(F.col(f"{giver}_node.node").alias(giver), F.col(f"{giver}_node.degree").alias("degree"), F.col(f"{taker}_node.node").alias(taker))
+            return ends.repartition(partitions, giver).persist()
+
+        by_actor, by_repo = dealt("actor", "repo"), dealt("repo", "actor")
 
-        def pass_on(scores: DataFrame, giver: str, taker: str) -> DataFrame:
-            shares = scores.select(giver, (F.col("score") / F.col("degree")).alias("share"))
-            score = F.lit(base) + F.lit(damping) * F.sum("share")
-            return pairs.join(shares, giver).groupBy(taker).agg(F.count("*").alias("degree"), score.alias("score"))
+        def pass_on(scores: DataFrame, ends: DataFrame, giver: str, taker: str) -> DataFrame:
+            score = F.lit(base) + F.lit(damping) * F.sum(F.col("score") / F.col("degree"))
+            return ends.join(scores, giver).groupBy(taker).agg(score.alias("score"))
 
         # Start from degree / total degree, the undamped walk's stationary distribution on an
         # undirected graph; it is close to the damped fixed point and saves sweeps.
-        actors = degrees.withColumn("score", F.col("degree") / F.lit(2.0 * max(edges, 1)))
-        for sweep in range(1, max_iterations + 1):
-            before = actors
-            actors = materialize(pass_on(pass_on(before, "actor", "repo"), "repo", "actor"))
-            if sweep % CHECK_EVERY == 0:
-                moved = actors.join(before.select("actor", F.col("score").alias("old")), "actor")
-                if (moved.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] or 0.0) < tol:
-                    break
-        else:
-            raise RuntimeError("PageRank did not converge")
-    repos = pass_on(actors, "actor", "repo")
-    return actors.select(F.lit("actor").alias("kind"), F.col("actor").alias("node"), "score").unionByName(
-        repos.select(F.lit("repo").alias("kind"), F.col("repo").alias("node"), "score")
-    )
+        actors = nodes["actor"].where("degree > 0").select(F.col("node").alias("actor"), (F.col("degree") / F.lit(2.0 * max(edges, 1))).alias("score"))
+        try:
+            for sweep in range(1, max_iterations + 1):
+                before = actors
+                actors = materialize(pass_on(pass_on(before, by_actor, "actor", "repo"), by_repo, "repo", "actor"))
+                if sweep % CHECK_EVERY == 0:
+                    moved = actors.join(before.select("actor", F.col("score").alias("old")), "actor")
+                    if (moved.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0] or 0.0) < tol:
+                        break
+            else:
+                raise RuntimeError("PageRank did not converge")
+            repos = materialize(pass_on(actors, by_actor, "actor", "repo"))
+        finally:
+            by_actor.unpersist()
+            by_repo.unpersist()
+
+    def result(scores: DataFrame, side: str) -> DataFrame:
+        names = nodes[side].select(F.col("node").alias("number"), F.col(side).alias("node"))
+        found = scores.withColumnRenamed(side, "number").join(names, "number", "left")
+        return found.select(F.lit(side).alias("kind"), "node", "score")
+
+    return result(actors, "actor").unionByName(result(repos, "repo"))
 
 
 def repos_used_together(archive: DataFrame, labels: DataFrame, least: int = 5) -> DataFrame:

@@ -207,3 +207,17 @@ def test_triangles_equal_a_count_over_all_triples(spark):
     found = graph.repo_triangles(spark.createDataFrame(sorted(ties), "repo_a string, repo_b string")).collect()
     assert {r.repo_name: (r.partners, r.triangles) for r in found} == {a: (len(near[a]), closed[a]) for a in names}
     assert all(r.clustering is None if r.partners == 1 else abs(r.clustering - 2 * r.triangles / r.partners / (r.partners - 1)) < 1e-12 for r in found)
+
+
+def _made_archive(spark):
+    """Made-up events: 12 accounts that each work in every second or third repository."""
+    rows = [(f"ann{i}", f"o/r{k}") for i in range(12) for k in range(0, 12, 2 + i % 2)]
+    return spark.createDataFrame(rows, "actor_login string, repo_name string")
+
+
+def test_pagerank_sweeps_pass_numbers_on(spark, monkeypatch):
+    kept, real = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda frame: kept.append(dict(frame.dtypes)) or real(frame))
+    found = graph.pagerank(_made_archive(spark)).collect()
+    assert sum(r.score for r in found) == pytest.approx(1.0) and {r.node for r in found if r.kind == "actor"} == {f"ann{i}" for i in range(12)}
+    assert len(kept) > 5 and all("string" not in types.values() for types in kept[1:])  # the first holds the named edges
