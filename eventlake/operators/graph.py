@@ -153,18 +153,20 @@ def repos_used_together(archive: DataFrame, labels: DataFrame, least: int = 5) -
     labelled as bots are left out.
 
     A repository with fewer people can't be in a pair, so it is dropped before people's
-    repositories are paired. Each pair is added up where it arises before it is shuffled.
+    repositories are paired. Each pair is added up where it arises before it is shuffled, as
+    two numbers, given to the repositories in the order of their names.
     """
     bots = labels.where("is_bot").select("actor_login")
     works = archive.where("actor_login is not null").select("actor_login", "repo_name").distinct().join(bots, "actor_login", "left_anti")
     works = stored(works, "people")
     everyone = works.select("actor_login").distinct().count()
-    sizes = stored(works.groupBy("repo_name").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least), "repositories")
-    busy = works.join(sizes, "repo_name", "left_semi")
-    pairs = busy.withColumnRenamed("repo_name", "repo_a").join(busy.withColumnRenamed("repo_name", "repo_b"), "actor_login").where("repo_a < repo_b")
-    people = pairs.groupBy("repo_a", "repo_b").agg(F.count(F.lit(1)).alias("people")).where(F.col("people") >= least)
+    sizes = works.groupBy("repo_name").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least)
+    sizes = stored(sizes.orderBy("repo_name").withColumn("number", F.monotonically_increasing_id()), "repositories")
+    busy = works.join(sizes, "repo_name").select("actor_login", "number")
+    pairs = busy.withColumnRenamed("number", "a").join(busy.withColumnRenamed("number", "b"), "actor_login").where("a < b")
+    people = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("people")).where(F.col("people") >= least)
     for side in ("a", "b"):
-        people = people.join(sizes.toDF(f"repo_{side}", f"size_{side}"), f"repo_{side}")
+        people = people.join(sizes.select(F.col("number").alias(side), F.col("repo_name").alias(f"repo_{side}"), F.col("size").alias(f"size_{side}")), side)
     return people.select(
         "repo_a", "repo_b", "people", (F.col("people") / F.col("size_a")).alias("share_a"), (F.col("people") / F.col("size_b")).alias("share_b"),
         (F.col("people") * F.lit(float(everyone)) / (F.col("size_a") * F.col("size_b"))).alias("lift"),
@@ -195,16 +197,17 @@ def repo_triangles(pairs: DataFrame) -> DataFrame:
     """
     pairs = stored(pairs.select("repo_a", "repo_b"), "pairs")
     both = pairs.unionAll(pairs.select("repo_b", "repo_a")).toDF("repo_name", "partner")
-    partners = stored(both.groupBy("repo_name").agg(F.count("*").alias("partners")), "partners")
+    # Repositories are numbered by their partners, so that pairs are put together as numbers.
+    partners = both.groupBy("repo_name").agg(F.count("*").alias("partners")).orderBy("partners", "repo_name")
+    partners = stored(partners.withColumn("number", F.monotonically_increasing_id()), "partners")
     ends = pairs
     for side in ("a", "b"):
-        place = partners.select(F.col("repo_name").alias(f"repo_{side}"), F.struct("partners", "repo_name").alias(side))
-        ends = ends.join(place, f"repo_{side}")
+        ends = ends.join(partners.select(F.col("repo_name").alias(f"repo_{side}"), F.col("number").alias(side)), f"repo_{side}")
     pointed = stored(ends.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")), "pointed")
     wedges = pointed.withColumnRenamed("high", "mid").join(pointed, "low").where("mid < high")
     closed = wedges.join(pointed.withColumnRenamed("low", "mid"), ["mid", "high"], "left_semi")
-    corners = closed.select(F.explode(F.array("low.repo_name", "mid.repo_name", "high.repo_name")).alias("repo_name"))
-    found = partners.join(corners.groupBy("repo_name").agg(F.count("*").alias("triangles")), "repo_name", "left")
+    corners = closed.select(F.explode(F.array("low", "mid", "high")).alias("number"))
+    found = partners.join(corners.groupBy("number").agg(F.count("*").alias("triangles")), "number", "left")
     found = found.select("repo_name", "partners", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
     possible = F.col("partners") * (F.col("partners") - 1) / 2
     return found.withColumn("clustering", F.when(F.col("partners") > 1, F.col("triangles") / possible))

@@ -221,3 +221,15 @@ def test_pagerank_sweeps_pass_numbers_on(spark, monkeypatch):
     found = graph.pagerank(_made_archive(spark)).collect()
     assert sum(r.score for r in found) == pytest.approx(1.0) and {r.node for r in found if r.kind == "actor"} == {f"ann{i}" for i in range(12)}
     assert len(kept) > 5 and all("string" not in types.values() for types in kept[1:])  # the first holds the named edges
+
+
+def test_pairs_of_repositories_are_counted_as_numbers(spark, capsys):
+    bots = spark.createDataFrame([], "actor_login string, is_bot boolean")
+    found = graph.repos_used_together(_made_archive(spark), bots)
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(a#" in plan and "hashpartitioning(repo_a#" not in plan
+    assert {(r.repo_a, r.repo_b, r.people) for r in found.collect() if r.repo_a == "o/r0"} == {
+        ("o/r0", "o/r10", 6), ("o/r0", "o/r2", 6), ("o/r0", "o/r3", 6), ("o/r0", "o/r4", 6), ("o/r0", "o/r6", 12), ("o/r0", "o/r8", 6), ("o/r0", "o/r9", 6)
+    }
