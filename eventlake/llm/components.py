@@ -21,6 +21,13 @@ def _hook(edges: DataFrame, keep_smaller: bool) -> DataFrame:
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node of the edges (a, b), a > b, is either a centre or hangs on one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).unionAll(edges.select(F.col("b").alias("node"), F.lit(0).alias("hangs")))
+    roles = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.min("hangs").alias("centre"))
+    return roles.where("hangs > 1 or hangs = 1 and centre = 0").isEmpty()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """node and its component, the least node in it, for edges (a, b) of integers.
 
@@ -29,10 +36,7 @@ def connected(edges: DataFrame) -> DataFrame:
     one place. Nodes without an edge to another node are left out.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    edges, before = stored(edges, "edges"), None
-    while True:
-        sums = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if sums == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = sums
+    edges = stored(edges, "edges")
+    while not _only_stars(edges):
         edges = stored(_hook(_hook(edges, keep_smaller=False), keep_smaller=True), "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -3,8 +3,8 @@
 Copies of a text count as one text. The texts go down trees of chosen paths: each node
 samples one shingle of every set, the least under a random order, and texts that share it
 stay together. Two sets of similarity s stay together with probability s at each step,
-others soon part. Where few texts are left, all pairs are compared. A text goes down further
-trees until a partner at the least similarity can hardly have been missed in all of them.
+others soon part. Where few texts are left, all pairs are compared. A text goes down more
+trees if a partner at the least similarity may have been missed in the first ones.
 
 Comparisons in the trees use MinHash sketches and only gather likely groups. Within these,
 exact similarities of the whole sets decide, in blocks that are spread over tasks.
@@ -31,8 +31,10 @@ SIMILARITY = 0.8
 RECALL = 0.99
 WORDS = 5
 DEPTH = 6
+LOWER_STEPS = [(1, 2), (3, 4, 5)]  # those after the first, as they are taken together
 TREES_AT_ONCE = 6
-SKETCH = 128  # at least DEPTH values for each of up to three times TREES_AT_ONCE trees
+TREES = 18  # enough for RECALL even where every leaf is DEPTH steps down
+SKETCH = 128  # at least DEPTH values for each tree
 SLACK = 0.1  # about three standard errors of a sketch's estimate
 LEAF = 200
 BLOCK = 400
@@ -84,11 +86,11 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
 
 
 def _cut(together: DataFrame, sketches: DataFrame) -> list[DataFrame]:
-    """Leaves (leaf, text_id) for texts that went the same way in every step (node, text_id,
-    size, first), so that no pair in a node is left out, however many texts it holds.
+    """Leaves (leaf, text_id) for the texts of large nodes (node, text_id, size, first), which
+    went the same way in every step, so that no pair in a node is left out.
 
-    A large node is cut into blocks. Its first text is in each of them and ties together all
-    texts like it. Every text unlike the first one also meets all others, block by block.
+    A node is cut into blocks. Its first text is in each of them and ties together all texts
+    like it. Every text unlike the first one also meets all others, block by block.
     """
     blocks = F.ceil(F.col("size") / LEAF)
     every = F.sequence(F.lit(0).cast("long"), blocks - 1)
@@ -97,10 +99,9 @@ def _cut(together: DataFrame, sketches: DataFrame) -> list[DataFrame]:
     leaf = F.xxhash64("node", "block").alias("leaf")
     leaves = [together.where("text_id != first").select(leaf, "text_id"), firsts.select(leaf, "text_id")]
 
-    crowded = together.where(F.col("size") > LEAF).join(sketches, "text_id")
-    patterns = firsts.where(F.col("size") > LEAF).join(sketches, "text_id").select("node", "block", F.col("sketch").alias("pattern"))
+    patterns = firsts.join(sketches, "text_id").select("node", "block", F.col("sketch").alias("pattern"))
     same = F.aggregate(F.zip_with("sketch", "pattern", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
-    unlike = crowded.join(patterns, ["node", "block"]).where(same < (SIMILARITY - SLACK) * SKETCH)
+    unlike = together.join(sketches, "text_id").join(patterns, ["node", "block"]).where(same < (SIMILARITY - SLACK) * SKETCH)
     unlike = stored(unlike.select("node", "text_id", "size"), "unlike")
     if not unlike.isEmpty():
         parts = unlike.groupBy("node", "size").agg(F.ceil(F.count("*") / LEAF).alias("parts")).withColumn("block", F.explode(every)).drop("size")
@@ -118,26 +119,37 @@ def _descend(paths: DataFrame, trees: range) -> tuple[list[DataFrame], DataFrame
     went below the first level, how much that raises the logarithm of its odds to miss a
     partner (text_id, odds).
     """
-    odds = [0.0, *(math.log(1 - SIMILARITY**depth) for depth in range(1, DEPTH + 1))]
     steps = [F.slice("sketch", tree * DEPTH + 1, DEPTH) for tree in trees]
-    live = paths.select("text_id", F.posexplode(F.array(*steps)).alias("node", "path")).withColumn("node", F.col("node") + trees.start)
-    leaves, deeper = [], []
-    for depth in range(1, DEPTH + 1):
-        live = live.withColumn("node", F.xxhash64("node", F.col("path")[depth - 1]))
-        sizes = live.groupBy("node").agg(F.count("*").alias("size"), F.min("text_id").alias("first")).where("size > 1")
-        live = stored(live.join(sizes, "node"), "paths")
-        if depth < DEPTH:
-            leaves.append(live.where(F.col("size") <= LEAF).select(F.col("node").alias("leaf"), "text_id"))
-            live = live.where(F.col("size") > LEAF).drop("size", "first")
-            deeper.append(live.select("text_id", F.lit(odds[depth + 1] - odds[depth]).alias("odds")))
-            if live.isEmpty():
-                break
-        else:
-            leaves.extend(_cut(live, paths))
+    live = paths.select("text_id", F.posexplode(F.array(*steps)).alias("tree", "path"))
+    live = live.withColumn("node", F.xxhash64(F.col("tree") + trees.start, F.col("path")[0]))
+    sizes = live.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    live = stored(live.join(sizes, "node"), "paths")
+    leaves = [live.where(F.col("size") <= LEAF).select(F.col("node").alias("leaf"), "text_id")]
+
+    live, deeper = live.where(F.col("size") > LEAF), []
+    for steps in LOWER_STEPS:
+        # Several steps are taken at once; a text stops at its first small node.
+        nodes = [F.col("node")]
+        for step in steps:
+            nodes.append(F.xxhash64(nodes[-1], F.col("path")[step]))
+        live = live.select("text_id", "tree", "path", F.posexplode(F.array(*nodes[1:])).alias("step", "node")).withColumn("step", F.col("step") + steps[0])
+        sizes = live.groupBy("node").agg(F.count("*").alias("size"), F.min("text_id").alias("first"))
+        ends = live.join(sizes, "node").where((F.col("size") <= LEAF) | (F.col("step") == steps[-1]))
+        ends = ends.groupBy("text_id", "tree").agg(F.min(F.struct("step", "node", "size", "first", "path")).alias("end"))
+        ends = stored(ends.select("text_id", "tree", "end.*"), "paths")
+        leaves.append(ends.where(F.col("size").between(2, LEAF)).select(F.col("node").alias("leaf"), "text_id"))
+        deeper.append(ends.where(F.col("size") <= LEAF))
+        live = ends.where(F.col("size") > LEAF)
+        if live.isEmpty():
+            break
+    else:
+        leaves += _cut(live, paths)
+        deeper.append(live)
     below = deeper[0]
     for more in deeper[1:]:
         below = below.unionAll(more)
-    return leaves, below.groupBy("text_id").agg(F.sum("odds").alias("odds"))
+    odds = F.array(*[F.lit(math.log(1 - SIMILARITY**depth) - math.log(1 - SIMILARITY)) for depth in range(1, DEPTH + 1)])
+    return leaves, below.groupBy("text_id").agg(F.sum(odds[F.col("step")]).alias("odds"))
 
 
 def _likely(leaves: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -153,7 +165,7 @@ def _likely(leaves: DataFrame, sketches: DataFrame) -> DataFrame:
             if tied.any():
                 yield pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(first[tied])], names=["a", "b"])
 
-    rows = leaves.distinct().join(sketches, "text_id").select("leaf", "text_id", "sketch")
+    rows = leaves.join(sketches, "text_id").select("leaf", "text_id", "sketch")
     return map_batches(rows.repartition("leaf").sortWithinPartitions("leaf"), compare, "a bigint, b bigint")
 
 
@@ -239,23 +251,17 @@ def join_similar(documents: DataFrame) -> DataFrame:
     rows = stored(sketch_texts(documents), "sketches")
     unique = rows.where(F.col("text_id").isNotNull()).groupBy("text_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
     unique = stored(unique, "texts")
-    going, leaves, edges = unique.select("text_id", "sketch"), [], []
-    started = None
-    for start in range(0, 3 * TREES_AT_ONCE, TREES_AT_ONCE):
-        found, below = _descend(going, range(start, start + TREES_AT_ONCE))
-        for leaf in found:
-            leaves.append(leaf)
-        # Trees so far with every leaf on the first level, and what deeper leaves add.
-        started = below if started is None else started.unionAll(below).groupBy("text_id").agg(F.sum("odds").alias("odds"))
-        shallow = (start + TREES_AT_ONCE) * math.log(1 - SIMILARITY)
-        unsure = started.where(F.col("odds") + shallow > math.log(1 - RECALL)).select("text_id")
-        going = stored(going.join(unsure, "text_id"), "unsure")
-        if going.isEmpty():
-            break
+    sketches = unique.select("text_id", "sketch")
+    leaves, below = _descend(sketches, range(TREES_AT_ONCE))
+    # Trees so far with every leaf on the first level, and what deeper leaves add.
+    unsure = below.where(F.col("odds") + TREES_AT_ONCE * math.log(1 - SIMILARITY) > math.log(1 - RECALL)).select("text_id")
+    unsure = stored(sketches.join(unsure, "text_id"), "unsure")
+    if not unsure.isEmpty():
+        leaves += _descend(unsure, range(TREES_AT_ONCE, TREES))[0]
     together = leaves[0]
     for leaf in leaves[1:]:
         together = together.unionAll(leaf)
-    likely = connected(_likely(together, unique.select("text_id", "sketch")))
+    likely = connected(_likely(together, sketches))
     sizes = likely.groupBy("component").agg(F.count("*").alias("size"))
     groups = likely.join(sizes, "component").select(F.col("node").alias("text_id"), "component", "size")
     links = stored(_link(groups.join(unique.select("text_id", "doc_id", "copies"), "text_id"), documents), "links")

@@ -2,9 +2,10 @@
 
 import random
 
-from eventlake.llm import decontaminate, jaccard
+from eventlake.llm import components, decontaminate, jaccard
 from eventlake.llm.batches import plain_words
 from eventlake.llm.components import connected
+from eventlake.sources.scratch import stored
 
 
 def _near_copies(seed=3):
@@ -55,6 +56,20 @@ def test_partners_meet_among_many_texts_that_go_the_same_way(spark):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, partners))
 
 
+def test_crowded_groups_take_few_passes(spark, monkeypatch):
+    """Made-up sketches of 300 texts that go the same way down all trees, and a finished star."""
+    written = []
+    for module in (jaccard, components):
+        monkeypatch.setattr(module, "stored", lambda rows, name: written.append(name) or stored(rows, name))
+    sketches = spark.createDataFrame([(i, list(range(jaccard.SKETCH))) for i in range(300)], "text_id long, sketch array<int>")
+    jaccard._descend(sketches, range(1))
+    assert len(written) <= 4
+    written.clear()
+    star = spark.createDataFrame([(i, 1) for i in range(2, 9)], "a long, b long")
+    assert {(r.node, r.component) for r in connected(star).collect()} == {(i, 1) for i in range(1, 9)}
+    assert len(written) == 1
+
+
 def test_join_takes_odd_and_no_rows(odd, empty):
     found = sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in jaccard.join_similar(odd).collect())
     assert found == [(0, 0, 0), (1, 1, 1), (1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0), (5, 5, 0), (6, 6, 0)]
