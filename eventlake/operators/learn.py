@@ -64,26 +64,29 @@ def activity_profiles(archive: DataFrame) -> DataFrame:
     # Gaps between consecutive events of an account within one UTC day: the window is
     # split by day so one busy account is sorted in many tasks.
     w = Window.partitionBy("actor_login", "day").orderBy("us")
-    gaps = rows.select("actor_login", F.log1p((F.col("us") - F.lag("us").over(w)) / F.lit(1e6)).alias("log_gap"))
-    gap_stats = gaps.groupBy("actor_login").agg(
-        F.avg("log_gap").alias("gap_mean"), F.stddev_pop("log_gap").alias("gap_std"), F.count("log_gap").alias("n_gaps")
+    timed = rows.drop("repo_name", "created_at").withColumns(
+        {"log_gap": F.log1p((F.col("us") - F.lag("us").over(w)) / F.lit(1e6)), "opens_day": (F.row_number().over(w) == 1) & F.col("day").isNotNull()}
     )
-    n = F.count(F.lit(1))
     shares = [F.avg((F.col("type") == t).cast("double")).alias(f"share_{t}") for t in PROFILE_TYPES]
-    base = rows.groupBy("actor_login").agg(
-        n.alias("events"),
-        F.countDistinct("repo_name").alias("repos"),
-        F.countDistinct("org_login").alias("orgs"),
-        F.countDistinct("type").alias("types"),
-        F.countDistinct("day").alias("days"),
-        F.countDistinct("hour").alias("hours"),
+    base = timed.groupBy("actor_login").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("opens_day").alias("days"),
+        F.expr("bit_count(coalesce(bit_or(shiftleft(1, hour)), 0))").alias("hours"),
         F.avg(F.col("org_login").isNull().cast("double")).alias("share_personal"),
         F.avg(((F.col("hour") < 6)).cast("double")).alias("share_night"),
         F.avg((F.weekday("day") >= 5).cast("double")).alias("share_weekend"),
         F.stddev_pop("hour").alias("hour_std"),
+        F.avg("log_gap").alias("gap_mean"),
+        F.stddev_pop("log_gap").alias("gap_std"),
+        F.count("log_gap").alias("n_gaps"),
         *shares,
     )
-    prof = base.join(gap_stats, "actor_login", "left")
+    # Distinct values are counted apart, as their tables hold every value of every account
+    # and would repeat all the averages with each.
+    breadth = rows.groupBy("actor_login").agg(
+        F.countDistinct("repo_name").alias("repos"), F.countDistinct("org_login").alias("orgs"), F.countDistinct("type").alias("types")
+    )
+    prof = base.join(breadth, "actor_login")
     return prof.select(
         "actor_login",
         F.log1p("events").alias("log_events"),

@@ -13,6 +13,7 @@ from eventlake.jobs import reports as rj
 from eventlake.jobs.inputs import Inputs
 from eventlake.operators import graph, learn, suggest
 from eventlake.operators.archive import daily_org_counts
+from eventlake.schema import ARCHIVE
 
 
 def _pairs(data_dir):
@@ -233,3 +234,15 @@ def test_pairs_of_repositories_are_counted_as_numbers(spark, capsys):
     assert {(r.repo_a, r.repo_b, r.people) for r in found.collect() if r.repo_a == "o/r0"} == {
         ("o/r0", "o/r10", 6), ("o/r0", "o/r2", 6), ("o/r0", "o/r3", 6), ("o/r0", "o/r4", 6), ("o/r0", "o/r6", 12), ("o/r0", "o/r8", 6), ("o/r0", "o/r9", 6)
     }
+
+
+def test_profiles_count_distinct_values_apart_from_averages(spark):
+    """Made-up events of one account: three on a Monday, one of them twice, and one on Tuesday."""
+    at = [datetime(2024, 1, 1, 3), datetime(2024, 1, 1, 3, 30), datetime(2024, 1, 1, 9), datetime(2024, 1, 2, 9)]
+    rows = [(i, "PushEvent" if i else "ForkEvent", "ann", f"o/r{i % 3}", "o" if i else None, t, "{}") for i, t in enumerate(at)]
+    profiles = learn.activity_profiles(spark.createDataFrame([*rows, rows[1]], ARCHIVE))
+    found = profiles.first()
+    assert (found.events_per_day, found.hours, found.types, found.repos_per_event, found.orgs_per_event, found.gap_share) == (2, 2, 2, 0.75, 0.25, 0.5)
+    plan = profiles._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    tables = [line for line in plan if "Aggregate" in line and "gid" in line]
+    assert tables and not any("avg(" in line for line in tables)
