@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.events import utc_date, utc_hour
 from eventlake.operators.archive import daily_org_counts
-from eventlake.session import materialize
+from eventlake.session import materialize, shuffle_partitions
 from eventlake.sources.tables import distinct_archive
 
 # Event types of the public activity API that get their own share in a profile; other
@@ -43,6 +43,7 @@ PROFILE_TYPES = [
 HOLDOUT_FRACTION = 0.2  # share of labelled accounts kept out of training for evaluation
 SEED = 7
 CLUSTERS = 6
+EVENTS_PER_PARTITION = 250_000  # archived events that one task of the profiles holds at a time
 FORECAST_DAYS = 7
 FORECAST_WEEKS = 8  # weeks of history that a forecast rests on
 
@@ -108,6 +109,14 @@ def activity_profiles(archive: DataFrame) -> DataFrame:
     )
 
 
+def stored_profiles(archive: DataFrame) -> DataFrame:
+    """The materialized activity profiles. Their shuffles get more partitions than the session's
+    once the archive is large, so that the memory of a task does not grow with it."""
+    spark, needed = archive.sparkSession, 1 + archive.count() // EVENTS_PER_PARTITION
+    with shuffle_partitions(spark, max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))):
+        return materialize(activity_profiles(archive))
+
+
 def feature_columns(profiles: DataFrame) -> list[str]:
     return [c for c in profiles.columns if c != "actor_login"]
 
@@ -140,7 +149,7 @@ def score_bots(model, profiles: DataFrame) -> DataFrame:
 
 def bot_classifier(archive: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every archived account, training on all but a held-out fifth of the labels."""
-    profiles = materialize(activity_profiles(archive))
+    profiles = stored_profiles(archive)
     train, _ = split_labels(labels)
     return score_bots(train_bot_model(profiles, train), profiles)
 
@@ -157,7 +166,7 @@ def balanced_accuracy(scored: DataFrame, labels: DataFrame) -> float:
 
 def actor_clusters(archive: DataFrame, k: int = CLUSTERS) -> DataFrame:
     """k-means on standardized activity profiles: actor_login, cluster, distance to centre."""
-    profiles = materialize(activity_profiles(archive))
+    profiles = stored_profiles(archive)
     assembler = VectorAssembler(inputCols=feature_columns(profiles), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")

@@ -136,6 +136,17 @@ def test_clusters_separate_planted_groups(spark):
     assert sorted(map(len, clusters.values())) == [1, 1] and clusters["night"] != clusters["noon"]
 
 
+def test_profiles_of_a_large_archive_use_more_partitions(spark, data_root, monkeypatch):
+    used, real = [], learn.materialize
+    monkeypatch.setattr(learn, "materialize", lambda df: used.append(int(spark.conf.get("spark.sql.shuffle.partitions"))) or real(df))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    archive = spark.read.parquet(f"{data_root}/sf0.001/event_archive.parquet")
+    learn.actor_clusters(archive)
+    monkeypatch.setattr(learn, "EVENTS_PER_PARTITION", archive.count() // (3 * usual))
+    learn.actor_clusters(archive)
+    assert used[0] == usual and used[1] >= 3 * usual and int(spark.conf.get("spark.sql.shuffle.partitions")) == usual
+
+
 def _forecast_and_mean_errors(archive):
     """Squared errors of the forecast and of a constant mean over the held-out last week."""
     last = archive.agg(F.max(utc_date("created_at"))).first()[0]
