release_notes: find later releases from the days alone

Symptom: The job shuffled far more than it read: 256 MB written and 330 MB read for 0.04 GB of tables.
Evidence: To learn which days had commits without a release, the plan built, shuffled and sorted all commits with their messages a second time, then joined them once more.
Fix: The next release of a later day now comes from a narrow scan of repository, type and time, and is put at the end of each day's events, so one window places every commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 474 -> 287 s, shuffle 2.83 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.77 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 1526 -> 1065 s, shuffle 17.98 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 4.65 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 303 -> 369 MB; with hot keys, at 1 GB of input CPU 491 -> 337 s, shuffle 2.80 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.77 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -48,26 +48,26 @@ def release_notes(archive: DataFrame) -> DataFrame:
     """Per release its commits since the release before: their number, distinct pushers in
     order, and messages by time, push and place.
 
-    A commit goes into its repository's next release. That is looked for among the releases of
-    the same UTC day first; else it is the first release of the next day that has one. So a
-    repository with very many commits is sorted day by day, in many tasks.
+    A commit goes into its repository's next release. That is looked for day by day, so a
+    repository with very many commits is sorted in many tasks. Each day's events are followed
+    by the first release of a later day, for the commits after the day's last release; it is
+    found from the days alone, so messages are shuffled once to get there.
     """
-    releases = distinct_archive(archive.where(F.col("type") == RELEASE)).select("repo_name", "id", F.col("created_at").alias("at"), utc_date("created_at").alias("day"))
-    commits = first_pushes(archive).withColumn("day", utc_date("pushed_at"))
-    days = releases.groupBy("repo_name", "day").agg(F.min(F.struct("at", "id"))["id"].alias("first_release"))
-    # At one time, commits come before releases and releases go by id.
-    both = commits.select("repo_name", "day", F.col("pushed_at").alias("at"), F.lit(None).cast("bigint").alias("id"), F.struct("pusher", "message", "pushed_at", "push_id", "place").alias("commit"))
-    both = both.unionByName(releases, allowMissingColumns=True)
-    later = Window.partitionBy("repo_name", "day").orderBy("at", F.asc_nulls_first("id")).rowsBetween(0, Window.unboundedFollowing)
-    placed = both.withColumn("release_id", F.first("id", ignorenulls=True).over(later)).where("commit is not null")
-    commit_days = placed.where("release_id is null").select("repo_name", "day").distinct()
-    following = Window.partitionBy("repo_name").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    nexts = days.join(commit_days, ["repo_name", "day"], "full").withColumn("next_release", F.first("first_release", ignorenulls=True).over(following)).drop("first_release")
-    placed = placed.join(nexts, ["repo_name", "day"], "left").withColumn("release_id", F.coalesce("release_id", "next_release"))
+    day = utc_date("created_at").alias("day")
+    releases = distinct_archive(archive.where(F.col("type") == RELEASE)).select("repo_name", day, F.col("created_at").alias("at"), "id")
+    commits = first_pushes(archive).select("repo_name", utc_date("pushed_at").alias("day"), F.col("pushed_at").alias("at"), F.struct("pusher", "message", "push_id", "place").alias("commit"))
+    first_release = F.min(F.when(F.col("type") == RELEASE, F.struct(F.col("created_at").alias("at"), "id"))).alias("release")
+    days = archive.where(F.col("type").isin(PUSH, RELEASE)).groupBy("repo_name", day).agg(first_release).dropna(subset=["repo_name", "day"])
+    later_days = Window.partitionBy("repo_name").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    following = days.withColumn("release", F.last("release", ignorenulls=True).over(later_days)).where("release is not null").select("repo_name", "day", "release.*")
+    # Latest first. At one time, commits come before releases and releases go by id.
+    later = Window.partitionBy("repo_name", "day").orderBy(F.desc("at"), F.desc("id")).rowsBetween(Window.unboundedPreceding, 0)
+    both = commits.unionByName(releases.unionByName(following), allowMissingColumns=True)
+    placed = both.withColumn("release_id", F.last("id", ignorenulls=True).over(later)).where("commit is not null")
     listed = placed.where("release_id is not null").groupBy("release_id").agg(
         F.count(F.lit(1)).alias("commits"),
         F.array_sort(F.collect_set("commit.pusher")).alias("contributors"),
-        F.array_sort(F.collect_list(F.when(F.col("commit.message").isNotNull(), F.struct("commit.pushed_at", "commit.push_id", "commit.place", "commit.message")))).alias("notes"),
+        F.array_sort(F.collect_list(F.when(F.col("commit.message").isNotNull(), F.struct("at", "commit.push_id", "commit.place", "commit.message")))).alias("notes"),
     )
     nothing = F.array().cast("array<string>")
     return releases.withColumnRenamed("id", "release_id").join(listed, "release_id", "left").select(

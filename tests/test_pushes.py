@@ -37,6 +37,22 @@ def test_a_release_takes_the_commits_up_to_its_time(spark):
     assert found == {(4, 2, "bob", "days before,first"), (5, 1, "ann", "same time"), (1, 0, "", "")}
 
 
+def test_commits_without_a_repository_or_time_wait_for_no_later_day(spark):
+    """Made-up pushes that lack a repository or a time, in an archive that holds each row twice."""
+    day = lambda d: None if d is None else dt.datetime(2024, 3, d)
+    event = lambda i, kind, repo, d: (i, kind, "ann", repo, "org", day(d), f'{{"commits": [{{"sha": "{i}", "message": "{i}"}}, {{"sha": "{i}-silent"}}]}}')
+    rows = [event(i, "PushEvent", repo, d) for i, repo, d in [(1, None, 1), (2, None, 2), (3, "o/r", None), (4, "o/r", 1), (5, "o/r", 2)]]
+    rows += [event(i, "ReleaseEvent", repo, d) for i, repo, d in [(11, None, 2), (12, "o/r", None), (13, "o/r", 3), (14, "o/r", 3), (15, "o/r", 4)]]
+    notes = pushes.release_notes(spark.createDataFrame(rows * 2, ARCHIVE))
+    assert {r.release_id: (r.commits, r.notes) for r in notes.collect()} == {11: (2, ["2"]), 12: (2, ["3"]), 13: (4, ["4", "5"]), 14: (0, []), 15: (0, [])}
+
+
+def test_release_notes_parse_and_shuffle_payloads_in_one_branch(spark):
+    archive = spark.createDataFrame([_push(1, "o/r", "{}")], ARCHIVE)
+    plan = pushes.release_notes(archive)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 1
+
+
 def test_archive_gaps_tell_skipped_from_never_landed(spark):
     archive = spark.createDataFrame([_push(i, "org/r", "{}") for i in (1, 2, 3)], ARCHIVE)
     event = ("2", "PushEvent", ("org/r",), ("ann",), "2024-03-01T00:00:02Z")
