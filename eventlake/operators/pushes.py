release_notes: find the first push of a commit in one grouping

Symptom: Commits with their messages were shuffled twice before any release was looked for: 62 and 72 MB of the 205 MB written.
Evidence: They were grouped by push and then again by commit. The first grouping only served to count pushes, which the notes don't use.
Fix: One grouping takes the earliest push and counts distinct pushes. The plan drops the count, and its shuffle, where nobody asks for it; commit_log, which does, keeps both shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 474 -> 287 s, shuffle 2.83 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.77 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 1526 -> 1065 s, shuffle 17.98 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 4.65 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 303 -> 369 MB; with hot keys, at 1 GB of input CPU 491 -> 337 s, shuffle 2.80 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.77 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -30,13 +30,13 @@ def first_pushes(archive: DataFrame) -> DataFrame:
     """One row per repository and commit: message, branch, pusher, push_id, pushed_at and place
     (in the push) of its first push there, by time, id and place, and its number of pushes.
     Payloads that are no valid JSON and commits without a sha give nothing. Identical rows
-    collapse when commits are grouped by push, so payloads are never shuffled."""
+    neither change the first push nor count twice, so payloads are never shuffled. Commits are
+    only grouped by push to count pushes, which the plan leaves out where that number is unused."""
     pushed = archive.where(F.col("type") == PUSH).select("repo_name", "id", "actor_login", "created_at", _payload().alias("p"))
     commits = pushed.select("repo_name", "id", "actor_login", "created_at", "p.ref", F.posexplode("p.commits").alias("place", "c")).where("c.sha is not null")
-    values = F.struct(F.col("c.message").alias("message"), F.regexp_replace("ref", "^refs/heads/", "").alias("branch"), F.col("actor_login").alias("pusher"), F.col("id").alias("push_id"), F.col("created_at").alias("pushed_at"), "place")
-    per_push = commits.groupBy("repo_name", F.col("c.sha").alias("sha"), "id").agg(F.min_by(values, "place").alias("v"))
-    first = F.min_by("v", F.struct("v.pushed_at", "v.push_id")).alias("v")
-    return per_push.groupBy("repo_name", "sha").agg(first, F.count(F.lit(1)).alias("pushes")).select("repo_name", "sha", "v.*", "pushes")
+    values = F.struct(F.col("created_at").alias("pushed_at"), F.col("id").alias("push_id"), "place", F.col("c.message").alias("message"), F.regexp_replace("ref", "^refs/heads/", "").alias("branch"), F.col("actor_login").alias("pusher"))
+    first = commits.groupBy("repo_name", F.col("c.sha").alias("sha")).agg(F.min(values).alias("v"), F.count_distinct("id").alias("pushes"))
+    return first.select("repo_name", "sha", "v.message", "v.branch", "v.pusher", "v.push_id", "v.pushed_at", "v.place", "pushes")
 
 
 def commit_log(archive: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Commits of archived pushes, and archived events that no ingest stored."""
 
 import datetime as dt
+import re
 
 from eventlake.operators import pushes, quality
 from eventlake.schema import ARCHIVE, PAGE
@@ -53,6 +54,21 @@ def test_release_notes_parse_and_shuffle_payloads_in_one_branch(spark):
     assert plan.count("Generate posexplode") == 1
 
 
+def test_release_notes_do_not_group_commits_by_push(spark):
+    plan = pushes.release_notes(spark.createDataFrame([], ARCHIVE))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(repo_name#\d+, \w+#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(repo_name#\d+, \w+#\d+, id#", plan)
+
+
+def test_first_push_at_one_time_has_the_lowest_id_and_an_unknown_time_comes_first(spark):
+    """Made-up pushes of the same commits, each archived twice."""
+    at = dt.datetime(2024, 3, 1)
+    event = lambda i, when, *shas: (i, "PushEvent", f"user-{i}", "o/r", "org", when, '{"commits": [' + ", ".join(f'{{"sha": "{s}"}}' for s in shas) + "]}")
+    rows = [event(9, at, "a", "b"), event(8, at, "x", "a"), event(7, at + dt.timedelta(1), "a", "b"), event(10, None, "b")]
+    found = pushes.first_pushes(spark.createDataFrame(rows * 2, ARCHIVE)).where("sha <> 'x'")
+    assert {(r.sha, r.push_id, r.pusher, r.pushed_at, r.place, r.message, r.branch, r.pushes) for r in found.collect()} == {("a", 8, "user-8", at, 1, None, None, 3), ("b", 10, "user-10", None, 0, None, None, 3)}
+
+
 def test_archive_gaps_tell_skipped_from_never_landed(spark):
     archive = spark.createDataFrame([_push(i, "org/r", "{}") for i in (1, 2, 3)], ARCHIVE)
     event = ("2", "PushEvent", ("org/r",), ("ann",), "2024-03-01T00:00:02Z")
