@@ -228,18 +228,18 @@ def latency_trend(pages: DataFrame) -> DataFrame:
     Percentiles are actual delays, found by rank: counts by whole second tell in which second
     each one lies, counts by exact delay are only made within it. So no feed's day is sorted
     in one task."""
-    order = F.struct("fetched_at", "poll_id", "page", "pos")
     events = feed.valid_events(feed.flatten_pages(pages)).groupBy(F.lower("feed_org").alias("feed"), "event_id")
-    first = events.agg(F.min_by(F.struct("fetched_at", "createdAt"), order).alias("f"))
+    first = events.agg(F.min(F.struct("fetched_at", "poll_id", "page", "pos", "createdAt")).alias("f"))
     delay = (F.unix_micros("f.fetched_at") - F.unix_micros("f.createdAt")) / F.lit(1_000_000.0)
     rows = first.select("feed", utc_date("f.fetched_at").alias("day"), delay.alias("delay"))
-    rows = rows.withColumn("second", F.floor("delay"))
     day = Window.partitionBy("feed", "day")
     until = F.sum("n").over(day.orderBy("second"))
-    seconds = rows.groupBy("feed", "day", "second").agg(F.count(F.lit(1)).alias("n")).withColumns({"ids": F.sum("n").over(day), "before": until - F.col("n")})
+    seconds = rows.groupBy("feed", "day", F.floor("delay").alias("second")).agg(F.count(F.lit(1)).alias("n")).withColumns({"ids": F.sum("n").over(day), "before": until - F.col("n")})
     percents = F.explode(F.array(*map(F.lit, (50, 90, 99)))).alias("percent")
     sought = seconds.select("*", percents).withColumn("rank", F.ceil(F.col("ids") * F.col("percent") / 100) - F.col("before")).where(F.col("rank").between(1, F.col("n")))
-    exact = rows.join(sought.drop("n", "before"), ["feed", "day", "second"]).groupBy("feed", "day", "ids", "percent", "rank", "delay").agg(F.count(F.lit(1)).alias("n"))
+    # The second follows from the delay, so it isn't shuffled along with every id.
+    within = F.expr("r.feed = s.feed AND r.day = s.day AND floor(r.delay) = s.second")
+    exact = rows.alias("r").join(sought.alias("s"), within).groupBy("s.feed", "s.day", "ids", "percent", "rank", "delay").agg(F.count(F.lit(1)).alias("n"))
     reached = exact.withColumn("until", F.sum("n").over(Window.partitionBy("feed", "day", "percent").orderBy("delay"))).where(F.col("until") >= F.col("rank"))
     return reached.groupBy("feed", "day", "ids").agg(*[F.min(F.when(F.col("percent") == p, F.col("delay"))).alias(f"p{p}") for p in (50, 90, 99)])
 
