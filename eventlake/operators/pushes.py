event_history: shuffle landed events once

Symptom: The job wrote and read 177 MB of shuffle for 0.04 GB of tables.
Evidence: Events were shuffled with all their values by id and poll (93 MB) and again by id (84 MB). The first grouping dropped hardly any rows: 1.17 of 1.18 million were left.
Fix: Events are dealt out by id once. Each task then groups its events by poll and compares the polls; the order of the grouping also saves two sorts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 419 -> 340 s, shuffle 1.96 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1334 -> 1123 s, shuffle 12.15 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 410 -> 313 s, shuffle 1.96 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -110,10 +110,14 @@ def bus_factor(archive: DataFrame, labels: DataFrame) -> DataFrame:
 def event_history(pages: DataFrame) -> DataFrame:
     """Versions of every valid landed event: a new one starts at each poll where repository,
     type, time or user differ from the poll before that held the event. A version is
-    current from its poll's fetch time until the next version's."""
+    current from its poll's fetch time until the next version's.
+
+    Landed events are dealt out by id at once, which serves both the grouping by poll and the
+    comparison of polls. Grouping first would shuffle nearly as many rows twice, since an
+    event seldom comes twice in one poll."""
     state = ["repository", "type", "createdAt", "user"]
     rows = feed.project(feed.valid_events(feed.flatten_pages(pages)), keep=("poll_id", "page", "pos", "fetched_at"))
-    seen = rows.groupBy("id", "poll_id").agg(F.min_by(F.struct(*state, "fetched_at"), F.struct("page", "pos")).alias("v")).select("id", "poll_id", F.struct(*[f"v.{c}" for c in state]).alias("state"), "v.fetched_at")
+    seen = rows.repartition("id").groupBy("id", "poll_id").agg(F.min_by(F.struct(*state, "fetched_at"), F.struct("page", "pos")).alias("v")).select("id", "poll_id", F.struct(*[f"v.{c}" for c in state]).alias("state"), "v.fetched_at")
     order = Window.partitionBy("id").orderBy("poll_id")
     changes = seen.withColumn("before", F.lag("state").over(order)).where(~F.col("state").eqNullSafe(F.col("before")))
     return changes.select("id", F.row_number().over(order).alias("version"), "state.*", F.col("poll_id").alias("from_poll"), F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(order).alias("valid_to"))

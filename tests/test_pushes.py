@@ -69,6 +69,24 @@ def test_first_push_at_one_time_has_the_lowest_id_and_an_unknown_time_comes_firs
     assert {(r.sha, r.push_id, r.pusher, r.pushed_at, r.place, r.message, r.branch, r.pushes) for r in found.collect()} == {("a", 8, "user-8", at, 1, None, None, 3), ("b", 10, "user-10", None, 0, None, None, 3)}
 
 
+def test_event_history_shuffles_landed_events_once(spark):
+    plan = pushes.event_history(spark.createDataFrame([], PAGE))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_event_history_with_unknown_values_and_repeated_pages(spark):
+    """Made-up polls: a page landed twice, an id twice in one poll, a name that goes and comes back."""
+    def page(poll, number, *names):
+        events = [("7", "PushEvent", name and (name,), None, "2024-03-01T00:00:00Z") for name in names]
+        return ("org", poll, number, dt.datetime(2024, 3, poll), events)
+
+    pages = [page(4, 0, None), page(1, 1, "late"), page(1, 0, None, "o/r"), page(1, 0, None, "o/r"), page(2, 0, None), page(3, 0, "o/r"), ("org", 5, 0, dt.datetime(2024, 3, 5), None), page(6, 0)]
+    found = pushes.event_history(spark.createDataFrame(pages, PAGE)).orderBy("version")
+    assert [(r.id, r.version, r.repository, r.type, r.user, r.from_poll, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found.collect()] == [
+        (7, 1, None, "PUSH", None, 1, 1, 3), (7, 2, "o/r", "PUSH", None, 3, 3, 4), (7, 3, None, "PUSH", None, 4, 4, None)
+    ]
+
+
 def test_archive_gaps_tell_skipped_from_never_landed(spark):
     archive = spark.createDataFrame([_push(i, "org/r", "{}") for i in (1, 2, 3)], ARCHIVE)
     event = ("2", "PushEvent", ("org/r",), ("ann",), "2024-03-01T00:00:02Z")
